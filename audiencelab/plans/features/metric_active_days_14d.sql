@@ -1,0 +1,18 @@
+-- metric_active_days_14d: active_days_last_14_days per customer id seen in the events
+WITH stg_product_events AS (
+    SELECT event_id, customer_id, lower(event_type) AS event_type, event_ts, event_properties
+    FROM product_events
+),
+event_metrics AS (
+    SELECT customer_id,
+           count_if(event_type = 'login' AND event_ts >= ${as_of} - INTERVAL 30 DAY AND event_ts <= ${as_of}) AS logins_last_30_days,
+           count_if(event_type = 'login' AND event_ts >= ${as_of} - INTERVAL 14 DAY AND event_ts <= ${as_of}) AS logins_last_14_days,
+           CAST(${as_of_date} - CAST(max(event_ts) AS DATE) AS BIGINT) AS days_since_last_activity,
+           count_if(event_type = 'support_ticket' AND event_ts >= ${as_of} - INTERVAL 90 DAY AND event_ts <= ${as_of}) AS support_tickets_last_90_days,
+           count(DISTINCT CASE WHEN event_ts >= ${as_of} - INTERVAL 14 DAY AND event_ts <= ${as_of} THEN CAST(event_ts AS DATE) END) AS active_days_last_14_days,
+           count(DISTINCT CASE WHEN event_ts >= ${as_of} - INTERVAL 28 DAY AND event_ts < ${as_of} - INTERVAL 14 DAY THEN CAST(event_ts AS DATE) END) AS active_days_prior_14_days
+    FROM stg_product_events
+    WHERE customer_id IS NOT NULL
+    GROUP BY customer_id
+)
+SELECT customer_id, active_days_last_14_days FROM event_metrics

@@ -1,0 +1,20 @@
+-- metric_open_rate_60d: open rate and percentage in the 60-day window
+WITH stg_campaign_interactions AS (
+    SELECT interaction_id, customer_id, campaign_id, lower(channel) AS channel,
+           lower(interaction_type) AS interaction_type, interaction_ts
+    FROM campaign_interactions
+),
+campaign_counts AS (
+    SELECT customer_id,
+           count_if(interaction_type = 'delivered' AND interaction_ts >= ${as_of} - INTERVAL 60 DAY AND interaction_ts <= ${as_of}) AS total_delivered_last_60_days,
+           count_if(interaction_type = 'opened' AND interaction_ts >= ${as_of} - INTERVAL 60 DAY AND interaction_ts <= ${as_of}) AS total_opened_last_60_days
+    FROM stg_campaign_interactions
+    WHERE customer_id IS NOT NULL
+    GROUP BY customer_id
+)
+SELECT cc.customer_id,
+       CASE WHEN coalesce(cc.total_delivered_last_60_days, 0) = 0 THEN CAST(0.0 AS DOUBLE)
+                ELSE CAST(cc.total_opened_last_60_days AS DOUBLE) / cc.total_delivered_last_60_days END AS campaign_open_rate_last_60_days,
+       round(100 * (CASE WHEN coalesce(cc.total_delivered_last_60_days, 0) = 0 THEN CAST(0.0 AS DOUBLE)
+                ELSE CAST(cc.total_opened_last_60_days AS DOUBLE) / cc.total_delivered_last_60_days END), 2) AS campaign_open_rate_last_60_days_percentage
+FROM campaign_counts cc
