@@ -95,11 +95,16 @@ def upgrade_rule(rules: SegmentRules, gate: Column) -> Column:
     )
 
 
-def winback_rule(rules: SegmentRules, anchor: dt.datetime) -> Column:
-    since = anchor.date() - dt.timedelta(days=rules.winback_days)
+def winback_rule(rules: SegmentRules, anchor: dt.datetime | None) -> Column:
+    """Churned recently and still opening. With ``anchor`` None the limit is
+    taken from each row's ``as_of_timestamp`` (marts of several dates)."""
+    if anchor is None:
+        since = F.date_sub(F.to_date("as_of_timestamp"), rules.winback_days)
+    else:
+        since = date_lit(anchor.date() - dt.timedelta(days=rules.winback_days))
     return (
         (F.col("subscription_status") == CHURNED)
-        & (F.col("status_change_date") >= date_lit(since))
+        & (F.col("status_change_date") >= since)
         & (F.col("campaign_open_rate_last_60_days") > rules.winback_min_rate)
     )
 
@@ -109,7 +114,7 @@ def declining_rule(rules: SegmentRules, gate: Column) -> Column:
     return gate & (prior > 0) & (F.col("active_days_last_14_days") < prior * F.lit(rules.declining_ratio))
 
 
-def segment_flags(rules: SegmentRules, anchor: dt.datetime, gate: Column | None = None) -> dict[str, Column]:
+def segment_flags(rules: SegmentRules, anchor: dt.datetime | None, gate: Column | None = None) -> dict[str, Column]:
     """The five segment flags. ``gate`` is what every non-winback flag requires
     (active status in the marts; eligibility in the explorer preview)."""
     gate = is_active() if gate is None else gate

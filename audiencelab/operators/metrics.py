@@ -86,12 +86,13 @@ def _days_from_mask(mask: Column) -> Column:
     return F.coalesce(F.bit_count(mask), F.lit(0)).cast("long")
 
 
-def event_metric_columns(anchor: dt.datetime, mode: MetricMode = ASOF) -> list[Column]:
+def event_metric_columns(anchor: dt.datetime, mode: MetricMode = ASOF, suffix: str = "") -> list[Column]:
     """Aggregate expressions over staged events, one per event metric.
 
     Produces ``logins_last_30_days``, optionally ``logins_last_14_days``,
     ``last_ts``, ``support_tickets_last_90_days`` and the two active-day
-    counts (as masks or sets, finished by ``finish_event_metrics``).
+    counts (as masks or sets, finished by ``event_metric_values``), each
+    name followed by ``suffix``.
     """
     ts = F.col("event_ts")
     etype = F.col("event_type")
@@ -102,48 +103,60 @@ def event_metric_columns(anchor: dt.datetime, mode: MetricMode = ASOF) -> list[C
 
     aggs = [
         _count_if((etype == LOGIN) & in_window(ts, days_before(anchor, mode.login_window_days), upper))
-        .alias("logins_last_30_days"),
+        .alias("logins_last_30_days" + suffix),
     ]
     if mode.logins_14:
         aggs.append(
-            _count_if((etype == LOGIN) & in_window(ts, recent_start, upper)).alias("logins_last_14_days")
+            _count_if((etype == LOGIN) & in_window(ts, recent_start, upper)).alias("logins_last_14_days" + suffix)
         )
-    last = F.max(F.when(ts <= ts_lit(anchor), ts)) if mode.recency_bounded else F.max(ts)
-    aggs.append(last.alias("last_ts"))
+    if mode.event_window_days is not None:
+        last = F.max(F.when(in_window(ts, days_before(anchor, mode.event_window_days), anchor), ts))
+    elif mode.recency_bounded:
+        last = F.max(F.when(ts <= ts_lit(anchor), ts))
+    else:
+        last = F.max(ts)
+    aggs.append(last.alias("last_ts" + suffix))
     aggs.append(
         _count_if((etype == SUPPORT_TICKET) & in_window(ts, days_before(anchor, mode.ticket_days), upper))
-        .alias("support_tickets_last_90_days")
+        .alias("support_tickets_last_90_days" + suffix)
     )
     recent = in_window(ts, recent_start, upper)
     if mode.open_ended:
-        aggs.append(F.collect_set(F.when(recent, F.to_date(ts))).alias("_recent_days"))
+        aggs.append(F.collect_set(F.when(recent, F.to_date(ts))).alias("_recent_days" + suffix))
     else:
-        aggs.append(_day_mask(recent, ts, anchor).alias("_recent_days"))
+        aggs.append(_day_mask(recent, ts, anchor).alias("_recent_days" + suffix))
     prior = in_window(ts, prior_start, recent_start, end_inclusive=False)
-    aggs.append(_day_mask(prior, ts, anchor).alias("_prior_days"))
+    aggs.append(_day_mask(prior, ts, anchor).alias("_prior_days" + suffix))
     return aggs
 
 
-def finish_event_metrics(agg: DataFrame, anchor: dt.datetime, mode: MetricMode = ASOF) -> DataFrame:
-    """Turn the raw aggregate columns into the published metric columns."""
+def event_metric_values(anchor: dt.datetime, mode: MetricMode = ASOF, suffix: str = "") -> dict[str, Column]:
+    """Published event metrics from the aggregate columns of ``event_metric_columns``."""
     if mode.open_ended:
-        recent = F.size("_recent_days").cast("long")
+        recent = F.size("_recent_days" + suffix).cast("long")
     else:
-        recent = _days_from_mask(F.col("_recent_days"))
+        recent = _days_from_mask(F.col("_recent_days" + suffix))
+    last = F.col("last_ts" + suffix)
     if mode.recency == "elapsed":
-        recency = F.timestamp_diff("DAY", F.col("last_ts"), ts_lit(anchor)).cast("long")
+        recency = F.timestamp_diff("DAY", last, ts_lit(anchor)).cast("long")
     else:
-        recency = F.datediff(date_lit(anchor.date()), F.to_date("last_ts")).cast("long")
-    cols = [F.col("customer_id"), F.col("logins_last_30_days")]
+        recency = F.datediff(date_lit(anchor.date()), F.to_date(last)).cast("long")
+    out = {"logins_last_30_days": F.col("logins_last_30_days" + suffix)}
     if mode.logins_14:
-        cols.append(F.col("logins_last_14_days"))
-    cols += [
-        recency.alias("days_since_last_activity"),
-        F.col("support_tickets_last_90_days"),
-        recent.alias("active_days_last_14_days"),
-        _days_from_mask(F.col("_prior_days")).alias("active_days_prior_14_days"),
-    ]
-    return agg.select(*cols)
+        out["logins_last_14_days"] = F.col("logins_last_14_days" + suffix)
+    out["days_since_last_activity"] = recency
+    out["support_tickets_last_90_days"] = F.col("support_tickets_last_90_days" + suffix)
+    out["active_days_last_14_days"] = recent
+    out["active_days_prior_14_days"] = _days_from_mask(F.col("_prior_days" + suffix))
+    return out
+
+
+def _windowed(stg_events: DataFrame, anchors: list[dt.datetime], mode: MetricMode) -> DataFrame:
+    events = stg_events.where(F.col("customer_id").isNotNull())
+    if mode.event_window_days is not None:
+        start = days_before(min(anchors), mode.event_window_days)
+        events = events.where(in_window(F.col("event_ts"), start, max(anchors)))
+    return events
 
 
 def event_metrics(stg_events: DataFrame, anchor: dt.datetime, mode: MetricMode = ASOF) -> DataFrame:
@@ -153,11 +166,20 @@ def event_metrics(stg_events: DataFrame, anchor: dt.datetime, mode: MetricMode =
     defined over that window). The other presets must see all history,
     because recency looks at the latest event ever.
     """
-    events = stg_events.where(F.col("customer_id").isNotNull())
-    if mode.event_window_days is not None:
-        events = events.where(in_window(F.col("event_ts"), days_before(anchor, mode.event_window_days), anchor))
-    agg = events.groupBy("customer_id").agg(*event_metric_columns(anchor, mode))
-    return finish_event_metrics(agg, anchor, mode)
+    agg = _windowed(stg_events, [anchor], mode).groupBy("customer_id").agg(*event_metric_columns(anchor, mode))
+    values = event_metric_values(anchor, mode)
+    return agg.select("customer_id", *[v.alias(k) for k, v in values.items()])
+
+
+def campaign_count_columns(anchor: dt.datetime, mode: MetricMode = ASOF, suffix: str = "") -> list[Column]:
+    """Delivered and opened counts in the trailing campaign window."""
+    ts = F.col("interaction_ts")
+    itype = F.col("interaction_type")
+    window = in_window(ts, days_before(anchor, mode.campaign_days), _upper(anchor, mode))
+    return [
+        _count_if((itype == DELIVERED) & window).alias("total_delivered_last_60_days" + suffix),
+        _count_if((itype == OPENED) & window).alias("total_opened_last_60_days" + suffix),
+    ]
 
 
 def campaign_counts(
@@ -173,16 +195,17 @@ def campaign_counts(
     stages are dropped before the shuffle; the timestamp bound then reaches
     the Parquet scan as a pushed filter.
     """
-    ts = F.col("interaction_ts")
-    itype = F.col("interaction_type")
-    window = in_window(ts, days_before(anchor, mode.campaign_days), _upper(anchor, mode))
     rows = stg_interactions.where(F.col("customer_id").isNotNull())
     if not every_customer:
-        rows = rows.where(window & itype.isin(DELIVERED, OPENED))
-    return rows.groupBy("customer_id").agg(
-        _count_if((itype == DELIVERED) & window).alias("total_delivered_last_60_days"),
-        _count_if((itype == OPENED) & window).alias("total_opened_last_60_days"),
-    )
+        rows = _campaign_rows(rows, [anchor], mode)
+    return rows.groupBy("customer_id").agg(*campaign_count_columns(anchor, mode))
+
+
+def _campaign_rows(rows: DataFrame, anchors: list[dt.datetime], mode: MetricMode) -> DataFrame:
+    ts = F.col("interaction_ts")
+    start = days_before(min(anchors), mode.campaign_days)
+    end = None if mode.open_ended else max(anchors)
+    return rows.where(in_window(ts, start, end) & F.col("interaction_type").isin(DELIVERED, OPENED))
 
 
 def open_rate(opened: Column, delivered: Column) -> Column:
@@ -228,6 +251,58 @@ def metric_output_columns(mode: MetricMode) -> list[str]:
     return cols
 
 
+def _final_values(anchor: dt.datetime, mode: MetricMode, suffix: str = "") -> list[Column]:
+    """Output metric columns (without the id) after the left joins, with defaults."""
+    zero = F.lit(0).cast("long")
+    ev = event_metric_values(anchor, mode, suffix)
+    delivered = F.coalesce(F.col("total_delivered_last_60_days" + suffix), zero)
+    opened = F.coalesce(F.col("total_opened_last_60_days" + suffix), zero)
+    rate = open_rate(opened, delivered)
+    recency = ev["days_since_last_activity"]
+    if mode.missing_recency is not None:
+        recency = F.coalesce(recency, F.lit(mode.missing_recency).cast("long"))
+    exprs = {
+        "as_of_timestamp": ts_lit(anchor),
+        "logins_last_30_days": F.coalesce(ev["logins_last_30_days"], zero),
+        "logins_last_14_days": F.coalesce(ev["logins_last_14_days"], zero) if mode.logins_14 else None,
+        "days_since_last_activity": recency,
+        "support_tickets_last_90_days": F.coalesce(ev["support_tickets_last_90_days"], zero),
+        "active_days_last_14_days": F.coalesce(ev["active_days_last_14_days"], zero),
+        "active_days_prior_14_days": F.coalesce(ev["active_days_prior_14_days"], zero),
+        "campaign_open_rate_last_60_days": rate,
+        "campaign_open_rate_last_60_days_percentage": percentage(rate),
+    }
+    return [exprs[c].alias(c) for c in metric_output_columns(mode)[1:]]
+
+
+def customer_metrics_at(
+    stg_customers: DataFrame,
+    stg_events: DataFrame,
+    stg_interactions: DataFrame,
+    anchors: list[dt.datetime],
+    mode: MetricMode = ASOF,
+) -> DataFrame:
+    """Metrics rows per distinct customer id for each of several anchors.
+
+    All anchors share one scan and one shuffle of each log: the aggregate
+    carries one set of conditional aggregates per anchor, and the wide
+    per-customer row is then exploded into one row per anchor. Output rows
+    equal those of ``customer_metrics`` at each anchor.
+    """
+    anchors = list(anchors)
+    ids = stg_customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    ev_aggs = [c for i, a in enumerate(anchors) for c in event_metric_columns(a, mode, f"__{i}")]
+    ev = _windowed(stg_events, anchors, mode).groupBy("customer_id").agg(*ev_aggs)
+    ix_rows = _campaign_rows(stg_interactions.where(F.col("customer_id").isNotNull()), anchors, mode)
+    ix_aggs = [c for i, a in enumerate(anchors) for c in campaign_count_columns(a, mode, f"__{i}")]
+    ix = ix_rows.groupBy("customer_id").agg(*ix_aggs)
+    joined = ids.join(ev, "customer_id", "left").join(ix, "customer_id", "left")
+    if len(anchors) == 1:
+        return joined.select("customer_id", *_final_values(anchors[0], mode, "__0"))
+    per_anchor = [F.struct(*_final_values(a, mode, f"__{i}")) for i, a in enumerate(anchors)]
+    return joined.select("customer_id", F.inline(F.array(*per_anchor)))
+
+
 def customer_metrics(
     stg_customers: DataFrame,
     stg_events: DataFrame,
@@ -243,26 +318,4 @@ def customer_metrics(
     without events (999 in the preview preset). Activity of ids unknown to
     the customers table is dropped by the joins.
     """
-    ids = stg_customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    ev = event_metrics(stg_events, anchor, mode)
-    ix = open_rates(campaign_counts(stg_interactions, anchor, mode, every_customer=False))
-    joined = ids.join(ev, "customer_id", "left").join(ix, "customer_id", "left")
-    recency = F.col("days_since_last_activity")
-    if mode.missing_recency is not None:
-        recency = F.coalesce(recency, F.lit(mode.missing_recency).cast("long"))
-    zero = F.lit(0).cast("long")
-    exprs = {
-        "customer_id": F.col("customer_id"),
-        "as_of_timestamp": ts_lit(anchor),
-        "logins_last_30_days": F.coalesce("logins_last_30_days", zero),
-        "logins_last_14_days": F.coalesce("logins_last_14_days", zero) if mode.logins_14 else None,
-        "days_since_last_activity": recency,
-        "support_tickets_last_90_days": F.coalesce("support_tickets_last_90_days", zero),
-        "active_days_last_14_days": F.coalesce("active_days_last_14_days", zero),
-        "active_days_prior_14_days": F.coalesce("active_days_prior_14_days", zero),
-        "campaign_open_rate_last_60_days": F.coalesce("campaign_open_rate_last_60_days", F.lit(0.0)),
-        "campaign_open_rate_last_60_days_percentage": F.coalesce(
-            "campaign_open_rate_last_60_days_percentage", F.lit(0.0)
-        ),
-    }
-    return joined.select(*[exprs[c].alias(c) for c in metric_output_columns(mode)])
+    return customer_metrics_at(stg_customers, stg_events, stg_interactions, [anchor], mode)

@@ -85,7 +85,7 @@ def mart_columns(mode: MetricMode) -> list[str]:
 
 def flag_profile(
     profile: DataFrame,
-    anchor: dt.datetime,
+    anchor: dt.datetime | None,
     rules: SegmentRules = ASOF_RULES,
     gate_on_eligibility: bool = False,
 ) -> DataFrame:
@@ -102,14 +102,15 @@ def flag_profile(
 
 def segment_mart(
     profile: DataFrame,
-    anchor: dt.datetime,
+    anchor: dt.datetime | None,
     mode: MetricMode = ASOF,
     rules: SegmentRules | None = None,
     keep: str = "eligible",
 ) -> DataFrame:
     """Flag profile rows and select the mart's rows and columns.
 
-    ``keep`` is ``"eligible"`` (the marts), ``"all"`` (the preview) or
+    ``anchor`` None takes each row's anchor from ``as_of_timestamp`` (a mart
+    of several dates). ``keep`` is ``"eligible"`` (the marts), ``"all"`` (the preview) or
     ``"eligible_or_winback"``, which also keeps consenting churned customers
     who are winback targets, so that segment can be reached at all.
     """

@@ -99,6 +99,15 @@ class AudienceBuild:
     def metrics(self, anchor: dt.datetime, mode: metric_ops.MetricMode = metric_ops.ASOF) -> DataFrame:
         return metric_ops.customer_metrics(self.customers, self.events, self.interactions, anchor, mode)
 
+    def metrics_at(self, anchors: list[dt.datetime], mode: metric_ops.MetricMode = metric_ops.ASOF) -> DataFrame:
+        """Metrics rows for several anchors from one scan of each log."""
+        return metric_ops.customer_metrics_at(self.customers, self.events, self.interactions, anchors, mode)
+
+    def segments_at(self, anchors: list[dt.datetime], keep: str = "eligible") -> DataFrame:
+        """As-of marts at several anchors in one plan, told apart by ``as_of_timestamp``."""
+        profile = segment_ops.customer_profile(self.customers, self.metrics_at(anchors), self.consenting("any"))
+        return segment_ops.segment_mart(profile, None, metric_ops.ASOF, keep=keep)
+
     def profile(
         self,
         anchor: dt.datetime,

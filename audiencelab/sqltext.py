@@ -27,10 +27,12 @@ def sql_date(value: str | dt.date | dt.datetime) -> str:
 def reference_sql(package: str, name: str, **params: str) -> str:
     """The statement ``<name>.sql`` of ``package`` with placeholders filled.
 
-    ``as_of`` and ``now`` accept dates or timestamps and are rendered as SQL
-    literals; ``as_of`` defaults to the package's default anchor date.
+    ``as_of``, ``now``, ``d1`` and ``d2`` accept dates or timestamps and are
+    rendered as SQL literals (plus a ``<name>_date`` date literal each);
+    ``as_of`` and ``d2`` default to the default anchor date and ``d1`` to the
+    month end before it.
     """
-    values = {"as_of": DEFAULT_AS_OF_DATE}
+    values = {"as_of": DEFAULT_AS_OF_DATE, "d1": "2025-05-31", "d2": DEFAULT_AS_OF_DATE}
     values.update(params)
     rendered = {}
     for key, value in values.items():
