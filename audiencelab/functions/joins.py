@@ -1,11 +1,19 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers with an explicit size check before broadcasting.
+
+Most joins in this package leave the choice to Spark: the planner
+broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans a
+shuffle join as a broadcast once the real size of a shuffled side is
+known. ``broadcast_if_small`` is for sides whose estimate is unreliable
+(derived frames) but whose row count can be bounded cheaply.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows.
+# A side is broadcast only when it has at most this many rows.
 BROADCAST_MAX_ROWS = 100_000
 
 

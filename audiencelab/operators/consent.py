@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiencelab.functions.joins import broadcast_if_small
 
 # Purpose codes of the marketing consents: email, push, SMS and social ads.
 MARKETING_PURPOSES = ("PP_011", "PP_012", "PP_013", "PP_014")
@@ -21,10 +20,11 @@ MARKETING_PURPOSES = ("PP_011", "PP_012", "PP_013", "PP_014")
 def consenting_any_purpose(stg_consent: DataFrame, stg_purposes: DataFrame) -> DataFrame:
     """Distinct non-NULL customer ids with a grant whose code is in the lookup.
 
-    The lookup is small and fixed, so it is broadcast (after a size check)
-    into a semi-join; the distinct is partially aggregated before its shuffle.
+    The lookup is a small fixed table, so Spark's size estimate plans the
+    semi-join as a broadcast; the distinct is partially aggregated before its
+    shuffle.
     """
-    codes = broadcast_if_small(stg_purposes.select("purpose_code"))
+    codes = stg_purposes.select("purpose_code")
     return (
         stg_consent.where(F.col("customer_id").isNotNull())
         .join(codes, "purpose_code", "left_semi")

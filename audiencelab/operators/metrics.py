@@ -251,7 +251,7 @@ def metric_output_columns(mode: MetricMode) -> list[str]:
     return cols
 
 
-def _final_values(anchor: dt.datetime, mode: MetricMode, suffix: str = "") -> list[Column]:
+def final_metric_values(anchor: dt.datetime, mode: MetricMode, suffix: str = "") -> dict[str, Column]:
     """Output metric columns (without the id) after the left joins, with defaults."""
     zero = F.lit(0).cast("long")
     ev = event_metric_values(anchor, mode, suffix)
@@ -272,7 +272,40 @@ def _final_values(anchor: dt.datetime, mode: MetricMode, suffix: str = "") -> li
         "campaign_open_rate_last_60_days": rate,
         "campaign_open_rate_last_60_days_percentage": percentage(rate),
     }
-    return [exprs[c].alias(c) for c in metric_output_columns(mode)[1:]]
+    return {c: exprs[c] for c in metric_output_columns(mode)[1:]}
+
+
+def customer_metrics_wide(
+    stg_customers: DataFrame,
+    stg_events: DataFrame,
+    stg_interactions: DataFrame,
+    specs: list[tuple[dt.datetime, MetricMode]],
+) -> tuple[DataFrame, list[dict[str, Column]]]:
+    """One row per distinct customer id carrying the metrics of several
+    (anchor, preset) pairs, from one scan and one shuffle of each log.
+
+    Returns the joined frame and, per pair, its output columns (without the
+    id) by name, as expressions over that frame.
+    """
+    ids = stg_customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    events = stg_events.where(F.col("customer_id").isNotNull())
+    if all(mode.event_window_days is not None for _, mode in specs):
+        start = min(days_before(a, mode.event_window_days) for a, mode in specs)
+        events = events.where(in_window(F.col("event_ts"), start, max(a for a, _ in specs)))
+    ev_aggs = [c for i, (a, mode) in enumerate(specs) for c in event_metric_columns(a, mode, f"__{i}")]
+    ev = events.groupBy("customer_id").agg(*ev_aggs)
+    ts = F.col("interaction_ts")
+    start = min(days_before(a, mode.campaign_days) for a, mode in specs)
+    end = None if any(mode.open_ended for _, mode in specs) else max(a for a, _ in specs)
+    ix_rows = stg_interactions.where(
+        F.col("customer_id").isNotNull()
+        & in_window(ts, start, end)
+        & F.col("interaction_type").isin(DELIVERED, OPENED)
+    )
+    ix_aggs = [c for i, (a, mode) in enumerate(specs) for c in campaign_count_columns(a, mode, f"__{i}")]
+    ix = ix_rows.groupBy("customer_id").agg(*ix_aggs)
+    joined = ids.join(ev, "customer_id", "left").join(ix, "customer_id", "left")
+    return joined, [final_metric_values(a, mode, f"__{i}") for i, (a, mode) in enumerate(specs)]
 
 
 def customer_metrics_at(
@@ -289,18 +322,11 @@ def customer_metrics_at(
     per-customer row is then exploded into one row per anchor. Output rows
     equal those of ``customer_metrics`` at each anchor.
     """
-    anchors = list(anchors)
-    ids = stg_customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    ev_aggs = [c for i, a in enumerate(anchors) for c in event_metric_columns(a, mode, f"__{i}")]
-    ev = _windowed(stg_events, anchors, mode).groupBy("customer_id").agg(*ev_aggs)
-    ix_rows = _campaign_rows(stg_interactions.where(F.col("customer_id").isNotNull()), anchors, mode)
-    ix_aggs = [c for i, a in enumerate(anchors) for c in campaign_count_columns(a, mode, f"__{i}")]
-    ix = ix_rows.groupBy("customer_id").agg(*ix_aggs)
-    joined = ids.join(ev, "customer_id", "left").join(ix, "customer_id", "left")
-    if len(anchors) == 1:
-        return joined.select("customer_id", *_final_values(anchors[0], mode, "__0"))
-    per_anchor = [F.struct(*_final_values(a, mode, f"__{i}")) for i, a in enumerate(anchors)]
-    return joined.select("customer_id", F.inline(F.array(*per_anchor)))
+    joined, values = customer_metrics_wide(stg_customers, stg_events, stg_interactions, [(a, mode) for a in anchors])
+    aliased = [[col.alias(name) for name, col in v.items()] for v in values]
+    if len(aliased) == 1:
+        return joined.select("customer_id", *aliased[0])
+    return joined.select("customer_id", F.inline(F.array(*[F.struct(*v) for v in aliased])))
 
 
 def customer_metrics(

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelab.functions.ids import padded_id, prefixed_id
-from audiencelab.functions.joins import broadcast_if_small
 from audiencelab.functions.time import DEFAULT_AS_OF_DATE
 from audiencelab.operators import metrics as m
 from audiencelab.operators import quality as q
@@ -96,8 +95,7 @@ def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def _relationship_frames(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     out = {}
     for name, (child, col, parent, key) in RELATIONSHIPS.items():
-        keys = broadcast_if_small(staged[parent].select(key).where(F.col(key).isNotNull()).distinct(), 2_000_000)
-        out[name] = q.orphans(staged[child], col, keys, key)
+        out[name] = q.orphans(staged[child], col, staged[parent], key)
     return out
 
 

@@ -1,0 +1,193 @@
+-- metrics_mode_comparison: per customer and metric, the three modes' values where they differ
+WITH asof_metrics AS (
+    WITH stg_customers AS (
+        SELECT customer_id, email, phone_number, signup_date,
+               lower(subscription_plan) AS subscription_plan,
+               lower(subscription_status) AS subscription_status,
+               status_change_date
+        FROM customers
+    ),
+    stg_product_events AS (
+        SELECT event_id, customer_id, lower(event_type) AS event_type, event_ts, event_properties
+        FROM product_events
+    ),
+    stg_campaign_interactions AS (
+        SELECT interaction_id, customer_id, campaign_id, lower(channel) AS channel,
+               lower(interaction_type) AS interaction_type, interaction_ts
+        FROM campaign_interactions
+    ),
+    event_metrics AS (
+        SELECT customer_id,
+               count_if(event_type = 'login' AND event_ts >= ${as_of} - INTERVAL 30 DAY AND event_ts <= ${as_of}) AS logins_last_30_days,
+               count_if(event_type = 'login' AND event_ts >= ${as_of} - INTERVAL 14 DAY AND event_ts <= ${as_of}) AS logins_last_14_days,
+               CAST(${as_of_date} - CAST(max(event_ts) AS DATE) AS BIGINT) AS days_since_last_activity,
+               count_if(event_type = 'support_ticket' AND event_ts >= ${as_of} - INTERVAL 90 DAY AND event_ts <= ${as_of}) AS support_tickets_last_90_days,
+               count(DISTINCT CASE WHEN event_ts >= ${as_of} - INTERVAL 14 DAY AND event_ts <= ${as_of} THEN CAST(event_ts AS DATE) END) AS active_days_last_14_days,
+               count(DISTINCT CASE WHEN event_ts >= ${as_of} - INTERVAL 28 DAY AND event_ts < ${as_of} - INTERVAL 14 DAY THEN CAST(event_ts AS DATE) END) AS active_days_prior_14_days
+        FROM stg_product_events
+        WHERE customer_id IS NOT NULL
+        GROUP BY customer_id
+    ),
+    campaign_counts AS (
+        SELECT customer_id,
+               count_if(interaction_type = 'delivered' AND interaction_ts >= ${as_of} - INTERVAL 60 DAY AND interaction_ts <= ${as_of}) AS total_delivered_last_60_days,
+               count_if(interaction_type = 'opened' AND interaction_ts >= ${as_of} - INTERVAL 60 DAY AND interaction_ts <= ${as_of}) AS total_opened_last_60_days
+        FROM stg_campaign_interactions
+        WHERE customer_id IS NOT NULL
+        GROUP BY customer_id
+    ),
+    ids AS (SELECT DISTINCT customer_id FROM stg_customers WHERE customer_id IS NOT NULL),
+    customer_metrics AS (
+    SELECT ids.customer_id,
+           ${as_of} AS as_of_timestamp,
+           coalesce(em.logins_last_30_days, 0) AS logins_last_30_days,
+           coalesce(em.logins_last_14_days, 0) AS logins_last_14_days,
+           em.days_since_last_activity,
+           coalesce(em.support_tickets_last_90_days, 0) AS support_tickets_last_90_days,
+           coalesce(em.active_days_last_14_days, 0) AS active_days_last_14_days,
+           coalesce(em.active_days_prior_14_days, 0) AS active_days_prior_14_days,
+           CASE WHEN coalesce(cc.total_delivered_last_60_days, 0) = 0 THEN CAST(0.0 AS DOUBLE)
+                    ELSE CAST(cc.total_opened_last_60_days AS DOUBLE) / cc.total_delivered_last_60_days END AS campaign_open_rate_last_60_days,
+           round(100 * (CASE WHEN coalesce(cc.total_delivered_last_60_days, 0) = 0 THEN CAST(0.0 AS DOUBLE)
+                    ELSE CAST(cc.total_opened_last_60_days AS DOUBLE) / cc.total_delivered_last_60_days END), 2) AS campaign_open_rate_last_60_days_percentage
+    FROM ids
+    LEFT JOIN event_metrics em ON em.customer_id = ids.customer_id
+    LEFT JOIN campaign_counts cc ON cc.customer_id = ids.customer_id
+    )
+    SELECT * FROM customer_metrics
+),
+live_metrics AS (
+    WITH stg_customers AS (
+        SELECT customer_id, email, phone_number, signup_date,
+               lower(subscription_plan) AS subscription_plan,
+               lower(subscription_status) AS subscription_status,
+               status_change_date
+        FROM customers
+    ),
+    stg_product_events AS (
+        SELECT event_id, customer_id, lower(event_type) AS event_type, event_ts, event_properties
+        FROM product_events
+    ),
+    stg_campaign_interactions AS (
+        SELECT interaction_id, customer_id, campaign_id, lower(channel) AS channel,
+               lower(interaction_type) AS interaction_type, interaction_ts
+        FROM campaign_interactions
+    ),
+    event_metrics AS (
+        SELECT customer_id,
+               count_if(event_type = 'login' AND event_ts >= ${now} - INTERVAL 30 DAY) AS logins_last_30_days,
+               CAST(${now_date} - CAST(max(event_ts) AS DATE) AS BIGINT) AS days_since_last_activity,
+               count_if(event_type = 'support_ticket' AND event_ts >= ${now} - INTERVAL 90 DAY) AS support_tickets_last_90_days,
+               count(DISTINCT CASE WHEN event_ts >= ${now} - INTERVAL 14 DAY THEN CAST(event_ts AS DATE) END) AS active_days_last_14_days,
+               count(DISTINCT CASE WHEN event_ts >= ${now} - INTERVAL 28 DAY AND event_ts < ${now} - INTERVAL 14 DAY THEN CAST(event_ts AS DATE) END) AS active_days_prior_14_days
+        FROM stg_product_events
+        WHERE customer_id IS NOT NULL
+        GROUP BY customer_id
+    ),
+    campaign_counts AS (
+        SELECT customer_id,
+               count_if(interaction_type = 'delivered' AND interaction_ts >= ${now} - INTERVAL 60 DAY) AS total_delivered_last_60_days,
+               count_if(interaction_type = 'opened' AND interaction_ts >= ${now} - INTERVAL 60 DAY) AS total_opened_last_60_days
+        FROM stg_campaign_interactions
+        WHERE customer_id IS NOT NULL
+        GROUP BY customer_id
+    ),
+    ids AS (SELECT DISTINCT customer_id FROM stg_customers WHERE customer_id IS NOT NULL),
+    customer_metrics AS (
+    SELECT ids.customer_id,
+           coalesce(em.logins_last_30_days, 0) AS logins_last_30_days,
+           em.days_since_last_activity,
+           coalesce(em.support_tickets_last_90_days, 0) AS support_tickets_last_90_days,
+           coalesce(em.active_days_last_14_days, 0) AS active_days_last_14_days,
+           coalesce(em.active_days_prior_14_days, 0) AS active_days_prior_14_days,
+           CASE WHEN coalesce(cc.total_delivered_last_60_days, 0) = 0 THEN CAST(0.0 AS DOUBLE)
+                    ELSE CAST(cc.total_opened_last_60_days AS DOUBLE) / cc.total_delivered_last_60_days END AS campaign_open_rate_last_60_days,
+           round(100 * (CASE WHEN coalesce(cc.total_delivered_last_60_days, 0) = 0 THEN CAST(0.0 AS DOUBLE)
+                    ELSE CAST(cc.total_opened_last_60_days AS DOUBLE) / cc.total_delivered_last_60_days END), 2) AS campaign_open_rate_last_60_days_percentage
+    FROM ids
+    LEFT JOIN event_metrics em ON em.customer_id = ids.customer_id
+    LEFT JOIN campaign_counts cc ON cc.customer_id = ids.customer_id
+    )
+    SELECT * FROM customer_metrics
+),
+preview_metrics AS (
+    WITH stg_customers AS (
+        SELECT customer_id, email, phone_number, signup_date,
+               lower(subscription_plan) AS subscription_plan,
+               lower(subscription_status) AS subscription_status,
+               status_change_date
+        FROM customers
+    ),
+    stg_product_events AS (
+        SELECT event_id, customer_id, lower(event_type) AS event_type, event_ts, event_properties
+        FROM product_events
+    ),
+    stg_campaign_interactions AS (
+        SELECT interaction_id, customer_id, campaign_id, lower(channel) AS channel,
+               lower(interaction_type) AS interaction_type, interaction_ts
+        FROM campaign_interactions
+    ),
+    preview_events AS (
+        SELECT * FROM stg_product_events
+        WHERE event_ts >= ${as_of} - INTERVAL 90 DAY AND event_ts <= ${as_of}
+    ),
+    event_metrics AS (
+        SELECT customer_id,
+               count_if(event_type = 'login' AND event_ts >= ${as_of} - INTERVAL 90 DAY AND event_ts <= ${as_of}) AS logins_last_30_days,
+               count_if(event_type = 'login' AND event_ts >= ${as_of} - INTERVAL 14 DAY AND event_ts <= ${as_of}) AS logins_last_14_days,
+               CAST(date_sub('day', max(event_ts), ${as_of}) AS BIGINT) AS days_since_last_activity,
+               count_if(event_type = 'support_ticket' AND event_ts >= ${as_of} - INTERVAL 90 DAY AND event_ts <= ${as_of}) AS support_tickets_last_90_days,
+               count(DISTINCT CASE WHEN event_ts >= ${as_of} - INTERVAL 14 DAY AND event_ts <= ${as_of} THEN CAST(event_ts AS DATE) END) AS active_days_last_14_days,
+               count(DISTINCT CASE WHEN event_ts >= ${as_of} - INTERVAL 28 DAY AND event_ts < ${as_of} - INTERVAL 14 DAY THEN CAST(event_ts AS DATE) END) AS active_days_prior_14_days
+        FROM preview_events
+        WHERE customer_id IS NOT NULL
+        GROUP BY customer_id
+    ),
+    campaign_counts AS (
+        SELECT customer_id,
+               count_if(interaction_type = 'delivered' AND interaction_ts >= ${as_of} - INTERVAL 60 DAY AND interaction_ts <= ${as_of}) AS total_delivered_last_60_days,
+               count_if(interaction_type = 'opened' AND interaction_ts >= ${as_of} - INTERVAL 60 DAY AND interaction_ts <= ${as_of}) AS total_opened_last_60_days
+        FROM stg_campaign_interactions
+        WHERE customer_id IS NOT NULL
+        GROUP BY customer_id
+    ),
+    ids AS (SELECT DISTINCT customer_id FROM stg_customers WHERE customer_id IS NOT NULL),
+    customer_metrics AS (
+    SELECT ids.customer_id,
+           ${as_of} AS as_of_timestamp,
+           coalesce(em.logins_last_30_days, 0) AS logins_last_30_days,
+           coalesce(em.logins_last_14_days, 0) AS logins_last_14_days,
+           coalesce(em.days_since_last_activity, 999) AS days_since_last_activity,
+           coalesce(em.support_tickets_last_90_days, 0) AS support_tickets_last_90_days,
+           coalesce(em.active_days_last_14_days, 0) AS active_days_last_14_days,
+           coalesce(em.active_days_prior_14_days, 0) AS active_days_prior_14_days,
+           CASE WHEN coalesce(cc.total_delivered_last_60_days, 0) = 0 THEN CAST(0.0 AS DOUBLE)
+                    ELSE CAST(cc.total_opened_last_60_days AS DOUBLE) / cc.total_delivered_last_60_days END AS campaign_open_rate_last_60_days
+    FROM ids
+    LEFT JOIN event_metrics em ON em.customer_id = ids.customer_id
+    LEFT JOIN campaign_counts cc ON cc.customer_id = ids.customer_id
+    )
+    SELECT * FROM customer_metrics
+),
+long AS (
+    SELECT a.customer_id, 'logins_last_30_days' AS metric, CAST(a.logins_last_30_days AS DOUBLE) AS asof_value, CAST(l.logins_last_30_days AS DOUBLE) AS live_value, CAST(p.logins_last_30_days AS DOUBLE) AS preview_value
+    FROM asof_metrics a JOIN live_metrics l USING (customer_id) JOIN preview_metrics p USING (customer_id)
+    UNION ALL
+    SELECT a.customer_id, 'days_since_last_activity' AS metric, CAST(a.days_since_last_activity AS DOUBLE) AS asof_value, CAST(l.days_since_last_activity AS DOUBLE) AS live_value, CAST(p.days_since_last_activity AS DOUBLE) AS preview_value
+    FROM asof_metrics a JOIN live_metrics l USING (customer_id) JOIN preview_metrics p USING (customer_id)
+    UNION ALL
+    SELECT a.customer_id, 'support_tickets_last_90_days' AS metric, CAST(a.support_tickets_last_90_days AS DOUBLE) AS asof_value, CAST(l.support_tickets_last_90_days AS DOUBLE) AS live_value, CAST(p.support_tickets_last_90_days AS DOUBLE) AS preview_value
+    FROM asof_metrics a JOIN live_metrics l USING (customer_id) JOIN preview_metrics p USING (customer_id)
+    UNION ALL
+    SELECT a.customer_id, 'active_days_last_14_days' AS metric, CAST(a.active_days_last_14_days AS DOUBLE) AS asof_value, CAST(l.active_days_last_14_days AS DOUBLE) AS live_value, CAST(p.active_days_last_14_days AS DOUBLE) AS preview_value
+    FROM asof_metrics a JOIN live_metrics l USING (customer_id) JOIN preview_metrics p USING (customer_id)
+    UNION ALL
+    SELECT a.customer_id, 'active_days_prior_14_days' AS metric, CAST(a.active_days_prior_14_days AS DOUBLE) AS asof_value, CAST(l.active_days_prior_14_days AS DOUBLE) AS live_value, CAST(p.active_days_prior_14_days AS DOUBLE) AS preview_value
+    FROM asof_metrics a JOIN live_metrics l USING (customer_id) JOIN preview_metrics p USING (customer_id)
+    UNION ALL
+    SELECT a.customer_id, 'campaign_open_rate_last_60_days' AS metric, CAST(a.campaign_open_rate_last_60_days AS DOUBLE) AS asof_value, CAST(l.campaign_open_rate_last_60_days AS DOUBLE) AS live_value, CAST(p.campaign_open_rate_last_60_days AS DOUBLE) AS preview_value
+    FROM asof_metrics a JOIN live_metrics l USING (customer_id) JOIN preview_metrics p USING (customer_id)
+)
+SELECT customer_id, metric, asof_value, live_value, preview_value
+FROM long
+WHERE NOT (asof_value IS NOT DISTINCT FROM live_value AND live_value IS NOT DISTINCT FROM preview_value)
