@@ -136,22 +136,16 @@ def dq_source_freshness(spark: SparkSession, source_dir: str, now: AsOf | None =
     return q.freshness(sources, capture_now(spark, now))
 
 
-def _suite_rows(
-    staged: dict[str, DataFrame],
-    features: dict[str, DataFrame],
-    anchor_now: dt.datetime,
-) -> list[DataFrame]:
-    """One single-row frame (check, table_name, column_name, failures) per check."""
-    tables = {**staged, **features}
-    rows: list[DataFrame] = []
-
-    def row(frame: DataFrame, check: str, table: str, column: str | None, failures) -> DataFrame:
-        return frame.select(
-            F.lit(check).alias("check"),
-            F.lit(table).alias("table_name"),
-            F.lit(column).cast("string").alias("column_name"),
-            failures.cast("long").alias("failures"),
-        )
+def suite_checks() -> list[tuple[str, str, str | None, list[str], object]]:
+    """The forty declared checks as (check, table_name, column_name, tables, failures).
+
+    ``tables`` names the tables a check reads; ``failures(tables, now)``
+    builds a one-row frame with column ``f``, the failure count.
+    """
+    specs = []
+
+    def count_rows(frame: DataFrame) -> DataFrame:
+        return frame.agg(F.count(F.lit(1)).alias("f"))
 
     keys = [
         ("stg_customers", "customer_id"),
@@ -164,8 +158,8 @@ def _suite_rows(
         ("stg_consent_purpose_code", "purpose_code"),
     ]
     for table, column in keys:
-        dups = q.duplicate_values(tables[table], column)
-        rows.append(row(dups.agg(F.count(F.lit(1)).alias("f")), "unique", table, column, F.col("f")))
+        specs.append(("unique", table, column, [table],
+                      lambda t, now, table=table, column=column: count_rows(q.duplicate_values(t[table], column))))
     not_null = keys + [
         ("stg_product_events", "customer_id"),
         ("stg_campaign_interactions", "customer_id"),
@@ -178,27 +172,48 @@ def _suite_rows(
         ("fct_customer_segments_date", "is_eligible"),
     ]
     for table, column in not_null:
-        frame = tables[table].agg(F.count_if(F.col(column).isNull()).alias("f"))
-        rows.append(row(frame, "not_null", table, column, F.col("f")))
+        specs.append(("not_null", table, column, [table],
+                      lambda t, now, table=table, column=column: t[table].agg(
+                          F.count_if(F.col(column).isNull()).alias("f"))))
     accepted = dict(q.ACCEPTED_VALUES)
     for mart in ("fct_customer_segments", "fct_customer_segments_date"):
         accepted[(mart, "subscription_plan")] = q.PLAN_VALUES
         accepted[(mart, "subscription_status")] = q.STATUS_VALUES
     for (table, column), values in accepted.items():
-        bad = q.unexpected_values(tables[table], column, values)
-        rows.append(row(bad.agg(F.count(F.lit(1)).alias("f")), "accepted_values", table, column, F.col("f")))
-    rel = _relationship_frames(staged)
-    for name, (child, col, _, _) in RELATIONSHIPS.items():
-        rows.append(row(rel[name].agg(F.sum("n").alias("f")), "relationships", child, col, F.coalesce(F.col("f"), F.lit(0))))
-    ranges = q.metric_range_violations(features["int_customer_metrics"], features["int_customer_metrics_date"])
-    rows.append(row(ranges.agg(F.count(F.lit(1)).alias("f")), "dq_metric_ranges", "int_customer_metrics", None, F.col("f")))
-    rules = q.segment_rule_violations(features["fct_customer_segments"], anchor_now)
-    rows.append(row(rules.agg(F.count(F.lit(1)).alias("f")), "dq_segment_rules", "fct_customer_segments", None, F.col("f")))
-    excl = q.exclusive_violations(features["fct_customer_segments"])
-    rows.append(
-        row(excl.agg(F.count(F.lit(1)).alias("f")), "dq_exclusive_segments", "fct_customer_segments", None, F.col("f"))
+        specs.append(("accepted_values", table, column, [table],
+                      lambda t, now, table=table, column=column, values=values: count_rows(
+                          q.unexpected_values(t[table], column, values))))
+    for name, (child, col, parent, key) in RELATIONSHIPS.items():
+        specs.append(("relationships", child, col, [child, parent],
+                      lambda t, now, child=child, col=col, parent=parent, key=key: q.orphans(
+                          t[child], col, t[parent], key).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("f"))))
+    specs.append(("dq_metric_ranges", "int_customer_metrics", None, ["int_customer_metrics", "int_customer_metrics_date"],
+                  lambda t, now: count_rows(q.metric_range_violations(
+                      t["int_customer_metrics"], t["int_customer_metrics_date"]))))
+    specs.append(("dq_segment_rules", "fct_customer_segments", None, ["fct_customer_segments"],
+                  lambda t, now: count_rows(q.segment_rule_violations(t["fct_customer_segments"], now))))
+    specs.append(("dq_exclusive_segments", "fct_customer_segments", None, ["fct_customer_segments"],
+                  lambda t, now: count_rows(q.exclusive_violations(t["fct_customer_segments"]))))
+    return specs
+
+
+def check_frame(check: str, table: str, column: str | None, failures: DataFrame) -> DataFrame:
+    return failures.select(
+        F.lit(check).alias("check"),
+        F.lit(table).alias("table_name"),
+        F.lit(column).cast("string").alias("column_name"),
+        F.col("f").cast("long").alias("failures"),
     )
-    return rows
+
+
+def _suite_rows(
+    staged: dict[str, DataFrame],
+    features: dict[str, DataFrame],
+    anchor_now: dt.datetime,
+) -> list[DataFrame]:
+    """One single-row frame (check, table_name, column_name, failures) per check."""
+    tables = {**staged, **features}
+    return [check_frame(c, t, col, fn(tables, anchor_now)) for c, t, col, _, fn in suite_checks()]
 
 
 def feature_tables(build: AudienceBuild, anchor: dt.datetime, now: dt.datetime) -> dict[str, DataFrame]:
