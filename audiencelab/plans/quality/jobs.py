@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencelab.functions.ids import padded_id, prefixed_id
@@ -20,7 +20,9 @@ from audiencelab.functions.time import DEFAULT_AS_OF_DATE
 from audiencelab.operators import metrics as m
 from audiencelab.operators import quality as q
 from audiencelab.plans.context import AudienceBuild, as_of_anchor, capture_now
-from audiencelab.sources.schemas import LOADED_AT, RAW_SCHEMAS
+from audiencelab.session import new_work_dir
+from audiencelab.sources.schemas import LOADED_AT, RAW_SCHEMAS, STAGED_PURPOSES
+from audiencelab.sources.warehouse import Warehouse
 
 AsOf = str | dt.date | dt.datetime
 
@@ -307,3 +309,116 @@ def consent_orphans_by_padding(spark: SparkSession, source_dir: str) -> DataFram
         F.coalesce(F.col("_m"), F.lit(False)).alias("matches_when_padded"),
         "n",
     )
+
+
+def with_row_numbers(df: DataFrame) -> DataFrame:
+    """Add ``row_number``, the 1-based position of each row in its Parquet source.
+
+    Positions come from the scan itself (file name and row index within the
+    file); files are ordered by name and offset by the row counts of the
+    files before them. The offsets table has one row per file, so it is
+    broadcast without risk.
+    """
+    located = df.select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row_index")
+    )
+    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    numbered = located.join(F.broadcast(offsets), "_file")
+    return numbered.withColumn("row_number", (F.col("_offset") + F.col("_row_index") + 1).cast("long")).drop(
+        "_file", "_row_index", "_offset"
+    )
+
+
+def _flagged(rows: DataFrame, reasons: dict[str, object]) -> DataFrame:
+    failing = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in reasons.items()]))
+    return rows.withColumn("_reasons", failing)
+
+
+def quarantine_reasons(build: AudienceBuild) -> dict[str, DataFrame]:
+    """Staged rows with ``row_number`` and ``_reasons``, the checks each row fails."""
+    raw = build.raw
+    customers = with_row_numbers(raw.customers)
+    staged = {
+        "stg_customers": customers.withColumn("subscription_plan", F.lower("subscription_plan")).withColumn(
+            "subscription_status", F.lower("subscription_status")
+        ),
+    }
+    events_raw = with_row_numbers(raw.product_events)
+    staged["stg_product_events"] = events_raw.withColumn("event_type", F.lower("event_type"))
+    ix_raw = with_row_numbers(raw.campaign_interactions)
+    staged["stg_campaign_interactions"] = ix_raw.withColumn("channel", F.lower("channel")).withColumn(
+        "interaction_type", F.lower("interaction_type")
+    )
+    consent_raw = with_row_numbers(raw.consent_registry)
+    staged["stg_consent_registry"] = consent_raw.withColumn("customer_id", prefixed_id(F.col("customer_id")))
+    staged["stg_consent_purpose_code"] = with_row_numbers(raw.consent_purpose_code).select(
+        "purpose_code", "name", "legal_ground", "row_number"
+    )
+
+    known = build.customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    known = known.withColumn("_known", F.lit(True))
+    codes = build.purposes.select("purpose_code").where(F.col("purpose_code").isNotNull()).distinct()
+    codes = codes.withColumn("_code", F.lit(True))
+
+    def repeated(df: DataFrame, key: str) -> DataFrame:
+        return (
+            df.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1)
+            .select(key, F.lit(True).alias("_dup"))
+        )
+
+    out = {}
+    c = staged["stg_customers"].join(repeated(staged["stg_customers"], "customer_id"), "customer_id", "left")
+    out["stg_customers"] = _flagged(
+        c, {"null_key": F.col("customer_id").isNull(), "duplicate_key": F.col("_dup").isNotNull()}
+    ).drop("_dup")
+    for table, key, value_cols in (
+        ("stg_product_events", "event_id", ["event_type"]),
+        ("stg_campaign_interactions", "interaction_id", ["channel", "interaction_type"]),
+    ):
+        df = staged[table].join(repeated(staged[table], key), key, "left").join(known, "customer_id", "left")
+        bad = F.lit(False)
+        for col in value_cols:
+            bad = bad | (F.col(col).isNotNull() & ~F.col(col).isin(q.ACCEPTED_VALUES[(table, col)]))
+        out[table] = _flagged(
+            df,
+            {
+                "null_key": F.col(key).isNull(),
+                "bad_value": bad,
+                "orphan": F.col("customer_id").isNotNull() & F.col("_known").isNull(),
+                "duplicate_key": F.col("_dup").isNotNull(),
+            },
+        ).drop("_dup", "_known")
+    cons = staged["stg_consent_registry"].join(known, "customer_id", "left").join(codes, "purpose_code", "left")
+    out["stg_consent_registry"] = _flagged(
+        cons,
+        {
+            "null_key": F.col("customer_id").isNull() | F.col("purpose_code").isNull(),
+            "orphan": (F.col("customer_id").isNotNull() & F.col("_known").isNull())
+            | (F.col("purpose_code").isNotNull() & F.col("_code").isNull()),
+        },
+    ).drop("_known", "_code")
+    out["stg_consent_purpose_code"] = staged["stg_consent_purpose_code"].withColumn(
+        "_reasons", F.array().cast("array<string>")
+    )
+    return out
+
+
+def staging_quarantine(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Split staged rows into clean tables and a quarantine of (table_name, row_number, reason)."""
+    wh = Warehouse(spark, warehouse_dir or new_work_dir(spark, "warehouse"))
+    build = AudienceBuild.from_dir(spark, source_dir)
+    flagged = quarantine_reasons(build)
+    staged_cols = {name: df.columns for name, df in build.staged().items()}
+    staged_cols["stg_consent_purpose_code"] = STAGED_PURPOSES.fieldNames()
+    quarantine = None
+    for table, df in flagged.items():
+        clean = df.where(F.size("_reasons") == 0).select(*staged_cols[table])
+        wh.write(clean, "staging", table)
+        rows = df.select(F.lit(table).alias("table_name"), "row_number", F.explode("_reasons").alias("reason"))
+        quarantine = rows if quarantine is None else quarantine.unionByName(rows)
+    return wh.write(quarantine, "staging", "quarantine")

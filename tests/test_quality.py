@@ -110,3 +110,18 @@ def test_suite_has_forty_checks_consistent_with_single_checks(spark, odd):
     ranges = jobs.dq_metric_ranges(spark, odd, now=NOW).count()
     assert by[("dq_metric_ranges", "int_customer_metrics", None)]["failures"] == ranges
     assert unique is not None
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_quarantine_matches_sql_and_leaves_clean_tables(spark, request, tmp_path, dataset):
+    from audiencelab.sources.warehouse import Warehouse
+
+    source = request.getfixturevalue(dataset)
+    out = jobs.staging_quarantine(spark, source, warehouse_dir=str(tmp_path / "wh"))
+    assert_same(out, duck(source), reference_sql(PKG, "staging_quarantine"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    bad_rows = {(r[0], r[1]) for r in rows_of_spark(out)}
+    for table in ["stg_customers", "stg_product_events", "stg_campaign_interactions", "stg_consent_registry"]:
+        total = spark.read.parquet(f"{source}/{table[4:] if table != 'stg_consent_registry' else 'consent_registry'}.parquet").count()
+        clean = wh.read("staging", table).count()
+        assert clean == total - len({r for t, r in bad_rows if t == table})
