@@ -276,18 +276,25 @@ def final_metric_values(anchor: dt.datetime, mode: MetricMode, suffix: str = "")
 
 
 def customer_metrics_wide(
-    stg_customers: DataFrame,
+    stg_customers: DataFrame | None,
     stg_events: DataFrame,
     stg_interactions: DataFrame,
     specs: list[tuple[dt.datetime, MetricMode]],
+    base: DataFrame | None = None,
 ) -> tuple[DataFrame, list[dict[str, Column]]]:
     """One row per distinct customer id carrying the metrics of several
     (anchor, preset) pairs, from one scan and one shuffle of each log.
 
-    Returns the joined frame and, per pair, its output columns (without the
-    id) by name, as expressions over that frame.
+    ``base`` replaces the distinct ids of ``stg_customers`` as the rows the
+    aggregates attach to (for instance distinct profile rows, already
+    partitioned by ``customer_id``); the aggregates hold one row per id, so
+    they never fan out. Returns the joined frame and, per pair, its output
+    columns (without the id) by name, as expressions over that frame.
     """
-    ids = stg_customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    if base is None:
+        ids = stg_customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    else:
+        ids = base
     events = stg_events.where(F.col("customer_id").isNotNull())
     if all(mode.event_window_days is not None for _, mode in specs):
         start = min(days_before(a, mode.event_window_days) for a, mode in specs)

@@ -74,6 +74,22 @@ def customer_profile(stg_customers: DataFrame, metrics: DataFrame, consenting: D
     )
 
 
+def distinct_profile_rows(stg_customers: DataFrame) -> DataFrame:
+    """Distinct staged customer rows, hash-partitioned by ``customer_id``.
+
+    Partitioning by the id satisfies the distinct (the id is one of its
+    keys) and every later join on the id, so the customers are shuffled once.
+    """
+    return stg_customers.select(*PROFILE_COLUMNS).repartition("customer_id").distinct()
+
+
+def attach_consent(rows: DataFrame, consenting: DataFrame) -> DataFrame:
+    """Add ``has_consent``: whether the row's id is in the (distinct) consent set."""
+    marker = consenting.select("customer_id", F.lit(True).alias("_consent"))
+    joined = rows.join(marker, "customer_id", "left")
+    return joined.select(*rows.columns, F.coalesce(F.col("_consent"), F.lit(False)).alias("has_consent"))
+
+
 def mart_columns(mode: MetricMode) -> list[str]:
     metric_cols = metric_output_columns(mode)[1:]
     if mode is PREVIEW:

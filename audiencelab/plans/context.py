@@ -12,6 +12,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audiencelab.functions.time import DEFAULT_AS_OF_DATE, parse_anchor
 from audiencelab.operators import consent as consent_ops
@@ -103,10 +104,32 @@ class AudienceBuild:
         """Metrics rows for several anchors from one scan of each log."""
         return metric_ops.customer_metrics_at(self.customers, self.events, self.interactions, anchors, mode)
 
+    def profiles_at(
+        self,
+        anchors: list[dt.datetime],
+        mode: metric_ops.MetricMode = metric_ops.ASOF,
+        consent_rule: str = "any",
+    ) -> DataFrame:
+        """Distinct staged customer rows with metrics at each anchor and ``has_consent``.
+
+        The log aggregates attach directly to the distinct rows, so the
+        customers are shuffled once and every join is on ``customer_id``.
+        """
+        rows = segment_ops.distinct_profile_rows(self.customers)
+        joined, values = metric_ops.customer_metrics_wide(
+            None, self.events, self.interactions, [(a, mode) for a in anchors], base=rows
+        )
+        profile_cols = [F.col(c) for c in segment_ops.PROFILE_COLUMNS]
+        if len(values) == 1:
+            with_metrics = joined.select(*profile_cols, *[v.alias(k) for k, v in values[0].items()])
+        else:
+            per_anchor = [F.struct(*[v.alias(k) for k, v in named.items()]) for named in values]
+            with_metrics = joined.select(*profile_cols, F.inline(F.array(*per_anchor)))
+        return segment_ops.attach_consent(with_metrics, self.consenting(consent_rule))
+
     def segments_at(self, anchors: list[dt.datetime], keep: str = "eligible") -> DataFrame:
         """As-of marts at several anchors in one plan, told apart by ``as_of_timestamp``."""
-        profile = segment_ops.customer_profile(self.customers, self.metrics_at(anchors), self.consenting("any"))
-        return segment_ops.segment_mart(profile, None, metric_ops.ASOF, keep=keep)
+        return segment_ops.segment_mart(self.profiles_at(anchors), None, metric_ops.ASOF, keep=keep)
 
     def profile(
         self,
@@ -114,7 +137,7 @@ class AudienceBuild:
         mode: metric_ops.MetricMode = metric_ops.ASOF,
         consent_rule: str = "any",
     ) -> DataFrame:
-        return segment_ops.customer_profile(self.customers, self.metrics(anchor, mode), self.consenting(consent_rule))
+        return self.profiles_at([anchor], mode, consent_rule)
 
     def segments(
         self,
