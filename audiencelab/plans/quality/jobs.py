@@ -19,8 +19,9 @@ from audiencelab.functions.ids import padded_id, prefixed_id
 from audiencelab.functions.time import DEFAULT_AS_OF_DATE
 from audiencelab.operators import metrics as m
 from audiencelab.operators import quality as q
+from audiencelab.operators import segments as segment_ops
 from audiencelab.plans.context import AudienceBuild, as_of_anchor, capture_now
-from audiencelab.session import new_work_dir
+from audiencelab.session import materialize, new_work_dir
 from audiencelab.sources.schemas import LOADED_AT, RAW_SCHEMAS, STAGED_PURPOSES
 from audiencelab.sources.warehouse import Warehouse
 
@@ -219,7 +220,7 @@ def _suite_rows(
 
 
 def feature_tables(build: AudienceBuild, anchor: dt.datetime, now: dt.datetime) -> dict[str, DataFrame]:
-    """The four feature tables under their published names."""
+    """The four feature tables under their published names, each its own plan."""
     return {
         "int_customer_metrics": build.metrics(now, m.LIVE),
         "int_customer_metrics_date": build.metrics(anchor, m.ASOF),
@@ -228,19 +229,113 @@ def feature_tables(build: AudienceBuild, anchor: dt.datetime, now: dt.datetime)
     }
 
 
+def materialized_feature_tables(build: AudienceBuild, anchor: dt.datetime, now: dt.datetime) -> dict[str, DataFrame]:
+    """The four feature tables from one stored intermediate.
+
+    Live and as-of metrics come out of one aggregation per log, attached to
+    the distinct customer rows with the consent marker; that wide frame is
+    computed once into the checkpoint folder. Metrics tables (one row per
+    id; all rows of an id carry the same metrics) and marts are then cheap
+    projections of the stored rows.
+    """
+    rows = segment_ops.distinct_profile_rows(build.customers)
+    specs = [(anchor, m.ASOF), (now, m.LIVE)]
+    joined, values = m.customer_metrics_wide(None, build.events, build.interactions, specs, base=rows)
+    tags = ("asof", "live")
+    wide = joined.select(
+        *segment_ops.PROFILE_COLUMNS,
+        *[v.alias(f"{k}__{tag}") for tag, named in zip(tags, values) for k, v in named.items()],
+    )
+    wide = materialize(segment_ops.attach_consent(wide, build.consenting("any")))
+    out = {}
+    for tag, mode, anchor_ts, metrics_name, mart_name, named in zip(
+        tags, (m.ASOF, m.LIVE), (anchor, now), ("int_customer_metrics_date", "int_customer_metrics"),
+        ("fct_customer_segments_date", "fct_customer_segments"), values,
+    ):
+        profile = wide.select(
+            *segment_ops.PROFILE_COLUMNS, *[F.col(f"{k}__{tag}").alias(k) for k in named], "has_consent"
+        )
+        out[metrics_name] = profile.select("customer_id", *named).dropDuplicates(["customer_id"])
+        out[mart_name] = segment_ops.segment_mart(profile, anchor_ts, mode)
+    return out
+
+
+def _table_checks(table: str, frame: DataFrame, key: str | None, required: list[str], accepted: dict) -> list[DataFrame]:
+    """Frames of (check, table_name, column_name, failures) for one table's column checks.
+
+    NULL counts and distinct unexpected values come from one aggregation;
+    the uniqueness check is one grouping by the key.
+    """
+    parts = []
+    aggs, rows = [], []
+    for i, column in enumerate(required):
+        aggs.append(F.count_if(F.col(column).isNull()).alias(f"nn{i}"))
+        rows.append(("not_null", column, f"nn{i}"))
+    for i, (column, values) in enumerate(accepted.items()):
+        bad = F.col(column).isNotNull() & ~F.col(column).isin(list(values))
+        aggs.append(F.count_distinct(F.when(bad, F.col(column))).alias(f"av{i}"))
+        rows.append(("accepted_values", column, f"av{i}"))
+    if aggs:
+        structs = [
+            F.struct(
+                F.lit(check).alias("check"),
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col(alias).cast("long").alias("failures"),
+            )
+            for check, column, alias in rows
+        ]
+        parts.append(frame.agg(*aggs).select(F.inline(F.array(*structs))))
+    if key is not None:
+        dups = q.duplicate_values(frame, key).agg(F.count(F.lit(1)).alias("f"))
+        parts.append(check_frame("unique", table, key, dups))
+    return parts
+
+
 def run_suite(staged: dict[str, DataFrame], features: dict[str, DataFrame], now: dt.datetime) -> DataFrame:
-    """All forty checks as (check, table_name, column_name, failures, status)."""
-    out = _union(_suite_rows(staged, features, now))
+    """All forty checks as (check, table_name, column_name, failures, status).
+
+    Column checks run as at most two aggregations per table; relationships
+    and the three rule checks follow. The result equals evaluating every
+    check of ``suite_checks`` on its own.
+    """
+    tables = {**staged, **features}
+    unique_keys, required, accepted = {}, {}, {}
+    rule_specs = []
+    for check, table, column, reads, fn in suite_checks():
+        if check == "unique":
+            unique_keys[table] = column
+        elif check == "not_null":
+            required.setdefault(table, []).append(column)
+        elif check == "accepted_values":
+            accepted.setdefault(table, {})[column] = None
+        else:
+            rule_specs.append((check, table, column, fn))
+    value_lists = dict(q.ACCEPTED_VALUES)
+    for mart in ("fct_customer_segments", "fct_customer_segments_date"):
+        value_lists[(mart, "subscription_plan")] = q.PLAN_VALUES
+        value_lists[(mart, "subscription_status")] = q.STATUS_VALUES
+    parts = []
+    for table in dict.fromkeys([*unique_keys, *required, *accepted]):
+        lists = {c: value_lists[(table, c)] for c in accepted.get(table, {})}
+        parts += _table_checks(table, tables[table], unique_keys.get(table), required.get(table, []), lists)
+    parts += [check_frame(c, t, col, fn(tables, now)) for c, t, col, fn in rule_specs]
+    out = _union(parts)
     return out.withColumn("status", F.when(F.col("failures") > 0, "fail").otherwise("pass"))
 
 
 def dq_suite(
     spark: SparkSession, source_dir: str, as_of_date: AsOf = DEFAULT_AS_OF_DATE, now: AsOf | None = None
 ) -> DataFrame:
-    """Every declared column check and the three rule checks, one row per check."""
+    """Every declared column check and the three rule checks, one row per check.
+
+    The feature tables are built once, from one stored intermediate; all
+    checks then read it.
+    """
     build = AudienceBuild.from_dir(spark, source_dir)
     clock = capture_now(spark, now)
-    return run_suite(build.staged(), feature_tables(build, as_of_anchor(as_of_date), clock), clock)
+    features = materialized_feature_tables(build, as_of_anchor(as_of_date), clock)
+    return run_suite(build.staged(), features, clock)
 
 
 def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -74,6 +74,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
@@ -85,6 +90,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where many queries read one expensive intermediate: they then scan
+    the stored rows instead of re-deriving (and re-planning) them, and a lost
+    executor costs a re-read, not a recomputation from the raw sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder below the shared root for one run."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

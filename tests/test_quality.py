@@ -125,3 +125,20 @@ def test_quarantine_matches_sql_and_leaves_clean_tables(spark, request, tmp_path
         total = spark.read.parquet(f"{source}/{table[4:] if table != 'stg_consent_registry' else 'consent_registry'}.parquet").count()
         clean = wh.read("staging", table).count()
         assert clean == total - len({r for t, r in bad_rows if t == table})
+
+
+def test_grouped_suite_equals_checks_one_by_one(spark, odd):
+    from audiencelab.plans.context import AudienceBuild, as_of_anchor
+
+    build = AudienceBuild.from_dir(spark, odd)
+    now = as_of_anchor(NOW)
+    separate = jobs.feature_tables(build, as_of_anchor("2025-06-30"), now)
+    stored = jobs.materialized_feature_tables(build, as_of_anchor("2025-06-30"), now)
+    for name in separate:
+        assert sorted(rows_of_spark(stored[name]), key=repr) == sorted(rows_of_spark(separate[name]), key=repr)
+    tables = {**build.staged(), **separate}
+    one_by_one = [
+        tuple(jobs.check_frame(c, t, col, fn(tables, now)).collect()[0]) for c, t, col, _, fn in jobs.suite_checks()
+    ]
+    grouped = [tuple(r)[:4] for r in jobs.dq_suite(spark, odd, now=NOW).collect()]
+    assert sorted(grouped, key=repr) == sorted(one_by_one, key=repr)
