@@ -10,25 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def split_source(source: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(mergeable rows, quarantined rows) of ``source``.
 
-    Rows with a NULL key are quarantined without a shuffle; the remaining
-    rows are counted per key with a window partitioned by the key, whose
-    hash partitioning the later anti-join reuses.
+    Rows with a NULL key are quarantined without a shuffle. The others are
+    counted per key with a partial aggregation (a key held by a third of the
+    rows costs one count per task), and the counts are joined back; that join
+    is a plain equi-join, so adaptive execution can split a hot key's
+    partition across tasks.
     """
     keys = list(keys)
     has_null = F.lit(False)
     for k in keys:
         has_null = has_null | F.col(k).isNull()
     null_rows = source.where(has_null)
-    keyed = source.where(~has_null).withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    unique = keyed.where(F.col("_key_rows") == 1).drop("_key_rows")
-    repeated = keyed.where(F.col("_key_rows") > 1).drop("_key_rows")
+    keyed = source.where(~has_null)
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
+    counted = keyed.join(counts, keys, "inner")
+    unique = counted.where(F.col("_key_rows") == 1).select(*source.columns)
+    repeated = counted.where(F.col("_key_rows") > 1).select(*source.columns)
     return unique, null_rows.unionByName(repeated)
 
 
