@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,11 +103,19 @@ def full_build(
     as_of_date: AsOf = DEFAULT_AS_OF_DATE,
     now: AsOf | None = None,
     warehouse_dir: str | None = None,
+    warn_only: Sequence[str] = (),
 ) -> DataFrame:
-    """Run every model and check in order; one row per node with its outcome."""
+    """Run every model and check in order; one row per node with its outcome.
+
+    A failing check skips everything downstream, except checks named in
+    ``warn_only`` (node names such as ``dq_metric_ranges``), which are
+    reported with status ``warn`` and do not block.
+    """
     wh = publish.warehouse_at(spark, warehouse_dir)
     anchor, clock = as_of_anchor(as_of_date), capture_now(spark, now)
-    params = json.dumps({"source": source_dir, "as_of": str(anchor), "now": str(clock)}, sort_keys=True)
+    params = json.dumps(
+        {"source": source_dir, "as_of": str(anchor), "now": str(clock), "warn_only": sorted(warn_only)}, sort_keys=True
+    )
     state_dir = f"{wh.root}/_build/{hashlib.sha1(params.encode()).hexdigest()[:16]}"
     wh.attach()
     build = AudienceBuild.from_dir(spark, source_dir)
@@ -155,7 +164,7 @@ def full_build(
             status, rows = "success", run_model(node)
         else:
             rows = run_check(node)
-            status = "fail" if rows > 0 else "pass"
+            status = "pass" if rows == 0 else ("warn" if node in warn_only else "fail")
         outcomes[node] = (kind, status, rows)
         wh.write_marker(marker, json.dumps({"status": status, "rows": rows}))
     data = [(node, kind, status, rows) for node, (kind, status, rows) in outcomes.items()]

@@ -251,8 +251,14 @@ def segment_backfill(
 # --- exports ------------------------------------------------------------------------
 
 
-def export_audience(rows: DataFrame, path: str) -> DataFrame:
-    """Write an audience as headered UTF-8 CSV at ``path`` (replacing it) and read it back."""
+def export_audience(rows: DataFrame, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Write an audience as headered UTF-8 CSV at ``path`` (replacing it) and read it back.
+
+    All columns are exported unless ``columns`` names the ones to keep (for
+    instance to leave contact details out of a download).
+    """
+    if columns is not None:
+        rows = rows.select(*columns)
     write_csv(rows, path, quote_all=True)
     return read_csv(rows.sparkSession, path, rows.schema)
 

@@ -175,3 +175,38 @@ def test_full_build_runs_everything_on_clean_input(spark, tmp_path):
     assert all(status in ("success", "pass") for status, _ in out.values())
     assert out["fct_customer_segments_date"] == ("success", 1)
     assert out["shared_fct_customer_segments"] == ("success", 1)
+
+
+def test_warn_only_checks_do_not_block(spark, odd, tmp_path):
+    staging_checks = [
+        "unique.stg_customers.customer_id",
+        "unique.stg_product_events.event_id",
+        "not_null.stg_product_events.customer_id",
+        "accepted_values.stg_product_events.event_type",
+        "relationships.stg_product_events.customer_id",
+        "unique.stg_campaign_interactions.interaction_id",
+        "not_null.stg_campaign_interactions.customer_id",
+        "accepted_values.stg_campaign_interactions.channel",
+        "accepted_values.stg_campaign_interactions.interaction_type",
+        "relationships.stg_campaign_interactions.customer_id",
+        "not_null.stg_consent_registry.customer_id",
+        "not_null.stg_consent_registry.purpose_code",
+        "relationships.stg_consent_registry.customer_id",
+        "relationships.stg_consent_registry.purpose_code",
+        "dq_metric_ranges",
+    ]
+    out = {r[0]: r[2] for r in rows_of_spark(full.full_build(
+        spark, odd, now="2025-06-30 12:00:00", warehouse_dir=str(tmp_path / "wh"), warn_only=staging_checks))}
+    assert out["fct_customer_segments_date"] == "success"
+    assert out["unique.stg_customers.customer_id"] == "warn"
+    assert out["shared_fct_customer_segments"] in ("success", "skipped")
+    assert all(status != "fail" or node not in staging_checks for node, status in out.items())
+
+
+def test_export_can_leave_columns_out(spark, sf001, tmp_path):
+    from audiencelab.plans.audience import jobs as audience
+
+    rows = audience.audience_filter(spark, sf001)
+    back = jobs.export_audience(rows, str(tmp_path / "x.csv"), columns=["customer_id", "subscription_plan"])
+    assert back.columns == ["customer_id", "subscription_plan"]
+    assert Counter(rows_of_spark(back)) == Counter(rows_of_spark(rows.select("customer_id", "subscription_plan")))
