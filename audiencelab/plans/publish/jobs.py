@@ -275,6 +275,8 @@ def sink_audience_csv(
     return export_audience(rows, export_path or new_work_dir(spark, "audience-export") + "/audience.csv")
 
 
+# Labels the audience explorer shows for where its segment rows came from:
+# the exported as-of mart, or the preview it computes itself.
 SOURCE_EXPORT = "dbt export"
 SOURCE_PREVIEW = "local seed preview"
 

@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs it describes.
+"""Expected-result SQL kept beside the jobs it describes.
 
 Some jobs ship a plain SQL statement of what they return, written against
 the raw source tables (``customers``, ``product_events``, ...). The
@@ -24,7 +24,7 @@ def sql_date(value: str | dt.date | dt.datetime) -> str:
     return f"DATE '{parse_anchor(value):%Y-%m-%d}'"
 
 
-def reference_sql(package: str, name: str, **params: str) -> str:
+def expected_sql(package: str, name: str, **params: str) -> str:
     """The statement ``<name>.sql`` of ``package`` with placeholders filled.
 
     ``as_of``, ``now``, ``d1`` and ``d2`` accept dates or timestamps and are
@@ -46,5 +46,5 @@ def reference_sql(package: str, name: str, **params: str) -> str:
 
 
 def available_sql(package: str) -> list[str]:
-    """Names of the reference statements shipped in ``package``."""
+    """Names of the expected-result statements shipped in ``package``."""
     return sorted(p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql"))

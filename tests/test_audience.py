@@ -1,9 +1,9 @@
-"""Audience jobs against reference SQL, plus filter variants against a brute-force filter."""
+"""Audience jobs against expected-result SQL, plus filter variants against a brute-force filter."""
 
 import pytest
 
 from audiencelab.plans.audience import jobs
-from audiencelab.sqltext import available_sql, reference_sql
+from audiencelab.sqltext import available_sql, expected_sql
 from oracle import assert_same, duck, rows_of_spark
 
 PKG = "audiencelab.plans.audience"
@@ -14,7 +14,7 @@ PKG = "audiencelab.plans.audience"
 def test_job_matches_sql(spark, request, dataset, name):
     source = request.getfixturevalue(dataset)
     df = getattr(jobs, name)(spark, source)
-    assert_same(df, duck(source), reference_sql(PKG, name))
+    assert_same(df, duck(source), expected_sql(PKG, name))
 
 
 def _brute_filter(rows, plans, statuses, min_rate, segment):

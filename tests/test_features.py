@@ -1,9 +1,9 @@
-"""Feature jobs against their reference SQL, on regular and deliberately odd data."""
+"""Feature jobs against their expected-result SQL, on regular and deliberately odd data."""
 
 import pytest
 
 from audiencelab.plans.features import jobs
-from audiencelab.sqltext import reference_sql
+from audiencelab.sqltext import expected_sql
 from oracle import assert_same, duck
 
 PKG = "audiencelab.plans.features"
@@ -49,7 +49,7 @@ LIVE_JOBS = ["customer_metrics_live", "flag_high_value_engaged_live", "segments_
 def test_as_of_job_matches_sql(spark, request, dataset, name):
     source = request.getfixturevalue(dataset)
     df = getattr(jobs, name)(spark, source)
-    assert_same(df, duck(source), reference_sql(PKG, name))
+    assert_same(df, duck(source), expected_sql(PKG, name))
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
@@ -57,11 +57,11 @@ def test_as_of_job_matches_sql(spark, request, dataset, name):
 def test_live_job_matches_sql(spark, request, dataset, name):
     source = request.getfixturevalue(dataset)
     df = getattr(jobs, name)(spark, source, now=NOW)
-    assert_same(df, duck(source), reference_sql(PKG, name, now=NOW))
+    assert_same(df, duck(source), expected_sql(PKG, name, now=NOW))
 
 
 @pytest.mark.parametrize("as_of", ["2025-05-31", "2025-03-15"])
 def test_other_anchor_dates(spark, sf001, as_of):
     for name in ["customer_metrics_asof", "segments_asof", "customer_metrics_preview"]:
         df = getattr(jobs, name)(spark, sf001, as_of_date=as_of)
-        assert_same(df, duck(sf001), reference_sql(PKG, name, as_of=as_of))
+        assert_same(df, duck(sf001), expected_sql(PKG, name, as_of=as_of))

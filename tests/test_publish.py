@@ -8,7 +8,7 @@ import pytest
 from audiencelab.operators.upsert import merge_keyed
 from audiencelab.plans.publish import build as full
 from audiencelab.plans.publish import jobs
-from audiencelab.sqltext import reference_sql
+from audiencelab.sqltext import expected_sql
 from audiencelab.sources.warehouse import Warehouse
 from oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -16,7 +16,7 @@ FEATURES = "audiencelab.plans.features"
 
 
 def _sql_rows(source, name, **params):
-    cols, rows = rows_of_sql(duck(source), reference_sql(FEATURES, name, **params))
+    cols, rows = rows_of_sql(duck(source), expected_sql(FEATURES, name, **params))
     return cols, rows
 
 
@@ -82,7 +82,7 @@ def test_layer_builds_and_views(spark, sf001, tmp_path):
     for staged, name in raw.items():
         assert counts[staged] == con.execute(f"SELECT count(*) FROM {name}").fetchall()[0][0]
     asof = jobs.metrics_asof_build(spark, sf001, warehouse_dir=wh)
-    assert_same(asof, con, reference_sql(FEATURES, "customer_metrics_asof"))
+    assert_same(asof, con, expected_sql(FEATURES, "customer_metrics_asof"))
     views = {r["view_name"]: r["rows"] for r in jobs.shared_views_publish(
         spark, sf001, now="2025-06-30 12:00:00", warehouse_dir=wh).collect()}
     assert views["shared_int_customer_metrics_date"] == asof.count()

@@ -1,11 +1,11 @@
-"""Quality jobs against reference SQL, and checks that find faults planted in the input."""
+"""Quality jobs against expected-result SQL, and checks that find faults planted in the input."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from audiencelab.operators import quality as q
 from audiencelab.plans.quality import jobs
-from audiencelab.sqltext import available_sql, reference_sql
+from audiencelab.sqltext import available_sql, expected_sql
 from oracle import assert_same, duck, rows_of_spark
 
 PKG = "audiencelab.plans.quality"
@@ -19,10 +19,10 @@ def test_job_matches_sql(spark, request, dataset, name):
     source = request.getfixturevalue(dataset)
     if name in TAKES_NOW:
         df = getattr(jobs, name)(spark, source, now=NOW)
-        sql = reference_sql(PKG, name, now=NOW)
+        sql = expected_sql(PKG, name, now=NOW)
     else:
         df = getattr(jobs, name)(spark, source)
-        sql = reference_sql(PKG, name)
+        sql = expected_sql(PKG, name)
     assert_same(df, duck(source), sql)
 
 
@@ -118,7 +118,7 @@ def test_quarantine_matches_sql_and_leaves_clean_tables(spark, request, tmp_path
 
     source = request.getfixturevalue(dataset)
     out = jobs.staging_quarantine(spark, source, warehouse_dir=str(tmp_path / "wh"))
-    assert_same(out, duck(source), reference_sql(PKG, "staging_quarantine"))
+    assert_same(out, duck(source), expected_sql(PKG, "staging_quarantine"))
     wh = Warehouse(spark, str(tmp_path / "wh"))
     bad_rows = {(r[0], r[1]) for r in rows_of_spark(out)}
     for table in ["stg_customers", "stg_product_events", "stg_campaign_interactions", "stg_consent_registry"]:
