@@ -186,3 +186,46 @@ def transitions(tagged: DataFrame) -> DataFrame:
         for name in SEGMENT_FLAGS
     ]
     return counts.select(F.inline(F.array(*rows)))
+
+
+CONVERSION_STAGES = ("delivered", "opened", "clicked")
+ALL_ELIGIBLE = "all_eligible"
+
+
+def conversion_by_segment(segments: DataFrame, stg_interactions: DataFrame) -> DataFrame:
+    """Distinct customers delivered, opening and clicking per campaign and segment.
+
+    Interactions are first reduced to one row per (customer, campaign) with
+    a flag per stage, and mart rows to distinct (customer, segment) pairs,
+    ``all_eligible`` included as a baseline; both reductions aggregate
+    before their shuffle, so the join meets one row per pair.
+    """
+    itype = F.col("interaction_type")
+    per_pair = (
+        stg_interactions.where(
+            F.col("customer_id").isNotNull() & F.col("campaign_id").isNotNull() & itype.isin(*CONVERSION_STAGES)
+        )
+        .groupBy("customer_id", "campaign_id")
+        .agg(*[F.bool_or(itype == stage).alias(stage) for stage in CONVERSION_STAGES])
+    )
+    labels = [F.lit(ALL_ELIGIBLE)] + [F.when(F.col(flag), F.lit(name)) for name, flag in SEGMENT_FLAGS.items()]
+    members = (
+        segments.where(F.col("is_eligible"))
+        .select("customer_id", F.explode(F.array_compact(F.array(*labels))).alias("segment"))
+        .distinct()
+    )
+    counts = (
+        per_pair.join(members, "customer_id")
+        .groupBy("campaign_id", "segment")
+        .agg(*[F.count_if(F.col(stage)).cast("long").alias(f"{stage}_customers") for stage in CONVERSION_STAGES])
+    )
+    delivered = F.col("delivered_customers")
+    return counts.select(
+        "campaign_id",
+        "segment",
+        "delivered_customers",
+        "opened_customers",
+        "clicked_customers",
+        F.when(delivered > 0, F.col("opened_customers") / delivered).otherwise(F.lit(0.0)).alias("open_rate"),
+        F.when(delivered > 0, F.col("clicked_customers") / delivered).otherwise(F.lit(0.0)).alias("click_rate"),
+    )
