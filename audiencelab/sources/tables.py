@@ -35,3 +35,10 @@ class RawSources:
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RAW_SCHEMAS}
+
+
+def read_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a catalog table (for instance ``features.int_customer_metrics_date``),
+    keeping only ``columns`` so the scan reads nothing else."""
+    df = spark.table(name)
+    return df.select(*columns) if columns else df
