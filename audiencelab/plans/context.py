@@ -48,6 +48,7 @@ class AudienceBuild:
     def __init__(self, spark: SparkSession, raw: RawSources):
         self.spark = spark
         self.raw = raw
+        self._consenting: dict[str, DataFrame] = {}
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str) -> "AudienceBuild":
@@ -88,14 +89,18 @@ class AudienceBuild:
 
     def consenting(self, rule: str = "any") -> DataFrame:
         """Consenting ids: ``any`` known purpose, ``marketing`` codes on padded
-        ids (the explorer's rule), or ``marketing_unpadded``."""
-        if rule == "any":
-            return consent_ops.consenting_any_purpose(self.consent, self.purposes)
-        if rule == "marketing":
-            return consent_ops.consenting_for_codes(self.consent_padded)
-        if rule == "marketing_unpadded":
-            return consent_ops.consenting_for_codes(self.consent)
-        raise ValueError(f"unknown consent rule: {rule}")
+        ids (the explorer's rule), or ``marketing_unpadded``. Built once per rule."""
+        if rule not in self._consenting:
+            if rule == "any":
+                frame = consent_ops.consenting_any_purpose(self.consent, self.purposes)
+            elif rule == "marketing":
+                frame = consent_ops.consenting_for_codes(self.consent_padded)
+            elif rule == "marketing_unpadded":
+                frame = consent_ops.consenting_for_codes(self.consent)
+            else:
+                raise ValueError(f"unknown consent rule: {rule}")
+            self._consenting[rule] = frame
+        return self._consenting[rule]
 
     def metrics(self, anchor: dt.datetime, mode: metric_ops.MetricMode = metric_ops.ASOF) -> DataFrame:
         return metric_ops.customer_metrics(self.customers, self.events, self.interactions, anchor, mode)
