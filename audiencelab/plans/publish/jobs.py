@@ -259,7 +259,7 @@ def export_audience(rows: DataFrame, path: str, columns: Sequence[str] | None =
     """
     if columns is not None:
         rows = rows.select(*columns)
-    write_csv(rows, path, quote_all=True)
+    write_csv(rows, path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -1,8 +1,9 @@
 """Headered UTF-8 CSV with declared schemas.
 
-Writing quotes text fields with ``"`` and doubles inner quotes, so JSON
-text with commas, quotes and tabs survives; NULL is an empty unquoted
-field and an empty string a quoted one. Reading never infers types and
+Writing quotes a field with ``"`` when it needs quoting and doubles inner
+quotes, so JSON text with commas, quotes and tabs survives; NULL is an
+empty unquoted field and an empty string a quoted one (quoting every field
+would write NULL as a quoted empty string too, so it is only an option). Reading never infers types and
 fails on a malformed record instead of turning it into NULLs.
 """
 
@@ -41,11 +42,23 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     writer.csv(path)
 
 
+# Read-side NULL marker. The parser hands back this marker for an unquoted
+# empty field and "" for a quoted one; with "" as the marker both would read
+# as NULL. It is a control character that never occurs in the exports' text.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headered CSV with a declared schema; a malformed record fails the read."""
+    """Read headered CSV with a declared schema; a malformed record fails the read.
+
+    An unquoted empty field reads as NULL and a quoted empty field as an
+    empty string, mirroring ``write_csv``.
+    """
+    options = {k: v for k, v in _OPTIONS.items() if k not in ("emptyValue", "nullValue")}
     return (
         spark.read.schema(schema)
-        .options(**{k: v for k, v in _OPTIONS.items() if k != "emptyValue"})
+        .options(**options)
+        .option("nullValue", _READ_NULL)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")

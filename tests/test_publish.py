@@ -210,3 +210,39 @@ def test_export_can_leave_columns_out(spark, sf001, tmp_path):
     back = jobs.export_audience(rows, str(tmp_path / "x.csv"), columns=["customer_id", "subscription_plan"])
     assert back.columns == ["customer_id", "subscription_plan"]
     assert Counter(rows_of_spark(back)) == Counter(rows_of_spark(rows.select("customer_id", "subscription_plan")))
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        '"evt_1","CUST_000001","login","2025-13-45 00:00:00.000000",""',  # a timestamp that does not cast
+        '"evt_1","CUST_000001","login"',  # too few fields
+        '"evt_1","CUST_000001","login","2025-06-01 00:00:00.000000","{""a"": 1}","extra"',  # too many
+    ],
+)
+def test_malformed_csv_fails_the_read(spark, tmp_path, line):
+    from audiencelab.sources.csv import read_csv
+    from audiencelab.sources.schemas import PRODUCT_EVENTS
+
+    # made-up, deliberately broken export for the test
+    folder = tmp_path / "events"
+    folder.mkdir()
+    header = "event_id,customer_id,event_type,event_ts,event_properties"
+    (folder / "part-0.csv").write_text(f'{header}\n"evt_0","CUST_000002","login","2025-06-01 00:00:00.000000",""\n{line}\n')
+    with pytest.raises(Exception):
+        read_csv(spark, str(folder), PRODUCT_EVENTS).collect()
+
+
+def test_quoted_json_and_empty_strings_survive_csv(spark, tmp_path):
+    from audiencelab.sources.csv import read_csv, write_csv
+    from audiencelab.sources.schemas import PRODUCT_EVENTS
+
+    # made-up rows for the test: JSON with commas, quotes and tabs, an empty string and NULLs
+    rows = [
+        ("evt_1", "CUST_000001", "login", None, '{"msg": "a, \\"b\\"\\tc", "t": "日本"}'),
+        ("evt_2", "", None, None, None),
+    ]
+    df = spark.createDataFrame(rows, PRODUCT_EVENTS)
+    write_csv(df, str(tmp_path / "e"))
+    back = read_csv(spark, str(tmp_path / "e"), PRODUCT_EVENTS)
+    assert sorted(rows_of_spark(back), key=repr) == sorted(rows_of_spark(df), key=repr)
