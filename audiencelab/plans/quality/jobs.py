@@ -200,12 +200,17 @@ def suite_checks() -> list[tuple[str, str, str | None, list[str], object]]:
     return specs
 
 
+def _sql_text(value: str | None) -> str:
+    return "CAST(NULL AS STRING)" if value is None else "'" + value.replace("'", "''") + "'"
+
+
 def check_frame(check: str, table: str, column: str | None, failures: DataFrame) -> DataFrame:
-    return failures.select(
-        F.lit(check).alias("check"),
-        F.lit(table).alias("table_name"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.col("f").cast("long").alias("failures"),
+    """(check, table_name, column_name, failures) from a one-row frame with column ``f``."""
+    return failures.selectExpr(
+        f"{_sql_text(check)} AS check",
+        f"{_sql_text(table)} AS table_name",
+        f"{_sql_text(column)} AS column_name",
+        "CAST(f AS BIGINT) AS failures",
     )
 
 
@@ -264,28 +269,25 @@ def _table_checks(table: str, frame: DataFrame, key: str | None, required: list[
     """Frames of (check, table_name, column_name, failures) for one table's column checks.
 
     NULL counts and distinct unexpected values come from one aggregation;
-    the uniqueness check is one grouping by the key.
+    the uniqueness check is one grouping by the key. Expressions are passed
+    as SQL text, one call each, since a table can carry many checks.
     """
     parts = []
     aggs, rows = [], []
     for i, column in enumerate(required):
-        aggs.append(F.count_if(F.col(column).isNull()).alias(f"nn{i}"))
+        aggs.append(f"count_if(`{column}` IS NULL) AS nn{i}")
         rows.append(("not_null", column, f"nn{i}"))
     for i, (column, values) in enumerate(accepted.items()):
-        bad = F.col(column).isNotNull() & ~F.col(column).isin(list(values))
-        aggs.append(F.count_distinct(F.when(bad, F.col(column))).alias(f"av{i}"))
+        listed = ", ".join(_sql_text(v) for v in values)
+        aggs.append(f"count(DISTINCT CASE WHEN `{column}` NOT IN ({listed}) THEN `{column}` END) AS av{i}")
         rows.append(("accepted_values", column, f"av{i}"))
     if aggs:
-        structs = [
-            F.struct(
-                F.lit(check).alias("check"),
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col(alias).cast("long").alias("failures"),
-            )
+        structs = ", ".join(
+            f"struct({_sql_text(check)} AS check, {_sql_text(table)} AS table_name, "
+            f"{_sql_text(column)} AS column_name, CAST({alias} AS BIGINT) AS failures)"
             for check, column, alias in rows
-        ]
-        parts.append(frame.agg(*aggs).select(F.inline(F.array(*structs))))
+        )
+        parts.append(frame.agg(*[F.expr(a) for a in aggs]).selectExpr(f"inline(array({structs}))"))
     if key is not None:
         dups = q.duplicate_values(frame, key).agg(F.count(F.lit(1)).alias("f"))
         parts.append(check_frame("unique", table, key, dups))
