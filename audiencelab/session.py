@@ -13,7 +13,6 @@ executor, and a restarted driver, can read what another wrote.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -109,6 +108,9 @@ def materialize(df: DataFrame) -> DataFrame:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder below the shared root for one run."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    # The root may be a URI such as ``file:/...`` or ``hdfs://...``; let the
+    # Hadoop file system resolve it rather than treating it as a local name.
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path

@@ -18,6 +18,7 @@ works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,16 +127,18 @@ class Warehouse:
 
     # -- small markers --------------------------------------------------------
 
-    def write_marker(self, path: str, text: str) -> None:
-        """Write a small text file atomically (write aside, then rename)."""
+    def write_marker(self, path: str, text: str) -> bool:
+        """Write a small write-once text file atomically (write aside, then rename).
+
+        Returns False, leaving the existing file as it is, when another run
+        already wrote the marker.
+        """
         target = self._Path(path)
-        tmp = self._Path(f"{path}.tmp")
-        stream = self._fs.create(tmp, True)
+        tmp = self._Path(f"{path}.{uuid.uuid4().hex}.tmp")
+        stream = self._fs.create(tmp, False)
         stream.write(bytearray(text.encode("utf-8")))
         stream.close()
-        if self._fs.exists(target):
-            self._fs.delete(target, False)
-        self._fs.rename(tmp, target)
+        return bool(self._fs.rename(tmp, target))
 
     def read_marker(self, path: str) -> str | None:
         target = self._Path(path)
