@@ -1,0 +1,114 @@
+-- consent_purpose_mix: eligible customers of the as-of mart per legal ground of their consents, and their share
+WITH mart AS (
+    WITH stg_customers AS (
+        SELECT customer_id, email, phone_number, signup_date,
+               lower(subscription_plan) AS subscription_plan,
+               lower(subscription_status) AS subscription_status,
+               status_change_date
+        FROM customers
+    ),
+    stg_product_events AS (
+        SELECT event_id, customer_id, lower(event_type) AS event_type, event_ts, event_properties
+        FROM product_events
+    ),
+    stg_campaign_interactions AS (
+        SELECT interaction_id, customer_id, campaign_id, lower(channel) AS channel,
+               lower(interaction_type) AS interaction_type, interaction_ts
+        FROM campaign_interactions
+    ),
+    stg_consent_registry AS (
+        SELECT 'CUST_' || trim(customer_id) AS customer_id, purpose_code, consent_ts
+        FROM consent_registry
+    ),
+    stg_consent_purpose_code AS (
+        SELECT purpose_code, name, legal_ground FROM consent_purpose_code
+    ),
+    event_metrics AS (
+        SELECT customer_id,
+               count_if(event_type = 'login' AND event_ts >= ${as_of} - INTERVAL 30 DAY AND event_ts <= ${as_of}) AS logins_last_30_days,
+               count_if(event_type = 'login' AND event_ts >= ${as_of} - INTERVAL 14 DAY AND event_ts <= ${as_of}) AS logins_last_14_days,
+               CAST(${as_of_date} - CAST(max(event_ts) AS DATE) AS BIGINT) AS days_since_last_activity,
+               count_if(event_type = 'support_ticket' AND event_ts >= ${as_of} - INTERVAL 90 DAY AND event_ts <= ${as_of}) AS support_tickets_last_90_days,
+               count(DISTINCT CASE WHEN event_ts >= ${as_of} - INTERVAL 14 DAY AND event_ts <= ${as_of} THEN CAST(event_ts AS DATE) END) AS active_days_last_14_days,
+               count(DISTINCT CASE WHEN event_ts >= ${as_of} - INTERVAL 28 DAY AND event_ts < ${as_of} - INTERVAL 14 DAY THEN CAST(event_ts AS DATE) END) AS active_days_prior_14_days
+        FROM stg_product_events
+        WHERE customer_id IS NOT NULL
+        GROUP BY customer_id
+    ),
+    campaign_counts AS (
+        SELECT customer_id,
+               count_if(interaction_type = 'delivered' AND interaction_ts >= ${as_of} - INTERVAL 60 DAY AND interaction_ts <= ${as_of}) AS total_delivered_last_60_days,
+               count_if(interaction_type = 'opened' AND interaction_ts >= ${as_of} - INTERVAL 60 DAY AND interaction_ts <= ${as_of}) AS total_opened_last_60_days
+        FROM stg_campaign_interactions
+        WHERE customer_id IS NOT NULL
+        GROUP BY customer_id
+    ),
+    ids AS (SELECT DISTINCT customer_id FROM stg_customers WHERE customer_id IS NOT NULL),
+    customer_metrics AS (
+    SELECT ids.customer_id,
+           ${as_of} AS as_of_timestamp,
+           coalesce(em.logins_last_30_days, 0) AS logins_last_30_days,
+           coalesce(em.logins_last_14_days, 0) AS logins_last_14_days,
+           em.days_since_last_activity,
+           coalesce(em.support_tickets_last_90_days, 0) AS support_tickets_last_90_days,
+           coalesce(em.active_days_last_14_days, 0) AS active_days_last_14_days,
+           coalesce(em.active_days_prior_14_days, 0) AS active_days_prior_14_days,
+           CASE WHEN coalesce(cc.total_delivered_last_60_days, 0) = 0 THEN CAST(0.0 AS DOUBLE)
+                    ELSE CAST(cc.total_opened_last_60_days AS DOUBLE) / cc.total_delivered_last_60_days END AS campaign_open_rate_last_60_days,
+           round(100 * (CASE WHEN coalesce(cc.total_delivered_last_60_days, 0) = 0 THEN CAST(0.0 AS DOUBLE)
+                    ELSE CAST(cc.total_opened_last_60_days AS DOUBLE) / cc.total_delivered_last_60_days END), 2) AS campaign_open_rate_last_60_days_percentage
+    FROM ids
+    LEFT JOIN event_metrics em ON em.customer_id = ids.customer_id
+    LEFT JOIN campaign_counts cc ON cc.customer_id = ids.customer_id
+    ),
+    consenting AS (
+        SELECT DISTINCT r.customer_id
+        FROM stg_consent_registry r
+        JOIN stg_consent_purpose_code p ON r.purpose_code = p.purpose_code
+        WHERE r.customer_id IS NOT NULL
+    ),
+    profile AS (
+    SELECT c.customer_id, c.email, c.phone_number, c.signup_date, c.subscription_plan,
+           c.subscription_status, c.status_change_date,
+           m.* EXCLUDE (customer_id),
+           cs.customer_id IS NOT NULL AS has_consent
+    FROM (SELECT DISTINCT * FROM stg_customers) c
+    LEFT JOIN customer_metrics m ON m.customer_id = c.customer_id
+    LEFT JOIN consenting cs ON cs.customer_id = c.customer_id
+    ),
+    flagged AS (
+    SELECT *, coalesce(subscription_status = 'active' AND has_consent, false) AS is_eligible,
+           coalesce(subscription_status = 'active' AND subscription_plan = 'premium' AND logins_last_14_days >= 5
+                    AND campaign_open_rate_last_60_days > 0.30, false) AS is_high_value_engaged,
+           coalesce(subscription_status = 'active' AND days_since_last_activity BETWEEN 30 AND 60, false) AS is_at_risk_dormant,
+           coalesce(subscription_status = 'active' AND subscription_plan IN ('basic', 'standard') AND logins_last_30_days >= 10
+                    AND support_tickets_last_90_days = 0, false) AS is_upgrade_candidate,
+           coalesce(subscription_status = 'churned' AND status_change_date >= ${as_of_date} - INTERVAL 90 DAY
+                    AND campaign_open_rate_last_60_days > 0.20, false) AS is_winback_target,
+           coalesce(subscription_status = 'active' AND active_days_prior_14_days > 0
+                    AND active_days_last_14_days < active_days_prior_14_days * 0.5, false) AS is_engagement_declining
+    FROM profile
+    )
+    SELECT customer_id, email, subscription_plan, subscription_status, signup_date, status_change_date,
+           as_of_timestamp, logins_last_30_days, logins_last_14_days, days_since_last_activity,
+           support_tickets_last_90_days, active_days_last_14_days, active_days_prior_14_days,
+           campaign_open_rate_last_60_days, campaign_open_rate_last_60_days_percentage,
+           is_eligible, is_high_value_engaged, is_at_risk_dormant, is_upgrade_candidate,
+           is_winback_target, is_engagement_declining
+    FROM flagged
+    WHERE is_eligible
+),
+eligible AS (
+    SELECT DISTINCT customer_id FROM mart WHERE is_eligible
+),
+grounds AS (
+    SELECT DISTINCT c.customer_id, p.legal_ground
+    FROM (SELECT 'CUST_' || trim(customer_id) AS customer_id, purpose_code FROM consent_registry) c
+    JOIN (SELECT DISTINCT purpose_code, legal_ground FROM consent_purpose_code) p ON p.purpose_code = c.purpose_code
+    WHERE c.customer_id IS NOT NULL
+),
+total AS (SELECT count(*) AS eligible_customers FROM eligible)
+SELECT g.legal_ground, count(*) AS customers, t.eligible_customers,
+       CASE WHEN t.eligible_customers > 0 THEN count(*) / t.eligible_customers ELSE 0.0 END AS share_of_eligible
+FROM grounds g JOIN eligible e ON e.customer_id = g.customer_id, total t
+GROUP BY g.legal_ground, t.eligible_customers

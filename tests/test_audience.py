@@ -83,3 +83,30 @@ def test_records_skip_missing_columns(spark, sf001):
 def test_transitions_on_one_date_only_stay(spark, sf001):
     rows = rows_of_spark(jobs.segment_transitions(spark, sf001, d1="2025-06-30", d2="2025-06-30"))
     assert all(entered == 0 and left == 0 for _, entered, left, _ in rows)
+
+
+def test_legal_ground_mix_counts_each_ground_once_per_customer(spark):
+    from audiencelab.operators.consent import legal_ground_mix
+
+    # Made-up ids and grounds for the test.
+    mart = spark.createDataFrame(
+        [("C1", True), ("C1", True), ("C2", True), ("C3", True), ("C4", False)],
+        "customer_id string, is_eligible boolean",
+    )
+    grants = spark.createDataFrame(
+        [("C1", "P1"), ("C1", "P1"), ("C1", "P2"), ("C1", "P3"), ("C2", "P3"), ("C3", "P4"), ("C4", "P1"),
+         (None, "P1"), ("C2", None), ("C5", "P1")],
+        "customer_id string, purpose_code string",
+    )
+    lookup = spark.createDataFrame(
+        [("P1", "consent"), ("P2", "consent"), ("P3", "legitimate_interest"), ("P4", None), ("P9", "contract")],
+        "purpose_code string, legal_ground string",
+    )
+    got = {r["legal_ground"]: tuple(r)[1:] for r in legal_ground_mix(mart, grants, lookup).collect()}
+    assert got == {
+        "consent": (1, 3, 1 / 3),
+        "legitimate_interest": (2, 3, 2 / 3),
+        None: (1, 3, 1 / 3),
+    }
+    empty = legal_ground_mix(mart.where("false"), grants, lookup)
+    assert empty.count() == 0
