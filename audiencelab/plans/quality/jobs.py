@@ -413,8 +413,10 @@ def with_row_numbers(df: DataFrame) -> DataFrame:
 
     Positions come from the scan itself (file name and row index within the
     file); files are ordered by name and offset by the row counts of the
-    files before them. The offsets table has one row per file, so it is
-    broadcast without risk.
+    files before them. The offsets table has one row per file: adaptive
+    execution broadcasts it when its measured size is under the broadcast
+    threshold and otherwise joins on the file name, where each file's rows
+    meet one offset row.
     """
     located = df.select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row_index")
@@ -422,7 +424,7 @@ def with_row_numbers(df: DataFrame) -> DataFrame:
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = located.join(F.broadcast(offsets), "_file")
+    numbered = located.join(offsets, "_file")
     return numbered.withColumn("row_number", (F.col("_offset") + F.col("_row_index") + 1).cast("long")).drop(
         "_file", "_row_index", "_offset"
     )
