@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audiencelab.session import new_work_dir
+
 #: Shorter passages, such as licence lines and headings, are left alone.
 MIN_CHARS = 160
 
@@ -40,11 +42,13 @@ def drop_repeated_chunks(
     nothing is left is empty; NULL stays NULL. Rows that are alike in id and
     text count as one. All columns are kept; those two names are replaced.
     """
-    docs = docs.drop("n_lines", "n_removed_lines")
-    row = F.xxhash64(id_col, text_col)
-    spans = repeated_spans(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), min_chars)
-    gone = spans.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("_gone"))
-    joined = docs.withColumn("_row", row).join(gone.withColumnRenamed("row", "_row"), "_row", "left").drop("_row")
+    docs = docs.drop("n_lines", "n_removed_lines").withColumn("_row", F.xxhash64(id_col, text_col))
+    spans = repeated_spans(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col("_row").alias("row")), min_chars)
+    gone = spans.groupBy(F.col("id").alias("_id"), F.col("row").alias("_of")).agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("_gone")
+    )
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_of"))
+    joined = docs.join(gone, same, "left").drop("_row", "_id", "_of")
     split = joined.withColumn("_lines", F.split(text_col, "\n"))
     # ``_lines`` is used more than once, so Spark does not split the text again for each line.
     kept = "transform(array_except(sequence(0, size(_lines) - 1), _gone), i -> _lines[i])"
@@ -58,11 +62,12 @@ def drop_repeated_chunks(
 
 
 def repeated_spans(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``row``, ``first`` and ``last`` line (from 0) of each repeated chunk but the first of its kind.
+    """``id``, ``row``, ``first`` and ``last`` line (from 0) of each repeated chunk but the first of its kind.
 
-    ``docs`` has the columns ``id`` and ``text``; ``row`` is the hash of both.
+    ``docs`` has the columns ``id``, ``text`` and ``row``, the hash of both. The
+    hashes of all chunks are stored below ``spark.checkpoint.dir``.
     """
-    lines = docs.select("id", F.xxhash64("id", "text").alias("row"), F.split("text", "\n").alias("raw"))
+    lines = docs.select("id", "row", F.split("text", "\n").alias("raw"))
     lines = lines.select(
         "id",
         "row",
@@ -87,19 +92,26 @@ def repeated_spans(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             )
         ).alias("c"),
     ).select("id", "row", "c.*")
+    path = f"{new_work_dir(docs.sparkSession, 'line-chunks')}/chunks"
+    found.write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
     place = F.struct("id", "row", "first")
     repeated = found.groupBy("hash").agg(F.min(place).alias("origin"), F.max(place).alias("other")).where("origin <> other")
     candidates = found.join(repeated.select("hash", "origin"), "hash")
     differing = _differing_chunks(docs, candidates)
     again = candidates.where(~F.struct("id", "row", "first").eqNullSafe(F.col("origin")))
-    return again.join(differing, "hash", "left_anti").select("row", "first", "last")
+    return again.join(differing, "hash", "left_anti").select("id", "row", "first", "last")
 
 
 def _differing_chunks(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Hashes that stand for more than one text: those chunks are not repeated after all."""
-    wanted = candidates.groupBy("row").agg(F.collect_list(F.struct("hash", "first", "last")).alias("wanted"))
-    texts = docs.withColumn("row", F.xxhash64("id", "text")).join(wanted, "row").select(F.split("text", "\n").alias("raw"), "wanted")
+    wanted = candidates.groupBy(F.col("id").alias("_id"), F.col("row").alias("_of")).agg(
+        F.collect_list(F.struct("hash", "first", "last")).alias("wanted")
+    )
+    # The same keys as in the last join, so that the texts are shuffled once for both.
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("row") == F.col("_of"))
+    texts = docs.join(wanted, same).select(F.split("text", "\n").alias("raw"), "wanted", F.size("wanted").alias("n"))
     cut = "transform(wanted, c -> struct(c.hash AS hash, array_join(slice(raw, c.first + 1, c.last - c.first + 1), '\n') AS text))"
-    chunks = texts.where("size(raw) > 0").select(F.explode(F.expr(cut)).alias("c")).select("c.*")
+    chunks = texts.select(F.explode(F.expr(cut)).alias("c")).select("c.*")
     blank = F.regexp_replace("text", r"\n[ \t\r]*(?=\n)", "")
     return chunks.select("hash", blank.alias("text")).groupBy("hash").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select("hash")
