@@ -17,28 +17,14 @@ from pyspark.sql import functions as F
 MARKETING_PURPOSES = ("PP_011", "PP_012", "PP_013", "PP_014")
 
 
-# Lookups with at most this many codes become a filter instead of a join.
-MAX_INLINE_CODES = 10_000
-
-
 def consenting_any_purpose(stg_consent: DataFrame, stg_purposes: DataFrame) -> DataFrame:
     """Distinct non-NULL customer ids with a grant whose code is in the lookup.
 
-    The purpose lookup is a small fixed table: when it holds at most
-    ``MAX_INLINE_CODES`` codes (read through a bounded ``limit``), they become
-    an ``isin`` filter that reaches the consent scan, with no join and no
-    shuffle keyed by a handful of hot codes. A larger lookup falls back to a
-    semi-join planned by Spark. The distinct is partially aggregated per
-    task before its shuffle.
+    A semi-join keeps each grant at most once, however often a code repeats
+    in the lookup. The distinct is partially aggregated before its shuffle.
     """
     grants = stg_consent.where(F.col("customer_id").isNotNull())
-    codes_df = stg_purposes.select("purpose_code").where(F.col("purpose_code").isNotNull()).distinct()
-    codes = [r[0] for r in codes_df.limit(MAX_INLINE_CODES + 1).collect()]
-    if len(codes) <= MAX_INLINE_CODES:
-        matched = grants.where(F.col("purpose_code").isin(codes)) if codes else grants.where(F.lit(False))
-    else:
-        matched = grants.join(codes_df, "purpose_code", "left_semi")
-    return matched.select("customer_id").distinct()
+    return grants.join(stg_purposes.select("purpose_code"), "purpose_code", "left_semi").select("customer_id").distinct()
 
 
 def consenting_for_codes(stg_consent: DataFrame, codes: Sequence[str] = MARKETING_PURPOSES) -> DataFrame:

@@ -33,7 +33,7 @@ SUPPORT_TICKET = "support_ticket"
 DELIVERED = "delivered"
 OPENED = "opened"
 
-# Bits of a day mask; bounded windows must span fewer dates than this.
+# Dates that one day mask holds; longer windows take several masks.
 _MASK_BITS = 63
 
 
@@ -77,13 +77,19 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
-def _day_mask(cond: Column, ts: Column, anchor: dt.datetime) -> Column:
+def _day_masks(cond: Column, ts: Column, anchor: dt.datetime, days: int) -> Column:
+    """Which of the last ``days`` dates before the anchor have a row, as an array of bit masks."""
     offset = F.datediff(date_lit(anchor.date()), F.to_date(ts))
-    return F.bit_or(F.when(cond, F.call_function("shiftleft", F.lit(1).cast("long"), offset)))
+    masks = []
+    for first in range(0, days + 1, _MASK_BITS):
+        inside = cond & offset.between(first, first + _MASK_BITS - 1) if days >= _MASK_BITS else cond
+        masks.append(F.bit_or(F.when(inside, F.call_function("shiftleft", F.lit(1).cast("long"), offset - first))))
+    return F.array(*masks)
 
 
-def _days_from_mask(mask: Column) -> Column:
-    return F.coalesce(F.bit_count(mask), F.lit(0)).cast("long")
+def _days_from_masks(masks: Column) -> Column:
+    days = F.aggregate(masks, F.lit(0), lambda total, mask: total + F.coalesce(F.bit_count(mask), F.lit(0)))
+    return F.coalesce(days, F.lit(0)).cast("long")
 
 
 def event_metric_columns(anchor: dt.datetime, mode: MetricMode = ASOF, suffix: str = "") -> list[Column]:
@@ -99,7 +105,6 @@ def event_metric_columns(anchor: dt.datetime, mode: MetricMode = ASOF, suffix: s
     upper = _upper(anchor, mode)
     recent_start = days_before(anchor, mode.recent_days)
     prior_start = days_before(anchor, 2 * mode.recent_days)
-    assert 2 * mode.recent_days < _MASK_BITS
 
     aggs = [
         _count_if((etype == LOGIN) & in_window(ts, days_before(anchor, mode.login_window_days), upper))
@@ -124,9 +129,9 @@ def event_metric_columns(anchor: dt.datetime, mode: MetricMode = ASOF, suffix: s
     if mode.open_ended:
         aggs.append(F.collect_set(F.when(recent, F.to_date(ts))).alias("_recent_days" + suffix))
     else:
-        aggs.append(_day_mask(recent, ts, anchor).alias("_recent_days" + suffix))
+        aggs.append(_day_masks(recent, ts, anchor, mode.recent_days).alias("_recent_days" + suffix))
     prior = in_window(ts, prior_start, recent_start, end_inclusive=False)
-    aggs.append(_day_mask(prior, ts, anchor).alias("_prior_days" + suffix))
+    aggs.append(_day_masks(prior, ts, anchor, 2 * mode.recent_days).alias("_prior_days" + suffix))
     return aggs
 
 
@@ -135,7 +140,7 @@ def event_metric_values(anchor: dt.datetime, mode: MetricMode = ASOF, suffix: st
     if mode.open_ended:
         recent = F.size("_recent_days" + suffix).cast("long")
     else:
-        recent = _days_from_mask(F.col("_recent_days" + suffix))
+        recent = _days_from_masks(F.col("_recent_days" + suffix))
     last = F.col("last_ts" + suffix)
     if mode.recency == "elapsed":
         recency = F.timestamp_diff("DAY", last, ts_lit(anchor)).cast("long")
@@ -147,7 +152,7 @@ def event_metric_values(anchor: dt.datetime, mode: MetricMode = ASOF, suffix: st
     out["days_since_last_activity"] = recency
     out["support_tickets_last_90_days"] = F.col("support_tickets_last_90_days" + suffix)
     out["active_days_last_14_days"] = recent
-    out["active_days_prior_14_days"] = _days_from_mask(F.col("_prior_days" + suffix))
+    out["active_days_prior_14_days"] = _days_from_masks(F.col("_prior_days" + suffix))
     return out
 
 

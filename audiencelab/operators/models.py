@@ -16,14 +16,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Recency stand-in for customers without events (or only later ones).
-NO_ACTIVITY_DAYS = 365
-
 
 def engagement_features(metrics: DataFrame) -> DataFrame:
-    """Numeric model inputs from as-of metrics; log-scaled counts, capped recency."""
-    recency = F.coalesce(F.col("days_since_last_activity"), F.lit(NO_ACTIVITY_DAYS))
-    recency = F.least(F.greatest(recency, F.lit(0)), F.lit(NO_ACTIVITY_DAYS)).cast("double")
+    """Numeric model inputs from as-of metrics; log-scaled counts and recency.
+
+    Customers without events have a recency of 0 and ``f_no_activity`` set.
+    """
+    recency = F.greatest(F.coalesce(F.col("days_since_last_activity"), F.lit(0)), F.lit(0)).cast("double")
     return metrics.select(
         "*",
         F.log1p(F.col("logins_last_30_days").cast("double")).alias("f_logins_30"),

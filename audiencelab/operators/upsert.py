@@ -13,15 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audiencelab.session import materialize
+
 
 def split_source(source: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(mergeable rows, quarantined rows) of ``source``.
+    """(mergeable rows, quarantined rows with their ``reason``) of ``source``.
 
-    Rows with a NULL key are quarantined without a shuffle. The others are
-    counted per key with a partial aggregation (a key held by a third of the
-    rows costs one count per task), and the counts are joined back; that join
-    is a plain equi-join, so adaptive execution can split a hot key's
-    partition across tasks.
+    Rows with a NULL key (``null_key``) are quarantined without a shuffle. The
+    others are counted per key with a partial aggregation, so a key held by a
+    third of the rows costs one count per task. Keys with several rows
+    (``duplicate_key``) are stored before they are joined back: between two
+    stored inputs, adaptive execution can split a hot key across tasks.
     """
     keys = list(keys)
     has_null = F.lit(False)
@@ -30,10 +32,10 @@ def split_source(source: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     null_rows = source.where(has_null)
     keyed = source.where(~has_null)
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
-    counted = keyed.join(counts, keys, "inner")
-    unique = counted.where(F.col("_key_rows") == 1).select(*source.columns)
-    repeated = counted.where(F.col("_key_rows") > 1).select(*source.columns)
-    return unique, null_rows.unionByName(repeated)
+    repeated = materialize(counts.where(F.col("_key_rows") > 1).select(*keys))
+    unique = keyed.join(repeated, keys, "left_anti")
+    rejected = keyed.join(repeated, keys, "left_semi").withColumn("reason", F.lit("duplicate_key"))
+    return unique, null_rows.withColumn("reason", F.lit("null_key")).unionByName(rejected)
 
 
 def merge_keyed(

@@ -137,13 +137,13 @@ def full_build(
         elif name == "int_customer_metrics_date":
             df = wh.write(build.metrics(anchor, m.ASOF), "features", name)
         elif name == "fct_customer_segments":
-            df = publish.merge_into(wh, name, build.segments(clock, m.LIVE))
+            df = publish.merge_into(wh, name, build.segments(clock, m.LIVE), clock)
         elif name == "fct_customer_segments_date":
-            df = publish.merge_into(wh, name, build.segments(anchor, m.ASOF))
+            df = publish.merge_into(wh, name, build.segments(anchor, m.ASOF), anchor)
         else:
             layer, table = publish.VIEW_SOURCES[name]
             wh.register(layer, table)
-            df = wh.publish_view("shared", name, f"{layer}.{table}")
+            df = wh.publish_view("shared", name, layer, table)
         return df.count()
 
     def run_check(name: str) -> int:

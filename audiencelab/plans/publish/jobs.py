@@ -21,7 +21,7 @@ from audiencelab.operators import audience as audience_ops
 from audiencelab.operators import metrics as m
 from audiencelab.operators.upsert import merge_keyed
 from audiencelab.plans.context import AudienceBuild, as_of_anchor, capture_now
-from audiencelab.session import new_work_dir
+from audiencelab.session import materialize, new_work_dir
 from audiencelab.sources.csv import read_csv, write_csv
 from audiencelab.sources.schemas import RAW_SCHEMAS
 from audiencelab.sources.warehouse import Warehouse
@@ -102,17 +102,33 @@ def metrics_live_build(
 # --- keyed marts -------------------------------------------------------------------
 
 
-def merge_into(wh: Warehouse, table: str, source: DataFrame, delete_missing: bool = False) -> DataFrame:
+def store_rejects(wh: Warehouse, table: str, rejected: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Keep the rows that a merge left out in ``features.<table>_rejects``, with the run and the reason.
+
+    Rejects of other runs stay; those of the same run are replaced.
+    """
+    name = f"{table}_rejects"
+    rows = rejected.withColumn("run_ts", ts_lit(run_ts))
+    if wh.exists("features", name):
+        rows = rows.unionByName(wh.read("features", name).where(F.col("run_ts") != ts_lit(run_ts)), allowMissingColumns=True)
+    return wh.write(rows, "features", name)
+
+
+def merge_into(
+    wh: Warehouse, table: str, source: DataFrame, run_ts: dt.datetime, delete_missing: bool = False
+) -> DataFrame:
     """Upsert ``source`` into ``features.<table>`` keyed by customer and publish the result."""
     target = wh.read("features", table) if wh.exists("features", table) else None
-    merged, _ = merge_keyed(target, source, ["customer_id"], delete_missing=delete_missing)
+    source = materialize(source)
+    merged, rejected = merge_keyed(target, source, ["customer_id"], delete_missing=delete_missing)
+    store_rejects(wh, table, rejected, run_ts)
     return wh.write(merged, "features", table)
 
 
 def _merge_runs(build: AudienceBuild, wh: Warehouse, anchors: list[dt.datetime], mode, table: str, delete_missing=False):
     out = None
     for anchor in anchors:
-        out = merge_into(wh, table, build.segments(anchor, mode), delete_missing)
+        out = merge_into(wh, table, build.segments(anchor, mode), anchor, delete_missing)
     return out
 
 
@@ -153,6 +169,25 @@ def upsert_delete_missing(
     return _merge_runs(build, wh, [as_of_anchor(d) for d in dates], m.ASOF, ASOF_MART, delete_missing=True)
 
 
+def mart_merge_rejects(
+    spark: SparkSession,
+    source_dir: str,
+    dates: Sequence[AsOf] = ("2025-05-31", DEFAULT_AS_OF_DATE),
+    nows: Sequence[AsOf] = ("2025-06-16 12:00:00", "2025-06-30 12:00:00"),
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Rows that the merges of both marts kept out, with the mart, the run and the reason."""
+    wh = warehouse_at(spark, warehouse_dir)
+    segments_asof_merge(spark, source_dir, dates, wh.root)
+    segments_live_merge(spark, source_dir, nows, wh.root)
+    columns = ["customer_id", "email", "subscription_plan", "subscription_status", "signup_date", "status_change_date"]
+    parts = [
+        wh.read("features", f"{mart}_rejects").select(F.lit(mart).alias("mart"), "run_ts", "reason", *columns)
+        for mart in (ASOF_MART, LIVE_MART)
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def mart_staleness_report(
     spark: SparkSession,
     source_dir: str,
@@ -186,7 +221,8 @@ def sink_merge_upsert(
     if target is not None and not wh.exists("features", table):
         wh.write(target, "features", table)
     current = wh.read("features", table) if wh.exists("features", table) else None
-    merged, _ = merge_keyed(current, source, keys)
+    merged, rejected = merge_keyed(current, source, keys)
+    store_rejects(wh, table, rejected, capture_now(spark))
     return wh.write(merged, "features", table)
 
 
@@ -198,7 +234,7 @@ def publish_shared_views(wh: Warehouse) -> DataFrame:
     views = {}
     for view, (layer, table) in VIEW_SOURCES.items():
         wh.register(layer, table)
-        views[view] = wh.publish_view("shared", view, f"{layer}.{table}")
+        views[view] = wh.publish_view("shared", view, layer, table)
     return _counts(wh.spark, "view_name", views)
 
 
@@ -215,8 +251,8 @@ def shared_views_publish(
     anchor, clock = as_of_anchor(as_of_date), capture_now(spark, now)
     wh.write(build.metrics(clock, m.LIVE), "features", LIVE_METRICS)
     wh.write(build.metrics(anchor, m.ASOF), "features", ASOF_METRICS)
-    merge_into(wh, LIVE_MART, build.segments(clock, m.LIVE))
-    merge_into(wh, ASOF_MART, build.segments(anchor, m.ASOF))
+    merge_into(wh, LIVE_MART, build.segments(clock, m.LIVE), clock)
+    merge_into(wh, ASOF_MART, build.segments(anchor, m.ASOF), anchor)
     return publish_shared_views(wh)
 
 

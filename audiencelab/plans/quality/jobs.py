@@ -411,15 +411,15 @@ def consent_orphans_by_padding(spark: SparkSession, source_dir: str) -> DataFram
 def with_row_numbers(df: DataFrame) -> DataFrame:
     """Add ``row_number``, the 1-based position of each row in its Parquet source.
 
-    Positions come from the scan itself (file name and row index within the
-    file); files are ordered by name and offset by the row counts of the
+    Positions come from the scan itself (file path and row index within the
+    file); files are ordered by path and offset by the row counts of the
     files before them. The offsets table has one row per file: adaptive
     execution broadcasts it when its measured size is under the broadcast
     threshold and otherwise joins on the file name, where each file's rows
     meet one offset row.
     """
     located = df.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row_index")
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index")
     )
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
@@ -457,7 +457,8 @@ def quarantine_reasons(build: AudienceBuild) -> dict[str, DataFrame]:
     )
 
     known = build.customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    known = known.withColumn("_known", F.lit(True))
+    # Stored, so that the joins below can split the partition of a very active customer.
+    known = materialize(known.withColumn("_known", F.lit(True)))
     codes = build.purposes.select("purpose_code").where(F.col("purpose_code").isNotNull()).distinct()
     codes = codes.withColumn("_code", F.lit(True))
 
@@ -486,7 +487,7 @@ def quarantine_reasons(build: AudienceBuild) -> dict[str, DataFrame]:
         out[table] = _flagged(
             df,
             {
-                "null_key": F.col(key).isNull(),
+                "null_key": F.col(key).isNull() | F.col("customer_id").isNull(),
                 "bad_value": bad,
                 "orphan": F.col("customer_id").isNotNull() & F.col("_known").isNull(),
                 "duplicate_key": F.col("_dup").isNotNull(),
@@ -516,6 +517,7 @@ def staging_quarantine(spark: SparkSession, source_dir: str, warehouse_dir: str
     staged_cols["stg_consent_purpose_code"] = STAGED_PURPOSES.fieldNames()
     quarantine = None
     for table, df in flagged.items():
+        df = materialize(df)
         clean = df.where(F.size("_reasons") == 0).select(*staged_cols[table])
         wh.write(clean, "staging", table)
         rows = df.select(F.lit(table).alias("table_name"), "row_number", F.explode("_reasons").alias("reason"))

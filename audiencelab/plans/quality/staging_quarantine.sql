@@ -20,13 +20,14 @@ dup_e AS (SELECT event_id FROM product_events WHERE event_id IS NOT NULL GROUP B
 dup_i AS (SELECT interaction_id FROM campaign_interactions WHERE interaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
 SELECT 'stg_customers' AS table_name, rn AS row_number, 'null_key' AS reason FROM customers_n WHERE customer_id IS NULL
 UNION ALL SELECT 'stg_customers', rn, 'duplicate_key' FROM customers_n WHERE customer_id IN (SELECT customer_id FROM dup_c)
-UNION ALL SELECT 'stg_product_events', rn, 'null_key' FROM events_n WHERE event_id IS NULL
+UNION ALL SELECT 'stg_product_events', rn, 'null_key' FROM events_n WHERE event_id IS NULL OR customer_id IS NULL
 UNION ALL SELECT 'stg_product_events', rn, 'duplicate_key' FROM events_n WHERE event_id IN (SELECT event_id FROM dup_e)
 UNION ALL SELECT 'stg_product_events', rn, 'bad_value' FROM events_n
     WHERE event_type IS NOT NULL AND event_type NOT IN ('login', 'stream_start', 'feature_use', 'support_ticket')
 UNION ALL SELECT 'stg_product_events', rn, 'orphan' FROM events_n
     WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM known)
-UNION ALL SELECT 'stg_campaign_interactions', rn, 'null_key' FROM interactions_n WHERE interaction_id IS NULL
+UNION ALL SELECT 'stg_campaign_interactions', rn, 'null_key' FROM interactions_n
+    WHERE interaction_id IS NULL OR customer_id IS NULL
 UNION ALL SELECT 'stg_campaign_interactions', rn, 'duplicate_key' FROM interactions_n
     WHERE interaction_id IN (SELECT interaction_id FROM dup_i)
 UNION ALL SELECT 'stg_campaign_interactions', rn, 'bad_value' FROM interactions_n

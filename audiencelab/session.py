@@ -95,14 +95,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once below the shared checkpoint folder and return it read back.
 
     Used where many queries read one expensive intermediate: they then scan
     the stored rows instead of re-deriving (and re-planning) them, and a lost
-    executor costs a re-read, not a recomputation from the raw sources.
+    executor costs a re-read, not a recomputation from the raw sources. Parquet
+    lets each reader fetch only the columns it uses.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{new_work_dir(df.sparkSession, 'stored')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

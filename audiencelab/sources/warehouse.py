@@ -8,8 +8,9 @@ never a half-written one, and a job may read a table while writing its
 next version (plain Parquet cannot be overwritten while it is read).
 
 Each published table is also registered as an external table
-``<layer>.<table>`` whose location is repointed on every new version, so
-views defined over it always show the current content.
+``<layer>_<id of the root>.<table>`` whose location is repointed on every new
+version, so views defined over it always show the current content. Each root
+has catalog databases of its own; a build elsewhere never touches them.
 
 File-system access goes through Hadoop's ``FileSystem`` so the same code
 works on local disks, HDFS and object stores.
@@ -17,6 +18,7 @@ works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -93,27 +95,32 @@ class Warehouse:
 
     # -- catalog --------------------------------------------------------------
 
+    def database(self, layer: str) -> str:
+        """The catalog database that holds a layer of this root."""
+        return f"{layer}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+
     def ensure_layer(self, layer: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
 
     def register(self, layer: str, table: str) -> None:
-        """Point the catalog table ``layer.table`` at the current version."""
+        """Point the catalog table of ``table`` at the current version."""
         path = self.current_path(layer, table)
         if path is None:
             return
         self.ensure_layer(layer)
-        name = f"{layer}.{table}"
+        name = f"{self.database(layer)}.{table}"
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
-    def publish_view(self, layer: str, view: str, source: str) -> DataFrame:
-        """Create or replace a pass-through view ``layer.view`` over ``source``."""
+    def publish_view(self, layer: str, view: str, source_layer: str, table: str) -> DataFrame:
+        """Create or replace a pass-through view in ``layer`` over a published table."""
         self.ensure_layer(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view} AS SELECT * FROM {source}")
-        return self.spark.table(f"{layer}.{view}")
+        name = f"{self.database(layer)}.{view}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {self.database(source_layer)}.{table}")
+        return self.spark.table(name)
 
     def attach(self) -> None:
         """Register every published table below the root (after a restart)."""

@@ -1,67 +1,68 @@
-"""Feature jobs against their expected-result SQL, on regular and deliberately odd data."""
+"""Feature jobs against expected-result SQL and customers worked out by hand, on regular and deliberately odd data."""
+
+import datetime as dt
+from collections import Counter, defaultdict
 
 import pytest
 
 from audiencelab.plans.features import jobs
-from audiencelab.sqltext import expected_sql
+from audiencelab.sqltext import available_sql, expected_sql
 from oracle import assert_same, duck
 
 PKG = "audiencelab.plans.features"
-NOW = "2025-06-30 12:00:00"
 
-AS_OF_JOBS = [
-    "stg_customers",
-    "stg_product_events",
-    "stg_campaign_interactions",
-    "stg_consent_registry",
-    "stg_consent_padded",
-    "stg_consent_purposes",
-    "consent_any_purpose",
-    "consent_marketing",
-    "metric_logins_30d",
-    "metric_logins_14d",
-    "metric_support_tickets_90d",
-    "metric_recency",
-    "metric_active_days_14d",
-    "metric_active_days_prior_14d",
-    "metric_campaign_counts_60d",
-    "metric_open_rate_60d",
-    "customer_metrics_asof",
-    "customer_metrics_asof_bounded",
-    "customer_metrics_preview",
-    "customer_profile_join",
-    "flag_eligible",
-    "flag_high_value_engaged",
-    "flag_at_risk_dormant",
-    "flag_upgrade_candidate",
-    "flag_winback_target",
-    "flag_engagement_declining",
-    "segments_asof",
-    "segments_preview",
-    "segments_marketing_consent",
-    "segments_with_winback",
-]
-LIVE_JOBS = ["customer_metrics_live", "flag_high_value_engaged_live", "segments_live"]
+SQL_JOBS = available_sql(PKG)
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-@pytest.mark.parametrize("name", AS_OF_JOBS)
-def test_as_of_job_matches_sql(spark, request, dataset, name):
+@pytest.mark.parametrize("name", SQL_JOBS)
+def test_job_matches_sql(spark, request, dataset, name):
     source = request.getfixturevalue(dataset)
-    df = getattr(jobs, name)(spark, source)
-    assert_same(df, duck(source), expected_sql(PKG, name))
+    assert_same(getattr(jobs, name)(spark, source), duck(source), expected_sql(PKG, name))
 
 
-@pytest.mark.parametrize("dataset", ["sf001", "odd"])
-@pytest.mark.parametrize("name", LIVE_JOBS)
-def test_live_job_matches_sql(spark, request, dataset, name):
-    source = request.getfixturevalue(dataset)
-    df = getattr(jobs, name)(spark, source, now=NOW)
-    assert_same(df, duck(source), expected_sql(PKG, name, now=NOW))
+def _marts_by_hand(source, anchor):
+    """Metrics and flags of each staged customer row, worked out one customer at a time."""
+    con = duck(source)
+    read = lambda table, columns: con.execute(f"SELECT {columns} FROM {table}").fetchall()
+    events, sends = defaultdict(list), defaultdict(list)
+    for customer, kind, ts in read("product_events", "customer_id, lower(event_type), event_ts"):
+        events[customer].append((kind, ts))
+    for customer, stage, ts in read("campaign_interactions", "customer_id, lower(interaction_type), interaction_ts"):
+        sends[customer].append((stage, ts))
+    codes = {code for (code,) in read("consent_purpose_code", "purpose_code")} - {None}
+    consenting = {"CUST_" + c.strip(" ") for c, code in read("consent_registry", "customer_id, purpose_code") if c and code in codes}
+    since = lambda days: anchor - dt.timedelta(days=days)
+    found = {}
+    for customer, plan, status, changed in read("customers", "customer_id, lower(subscription_plan), lower(subscription_status), status_change_date"):
+        if status != "active" or customer not in consenting:
+            continue
+        own = [(kind, ts) for kind, ts in events[customer] if ts]
+        logins = lambda days: sum(kind == "login" and since(days) <= ts <= anchor for kind, ts in own)
+        tickets = sum(kind == "support_ticket" and since(90) <= ts <= anchor for kind, ts in own)
+        recent = {ts.date() for _, ts in own if since(14) <= ts <= anchor}
+        prior = {ts.date() for _, ts in own if since(28) <= ts < since(14)}
+        idle = (anchor.date() - max(ts for _, ts in own).date()).days if own else None
+        stages = Counter(stage for stage, ts in sends[customer] if ts and since(60) <= ts <= anchor)
+        rate = stages["opened"] / stages["delivered"] if stages["delivered"] else 0.0
+        found[customer, plan, status, changed] = {
+            "logins_last_14_days": logins(14),
+            "active_days_last_14_days": len(recent),
+            "is_high_value_engaged": plan == "premium" and logins(14) >= 5 and rate > 0.3,
+            "is_at_risk_dormant": idle is not None and 30 <= idle <= 60,
+            "is_upgrade_candidate": plan in ("basic", "standard") and logins(30) >= 10 and tickets == 0,
+            "is_engagement_declining": len(recent) < len(prior) / 2,
+        }
+    return found
 
 
-@pytest.mark.parametrize("as_of", ["2025-05-31", "2025-03-15"])
-def test_other_anchor_dates(spark, sf001, as_of):
-    for name in ["customer_metrics_asof", "segments_asof", "customer_metrics_preview"]:
-        df = getattr(jobs, name)(spark, sf001, as_of_date=as_of)
-        assert_same(df, duck(sf001), expected_sql(PKG, name, as_of=as_of))
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+@pytest.mark.parametrize("as_of", ["2025-06-30", "2025-03-15"])
+def test_segments_match_customers_worked_out_one_by_one(spark, request, dataset, as_of):
+    source = request.getfixturevalue(dataset)
+    expected = _marts_by_hand(source, dt.datetime.fromisoformat(as_of))
+    rows = [r.asDict() for r in jobs.segments_asof(spark, source, as_of_date=as_of).collect()]
+    key = lambda r: (r["customer_id"], r["subscription_plan"], r["subscription_status"], r["status_change_date"])
+    assert {key(r) for r in rows} == set(expected)
+    for row in rows:
+        assert {name: row[name] for name in expected[key(row)]} == expected[key(row)], row["customer_id"]

@@ -35,10 +35,11 @@ def _scan_lines(plan: str, table: str) -> list[str]:
 def test_mart_shuffles_each_input_once(spark, sf001, large_input_planning):
     plan = _plan(features.segments_asof(spark, sf001))
     exchanges = re.findall(r"Exchange (hashpartitioning|SinglePartition|rangepartitioning)", plan)
-    # customers by id, events and interactions after partial aggregation, distinct consenting ids
-    assert len(exchanges) == 4
+    # customers by id, events and interactions after partial aggregation, grants and purposes by code,
+    # distinct consenting ids
+    assert len(exchanges) == 6
     assert "BroadcastExchange" not in plan
-    assert plan.count("SortMergeJoin") == 3
+    assert plan.count("SortMergeJoin") == 4
 
 
 def test_scans_prune_columns_and_push_window_bounds(spark, sf001, large_input_planning):
@@ -49,7 +50,7 @@ def test_scans_prune_columns_and_push_window_bounds(spark, sf001, large_input_pl
     assert "GreaterThanOrEqual(interaction_ts,2025-05-01T00:00)" in interactions
     assert "LessThanOrEqual(interaction_ts,2025-06-30T00:00)" in interactions
     (consent,) = _scan_lines(plan, "consent_registry")
-    assert "In(purpose_code" in consent
+    assert "ReadSchema: struct<customer_id:string,purpose_code:string>" in consent
 
 
 def test_event_metrics_aggregate_partially_before_the_shuffle(spark, sf001, large_input_planning):

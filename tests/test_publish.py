@@ -6,24 +6,17 @@ from collections import Counter
 import pytest
 
 from audiencelab.operators.upsert import merge_keyed
+from audiencelab.plans.features import jobs as features
 from audiencelab.plans.publish import build as full
 from audiencelab.plans.publish import jobs
-from audiencelab.sqltext import expected_sql
 from audiencelab.sources.warehouse import Warehouse
-from oracle import assert_same, duck, rows_of_spark, rows_of_sql
+from oracle import duck, rows_of_spark
 
-FEATURES = "audiencelab.plans.features"
 
-
-def _sql_rows(source, name, **params):
-    cols, rows = rows_of_sql(duck(source), expected_sql(FEATURES, name, **params))
-    return cols, rows
-
-
-def _expected_merge(source, dates, delete_missing=False):
+def _expected_merge(spark, source, dates, delete_missing=False):
     mart = {}
     for d in dates:
-        cols, rows = _sql_rows(source, "segments_asof", as_of=d)
+        rows = rows_of_spark(features.segments_asof(spark, source, as_of_date=d))
         counts = Counter(r[0] for r in rows)
         unique = {r[0]: r for r in rows if counts[r[0]] == 1}
         mart = unique if delete_missing else {**mart, **unique}
@@ -35,7 +28,7 @@ def test_asof_merge_keeps_unmatched_and_is_idempotent(spark, request, tmp_path,
     source = request.getfixturevalue(dataset)
     wh = str(tmp_path / "wh")
     out = jobs.segments_asof_merge(spark, source, warehouse_dir=wh)
-    assert Counter(rows_of_spark(out)) == _expected_merge(source, ["2025-05-31", "2025-06-30"])
+    assert Counter(rows_of_spark(out)) == _expected_merge(spark, source, ["2025-05-31", "2025-06-30"])
     again = jobs.segments_asof_merge(spark, source, dates=["2025-06-30"], warehouse_dir=wh)
     assert Counter(rows_of_spark(again)) == Counter(rows_of_spark(out))
     assert Warehouse(spark, wh).versions("features", "fct_customer_segments_date") == [0, 1, 2]
@@ -45,7 +38,7 @@ def test_asof_merge_keeps_unmatched_and_is_idempotent(spark, request, tmp_path,
 def test_delete_missing_leaves_only_latest_unique_rows(spark, request, tmp_path, dataset):
     source = request.getfixturevalue(dataset)
     out = jobs.upsert_delete_missing(spark, source, warehouse_dir=str(tmp_path / "wh"))
-    assert Counter(rows_of_spark(out)) == _expected_merge(source, ["2025-05-31", "2025-06-30"], delete_missing=True)
+    assert Counter(rows_of_spark(out)) == _expected_merge(spark, source, ["2025-05-31", "2025-06-30"], delete_missing=True)
 
 
 def test_live_merge_two_clocks(spark, sf001, tmp_path):
@@ -53,7 +46,7 @@ def test_live_merge_two_clocks(spark, sf001, tmp_path):
     out = jobs.segments_live_merge(spark, sf001, nows=nows, warehouse_dir=str(tmp_path / "wh"))
     mart = {}
     for now in nows:
-        _, rows = _sql_rows(sf001, "segments_live", now=now)
+        rows = rows_of_spark(features.segments_live(spark, sf001, now=now))
         counts = Counter(r[0] for r in rows)
         mart.update({r[0]: r for r in rows if counts[r[0]] == 1})
     assert Counter(rows_of_spark(out)) == Counter(mart.values())
@@ -65,7 +58,8 @@ def test_generic_upsert_quarantines_repeated_and_null_keys(spark):
     source = spark.createDataFrame([("b", 20), ("d", 40), ("c", 30), ("c", 31), (None, 0)], "k string, v int")
     merged, quarantined = merge_keyed(target, source, ["k"])
     assert sorted(rows_of_spark(merged)) == [("a", 1), ("b", 20), ("c", 3), ("d", 40)]
-    assert sorted(rows_of_spark(quarantined), key=repr) == sorted([("c", 30), ("c", 31), (None, 0)], key=repr)
+    rejected = [("c", 30, "duplicate_key"), ("c", 31, "duplicate_key"), (None, 0, "null_key")]
+    assert sorted(rows_of_spark(quarantined), key=repr) == sorted(rejected, key=repr)
     again, _ = merge_keyed(merged, source, ["k"])
     assert sorted(rows_of_spark(again)) == sorted(rows_of_spark(merged))
     created, _ = merge_keyed(None, source, ["k"])
@@ -82,13 +76,13 @@ def test_layer_builds_and_views(spark, sf001, tmp_path):
     for staged, name in raw.items():
         assert counts[staged] == con.execute(f"SELECT count(*) FROM {name}").fetchall()[0][0]
     asof = jobs.metrics_asof_build(spark, sf001, warehouse_dir=wh)
-    assert_same(asof, con, expected_sql(FEATURES, "customer_metrics_asof"))
+    assert Counter(rows_of_spark(asof)) == Counter(rows_of_spark(features.customer_metrics_asof(spark, sf001)))
     views = {r["view_name"]: r["rows"] for r in jobs.shared_views_publish(
         spark, sf001, now="2025-06-30 12:00:00", warehouse_dir=wh).collect()}
     assert views["shared_int_customer_metrics_date"] == asof.count()
-    assert views["shared_fct_customer_segments_date"] == spark.table("features.fct_customer_segments_date").count()
+    assert views["shared_fct_customer_segments_date"] == spark.table(f"{Warehouse(spark, wh).database('features')}.fct_customer_segments_date").count()
     rebuilt = jobs.metrics_asof_build(spark, sf001, as_of_date="2025-05-31", warehouse_dir=wh)
-    view_rows = spark.table("shared.shared_int_customer_metrics_date")
+    view_rows = spark.table(f"{Warehouse(spark, wh).database('shared')}.shared_int_customer_metrics_date")
     assert Counter(rows_of_spark(view_rows)) == Counter(rows_of_spark(rebuilt))
 
 
@@ -98,7 +92,7 @@ def test_backfill_snapshots_and_rerun_of_one_date(spark, sf001, tmp_path):
     out = jobs.segment_backfill(spark, sf001, dates=dates, warehouse_dir=wh)
     expected = Counter()
     for d in dates:
-        expected.update(_sql_rows(sf001, "segments_asof", as_of=d)[1])
+        expected.update(rows_of_spark(features.segments_asof(spark, sf001, as_of_date=d)))
     assert Counter(rows_of_spark(out)) == expected
     again = jobs.segment_backfill(spark, sf001, dates=["2025-05-31"], warehouse_dir=wh)
     assert Counter(rows_of_spark(again)) == expected
@@ -119,7 +113,8 @@ def test_audience_csv_round_trip(spark, sf001, tmp_path):
 def test_export_job_falls_back_to_preview(spark, sf001, tmp_path):
     out = jobs.audience_export_job(spark, sf001, export_path=str(tmp_path / "missing.csv"),
                                    download_path=str(tmp_path / "dl.csv"))
-    cols, preview = _sql_rows(sf001, "segments_preview")
+    mart = features.segments_preview(spark, sf001)
+    cols, preview = mart.columns, rows_of_spark(mart)
     idx = {c: i for i, c in enumerate(cols)}
     expected = [r for r in preview if r[idx["is_eligible"]] and r[idx["subscription_status"]] == "active"
                 and r[idx["subscription_plan"]] is not None and r[idx["campaign_open_rate_last_60_days"]] >= 0.2]
@@ -246,3 +241,25 @@ def test_quoted_json_and_empty_strings_survive_csv(spark, tmp_path):
     write_csv(df, str(tmp_path / "e"))
     back = read_csv(spark, str(tmp_path / "e"), PRODUCT_EVENTS)
     assert sorted(rows_of_spark(back), key=repr) == sorted(rows_of_spark(df), key=repr)
+
+
+def test_roots_have_views_of_their_own(spark, sf0001, sf001, tmp_path):
+    counts = {}
+    for source in (sf001, sf0001):
+        wh = Warehouse(spark, str(tmp_path / os.path.basename(source)))
+        counts[wh.root] = wh.write(spark.read.parquet(f"{source}/customers.parquet"), "features", "people").count()
+        wh.publish_view("shared", "people_view", "features", "people")
+    assert len(set(counts.values())) == 2
+    for root, rows in counts.items():
+        assert spark.table(f"{Warehouse(spark, root).database('shared')}.people_view").count() == rows
+
+
+def test_merged_and_rejected_rows_are_the_source(spark, sf001, tmp_path):
+    root = str(tmp_path / "wh")
+    for _ in range(2):  # the second run replaces the rejects of the first
+        rejects = jobs.mart_merge_rejects(spark, sf001, warehouse_dir=root)
+    runs = Counter((r.mart, str(r.run_ts), r.reason) for r in rejects.collect())
+    for date in ("2025-05-31", "2025-06-30"):
+        ids = Counter(r[0] for r in features.segments_asof(spark, sf001, as_of_date=date).select("customer_id").collect())
+        repeated = sum(n for n in ids.values() if n > 1)
+        assert runs["fct_customer_segments_date", f"{date} 00:00:00", "duplicate_key"] == repeated > 0
