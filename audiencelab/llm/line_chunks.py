@@ -43,7 +43,7 @@ def drop_repeated_chunks(
     text count as one. All columns are kept; those two names are replaced.
     """
     docs = docs.drop("n_lines", "n_removed_lines").withColumn("_row", F.xxhash64(id_col, text_col))
-    spans = repeated_spans(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col("_row").alias("row")), min_chars)
+    spans = repeated_spans(docs, id_col, text_col, min_chars)
     gone = spans.groupBy(F.col("id").alias("_id"), F.col("row").alias("_of")).agg(
         F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("_gone")
     )
@@ -61,13 +61,13 @@ def drop_repeated_chunks(
     ).drop("_gone", "_lines")
 
 
-def repeated_spans(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_chars: int = MIN_CHARS) -> DataFrame:
     """``id``, ``row``, ``first`` and ``last`` line (from 0) of each repeated chunk but the first of its kind.
 
-    ``docs`` has the columns ``id``, ``text`` and ``row``, the hash of both. The
-    hashes of all chunks are stored below ``spark.checkpoint.dir``.
+    ``docs`` has a column ``_row``, the hash of id and text, which is ``row`` in
+    the result. The hashes of all chunks are stored below ``spark.checkpoint.dir``.
     """
-    lines = docs.select("id", "row", F.split("text", "\n").alias("raw"))
+    lines = docs.select(F.col(id_col).alias("id"), F.col("_row").alias("row"), F.split(text_col, "\n").alias("raw"))
     lines = lines.select(
         "id",
         "row",
@@ -98,19 +98,19 @@ def repeated_spans(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     place = F.struct("id", "row", "first")
     repeated = found.groupBy("hash").agg(F.min(place).alias("origin"), F.max(place).alias("other")).where("origin <> other")
     candidates = found.join(repeated.select("hash", "origin"), "hash")
-    differing = _differing_chunks(docs, candidates)
+    differing = _differing_chunks(docs, id_col, text_col, candidates)
     again = candidates.where(~F.struct("id", "row", "first").eqNullSafe(F.col("origin")))
     return again.join(differing, "hash", "left_anti").select("id", "row", "first", "last")
 
 
-def _differing_chunks(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+def _differing_chunks(docs: DataFrame, id_col: str, text_col: str, candidates: DataFrame) -> DataFrame:
     """Hashes that stand for more than one text: those chunks are not repeated after all."""
     wanted = candidates.groupBy(F.col("id").alias("_id"), F.col("row").alias("_of")).agg(
         F.collect_list(F.struct("hash", "first", "last")).alias("wanted")
     )
-    # The same keys as in the last join, so that the texts are shuffled once for both.
-    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("row") == F.col("_of"))
-    texts = docs.join(wanted, same).select(F.split("text", "\n").alias("raw"), "wanted", F.size("wanted").alias("n"))
+    # The same columns and keys as in the last join, so that the texts are shuffled once for both.
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_of"))
+    texts = docs.join(wanted, same).select(F.split(text_col, "\n").alias("raw"), "wanted", F.size("wanted").alias("n"))
     cut = "transform(wanted, c -> struct(c.hash AS hash, array_join(slice(raw, c.first + 1, c.last - c.first + 1), '\n') AS text))"
     chunks = texts.select(F.explode(F.expr(cut)).alias("c")).select("c.*")
     blank = F.regexp_replace("text", r"\n[ \t\r]*(?=\n)", "")
