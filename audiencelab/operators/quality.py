@@ -79,31 +79,34 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataF
     return counted.join(keys, "value", "left_anti")
 
 
-def metric_range_violations(live: DataFrame | None, asof: DataFrame | None) -> DataFrame:
+# Lowest and highest valid value of each metric; None where there is no highest.
+METRIC_BOUNDS = {
+    "logins_last_30_days": (0, None),
+    "logins_last_14_days": (0, None),
+    "support_tickets_last_90_days": (0, None),
+    "active_days_last_14_days": (0, 14),
+    "active_days_prior_14_days": (0, 14),
+    "campaign_open_rate_last_60_days": (0, 1),
+}
+
+
+def out_of_range(metrics: dict[str, Column]) -> Column:
+    """Whether any of the named metrics lies outside its bounds; NULL lies inside."""
+    outside = F.lit(False)
+    for name in METRIC_BOUNDS.keys() & metrics.keys():
+        low, high = METRIC_BOUNDS[name]
+        value = F.coalesce(metrics[name], F.lit(low))
+        outside = outside | (value < low if high is None else ~value.between(low, high))
+    return outside
+
+
+def metric_range_violations(live: DataFrame, asof: DataFrame) -> DataFrame:
     """(model_name, customer_id) of metrics rows outside their valid ranges."""
-    parts = []
-    for model, frame in (("int_customer_metrics", live), ("int_customer_metrics_date", asof)):
-        if frame is None:
-            continue
-        logins14 = (
-            F.col("logins_last_14_days") if "logins_last_14_days" in frame.columns else F.lit(None).cast("long")
-        )
-        bad = (
-            (F.col("logins_last_30_days") < 0)
-            | (F.coalesce(logins14, F.lit(0)) < 0)
-            | (F.col("support_tickets_last_90_days") < 0)
-            | (F.col("active_days_last_14_days") < 0)
-            | (F.col("active_days_last_14_days") > 14)
-            | (F.col("active_days_prior_14_days") < 0)
-            | (F.col("active_days_prior_14_days") > 14)
-            | (F.col("campaign_open_rate_last_60_days") < 0)
-            | (F.col("campaign_open_rate_last_60_days") > 1)
-        )
-        parts.append(frame.where(bad).select(F.lit(model).alias("model_name"), "customer_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bad = [
+        rows.where(out_of_range({c: F.col(c) for c in rows.columns})).select(F.lit(model).alias("model_name"), "customer_id")
+        for model, rows in (("int_customer_metrics", live), ("int_customer_metrics_date", asof))
+    ]
+    return bad[0].unionByName(bad[1])
 
 
 def _z(name: str) -> Column:

@@ -54,6 +54,17 @@ class AudienceBuild:
     def from_dir(cls, spark: SparkSession, source_dir: str) -> "AudienceBuild":
         return cls(spark, RawSources.from_dir(spark, source_dir))
 
+    @classmethod
+    def from_staged(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "AudienceBuild":
+        """A build over stored staged tables, by the names that ``staged`` gives them."""
+        build = cls(spark, None)
+        build.customers = tables["stg_customers"]
+        build.events = tables["stg_product_events"]
+        build.interactions = tables["stg_campaign_interactions"]
+        build.consent = tables["stg_consent_registry"]
+        build.purposes = tables["stg_consent_purpose_code"]
+        return build
+
     @cached_property
     def customers(self) -> DataFrame:
         return staging.stage_customers(self.raw.customers)
@@ -136,6 +147,11 @@ class AudienceBuild:
         """As-of marts at several anchors in one plan, told apart by ``as_of_timestamp``."""
         return segment_ops.segment_mart(self.profiles_at(anchors), None, metric_ops.ASOF, keep=keep)
 
+    def segments_from(self, metrics: DataFrame, anchor: dt.datetime, mode: metric_ops.MetricMode) -> DataFrame:
+        """The mart over a stored metrics table of the same anchor, without reading the logs."""
+        profile = segment_ops.customer_profile(self.customers, metrics, self.consenting("any"))
+        return segment_ops.segment_mart(profile, anchor, mode)
+
     def profile(
         self,
         anchor: dt.datetime,

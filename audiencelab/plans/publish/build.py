@@ -2,10 +2,13 @@
 
 Nodes run in dependency order. A model runs after its parent models and
 the checks attached to them; a failing check, or a skipped parent, skips
-everything downstream. Each finished node records its outcome in a small
-marker below the warehouse root, keyed by the run's parameters, so a
-restarted build resumes with the unfinished nodes and ends in the same
-state as an uninterrupted run.
+everything downstream. Models read the stored tables of their parents; only
+staging reads the sources.
+
+A run keeps its clock and the outcome of each finished node in small markers
+below the warehouse root. Calling the build again after a stop goes on with
+that run, at its clock, and ends in the same state as an uninterrupted run.
+After a run has ended, whatever its outcome, the next call starts a new one.
 """
 
 from __future__ import annotations
@@ -17,11 +20,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audiencelab.functions.time import DEFAULT_AS_OF_DATE
+from audiencelab.functions.time import DEFAULT_AS_OF_DATE, parse_anchor
 from audiencelab.operators import metrics as m
 from audiencelab.plans.context import AudienceBuild, as_of_anchor, capture_now
 from audiencelab.plans.publish import jobs as publish
 from audiencelab.plans.quality.jobs import check_frame, suite_checks
+from audiencelab.sources.warehouse import Warehouse
 
 AsOf = str | dt.date | dt.datetime
 
@@ -97,6 +101,20 @@ def plan_nodes() -> list[tuple[str, str, list[str]]]:
     return ordered
 
 
+def _current_run(wh: Warehouse, params: dict, now: AsOf | None) -> tuple[str, dt.datetime]:
+    """Folder and clock of the run that was stopped, or of a new one."""
+    key = hashlib.sha1(json.dumps(params, sort_keys=True).encode()).hexdigest()[:16]
+    number = 0
+    while wh.path_exists(f"{wh.root}/_build/{key}/{number}/ended"):
+        number += 1
+    folder = f"{wh.root}/_build/{key}/{number}"
+    clock = wh.read_marker(f"{folder}/clock")
+    if clock is None:
+        clock = str(capture_now(wh.spark, now))
+        wh.write_marker(f"{folder}/clock", clock)
+    return folder, parse_anchor(clock)
+
+
 def full_build(
     spark: SparkSession,
     source_dir: str,
@@ -112,13 +130,11 @@ def full_build(
     reported with status ``warn`` and do not block.
     """
     wh = publish.warehouse_at(spark, warehouse_dir)
-    anchor, clock = as_of_anchor(as_of_date), capture_now(spark, now)
-    params = json.dumps(
-        {"source": source_dir, "as_of": str(anchor), "now": str(clock), "warn_only": sorted(warn_only)}, sort_keys=True
-    )
-    state_dir = f"{wh.root}/_build/{hashlib.sha1(params.encode()).hexdigest()[:16]}"
+    anchor = as_of_anchor(as_of_date)
+    given = None if now is None else str(parse_anchor(now))
+    params = {"source": source_dir, "as_of": str(anchor), "now": given, "warn_only": sorted(warn_only)}
+    state_dir, clock = _current_run(wh, params, now)
     wh.attach()
-    build = AudienceBuild.from_dir(spark, source_dir)
     check_fns = {_check_name(c, t, col): (c, t, col, fn) for c, t, col, _, fn in suite_checks()}
     outcomes: dict[str, tuple[str, str, int | None]] = {}
 
@@ -129,17 +145,22 @@ def full_build(
                 out[name] = wh.read(layer, name)
         return out
 
+    def staged() -> AudienceBuild:
+        return AudienceBuild.from_staged(spark, {name: wh.read("staging", name) for name in STAGING})
+
     def run_model(name: str) -> int:
         if name in STAGING:
-            df = wh.write(build.staged()[name], "staging", name)
-        elif name == "int_customer_metrics":
-            df = wh.write(build.metrics(clock, m.LIVE), "features", name)
-        elif name == "int_customer_metrics_date":
-            df = wh.write(build.metrics(anchor, m.ASOF), "features", name)
-        elif name == "fct_customer_segments":
-            df = publish.merge_into(wh, name, build.segments(clock, m.LIVE), clock)
-        elif name == "fct_customer_segments_date":
-            df = publish.merge_into(wh, name, build.segments(anchor, m.ASOF), anchor)
+            df = wh.write(AudienceBuild.from_dir(spark, source_dir).staged()[name], "staging", name)
+        elif name == publish.LIVE_METRICS:
+            df = wh.write(staged().metrics(clock, m.LIVE), "features", name)
+        elif name == publish.ASOF_METRICS:
+            df = wh.write(staged().metrics(anchor, m.ASOF), "features", name)
+        elif name == publish.LIVE_MART:
+            metrics = wh.read("features", publish.LIVE_METRICS)
+            df = publish.merge_into(wh, name, staged().segments_from(metrics, clock, m.LIVE), clock)
+        elif name == publish.ASOF_MART:
+            metrics = wh.read("features", publish.ASOF_METRICS)
+            df = publish.merge_into(wh, name, staged().segments_from(metrics, anchor, m.ASOF), anchor)
         else:
             layer, table = publish.VIEW_SOURCES[name]
             wh.register(layer, table)
@@ -167,5 +188,6 @@ def full_build(
             status = "pass" if rows == 0 else ("warn" if node in warn_only else "fail")
         outcomes[node] = (kind, status, rows)
         wh.write_marker(marker, json.dumps({"status": status, "rows": rows}))
+    wh.write_marker(f"{state_dir}/ended", "")
     data = [(node, kind, status, rows) for node, (kind, status, rows) in outcomes.items()]
     return spark.createDataFrame(data, "node string, kind string, status string, rows bigint")

@@ -249,10 +249,10 @@ def shared_views_publish(
     wh = warehouse_at(spark, warehouse_dir)
     build = AudienceBuild.from_dir(spark, source_dir)
     anchor, clock = as_of_anchor(as_of_date), capture_now(spark, now)
-    wh.write(build.metrics(clock, m.LIVE), "features", LIVE_METRICS)
-    wh.write(build.metrics(anchor, m.ASOF), "features", ASOF_METRICS)
-    merge_into(wh, LIVE_MART, build.segments(clock, m.LIVE), clock)
-    merge_into(wh, ASOF_MART, build.segments(anchor, m.ASOF), anchor)
+    live = wh.write(build.metrics(clock, m.LIVE), "features", LIVE_METRICS)
+    asof = wh.write(build.metrics(anchor, m.ASOF), "features", ASOF_METRICS)
+    merge_into(wh, LIVE_MART, build.segments_from(live, clock, m.LIVE), clock)
+    merge_into(wh, ASOF_MART, build.segments_from(asof, anchor, m.ASOF), anchor)
     return publish_shared_views(wh)
 
 
@@ -264,24 +264,21 @@ def segment_backfill(
 ) -> DataFrame:
     """As-of marts at every month end of the history, one snapshot per date.
 
-    All dates come from one scan of each log. Snapshots are stored
-    partitioned by date with dynamic partition overwrite, so rerunning some
-    dates replaces only their snapshots.
+    All dates come from one scan of each log. The snapshots table is
+    partitioned by date; its next version holds the new snapshots, also where
+    they are empty, and those of all other dates as they were. Returns the
+    snapshots of ``dates``.
     """
     wh = warehouse_at(spark, warehouse_dir)
     if dates is None:
         dates = [d.isoformat() for d in month_ends("2025-01-31", DEFAULT_AS_OF_DATE)]
     anchors = [as_of_anchor(d) for d in dates]
     marts = AudienceBuild.from_dir(spark, source_dir).segments_at(anchors)
-    path = wh.table_dir("features", SNAPSHOTS)
-    with_date = marts.withColumn("snapshot_date", F.to_date("as_of_timestamp"))
-    (
-        with_date.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    return spark.read.parquet(path).select(*marts.columns)
+    snapshots = marts.withColumn("snapshot_date", F.to_date("as_of_timestamp"))
+    named = F.col("snapshot_date").isin([a.date() for a in anchors])
+    if wh.exists("features", SNAPSHOTS):
+        snapshots = snapshots.unionByName(wh.read("features", SNAPSHOTS).where(~named))
+    return wh.write(snapshots, "features", SNAPSHOTS, ["snapshot_date"]).where(named).select(*marts.columns)
 
 
 # --- exports ------------------------------------------------------------------------
@@ -296,7 +293,7 @@ def export_audience(rows: DataFrame, path: str, columns: Sequence[str] | None =
     if columns is not None:
         rows = rows.select(*columns)
     write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return read_csv(rows.sparkSession, path, rows.schema, line_breaks=True)
 
 
 def sink_audience_csv(
@@ -328,7 +325,7 @@ def load_segments(
     exists = export_path is not None and Warehouse(spark, export_path).path_exists(export_path)
     if exists:
         schema = build.segments(as_of_anchor(as_of_date)).schema
-        rows = read_csv(spark, export_path, schema)
+        rows = read_csv(spark, export_path, schema, line_breaks=True)
         label = SOURCE_EXPORT
         through = F.max("as_of_timestamp")
     else:

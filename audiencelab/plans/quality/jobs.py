@@ -114,9 +114,12 @@ def dq_metric_ranges(
 ) -> DataFrame:
     """Metrics rows of either table outside their valid ranges: (model_name, customer_id)."""
     build = AudienceBuild.from_dir(spark, source_dir)
-    live = build.metrics(capture_now(spark, now), m.LIVE)
-    asof = build.metrics(as_of_anchor(as_of_date), m.ASOF)
-    return q.metric_range_violations(live, asof)
+    specs = [(capture_now(spark, now), m.LIVE), (as_of_anchor(as_of_date), m.ASOF)]
+    rows, (live, asof) = m.customer_metrics_wide(build.customers, build.events, build.interactions, specs)
+    bad = F.array(
+        F.when(q.out_of_range(live), "int_customer_metrics"), F.when(q.out_of_range(asof), "int_customer_metrics_date")
+    )
+    return rows.select(F.explode(F.array_compact(bad)).alias("model_name"), "customer_id")
 
 
 def dq_segment_rules(spark: SparkSession, source_dir: str, now: AsOf | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ fails on a malformed record instead of turning it into NULLs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -48,19 +49,25 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
 _READ_NULL = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headered CSV with a declared schema; a malformed record fails the read.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
+    """Read headered CSV with a declared schema; a malformed record fails the read, whatever columns are used.
 
     An unquoted empty field reads as NULL and a quoted empty field as an
-    empty string, mirroring ``write_csv``.
+    empty string, mirroring ``write_csv``. With ``line_breaks``, quoted text
+    may hold line breaks; each file is then read by one task, which suits the
+    part files of ``write_csv`` but not one huge file. Without it, such text
+    fails the read.
     """
     options = {k: v for k, v in _OPTIONS.items() if k not in ("emptyValue", "nullValue")}
-    return (
+    rows = (
         spark.read.schema(schema)
         .options(**options)
         .option("nullValue", _READ_NULL)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
+        .option("multiLine", line_breaks)
         .csv(path)
     )
+    # Always true, but it needs every column, so the parser checks fields that the query does not select.
+    return rows.where(F.pmod(F.xxhash64(*schema.fieldNames()), F.lit(2)) < 2)

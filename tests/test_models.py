@@ -1,32 +1,60 @@
 """Learned jobs: held-out accuracy of the churn model, exact nearest-centre cluster assignment."""
 
+import datetime as dt
+from collections import Counter
+
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from audiencelab.operators import models
+from audiencelab.plans.context import AudienceBuild
 from audiencelab.plans.features import jobs as features
 from audiencelab.plans.reports import jobs
+from oracle import rows_of_spark
+
+
+ANCHOR = dt.datetime(2025, 6, 30)
+
+
+def test_churn_model_separates_held_out_customers(spark):
+    # made-up rows for the test: those who churned had logged in less, with much overlap
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(600):
+        left = k % 4 == 0
+        logins = int(rng.poisson(3 if left else 7))
+        rows.append((k, logins, logins // 2, int(rng.integers(0, 9)), 0, logins // 3, logins // 3, float(rng.random()), float(left)))
+    metrics = spark.createDataFrame(
+        rows,
+        "id int, logins_last_30_days long, logins_last_14_days long, days_since_last_activity long, support_tickets_last_90_days long, "
+        "active_days_last_14_days long, active_days_prior_14_days long, campaign_open_rate_last_60_days double, label double",
+    )
+    labelled = models.engagement_features(metrics)
+    model = models.fit_churn(labelled.where("id % 5 <> 0"))
+    scored = model.transform(labelled.where("id % 5 = 0"))
+    assert BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored) > 0.8
 
 
-def test_churn_model_separates_held_out_customers(spark, sf001):
-    rows = jobs._labelled_metrics(spark, sf001, "2025-06-30")
-    status = F.col("subscription_status")
-    labelled = rows.where(status.isin("active", "churned")).withColumn("label", (status == "churned").cast("double"))
-    held_out = F.pmod(F.hash("customer_id"), F.lit(5)) == 0
-    model = models.fit_churn(labelled.where(~held_out))
-    scored = model.transform(labelled.where(held_out))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    assert auc > 0.7
+def test_churn_examples_use_nothing_after_the_churn_date(spark, sf001):
+    build = AudienceBuild.from_dir(spark, sf001)
+    examples = jobs.churn_features(build, ANCHOR).where("label IS NOT NULL")
+    churned = examples.where("subscription_status = 'churned'")
+    assert churned.where("label = 1").count() > 0
+    assert churned.where("to_date(as_of_timestamp) >= status_change_date").count() == 0
+    left_on = build.customers.where("subscription_status = 'churned'").groupBy("customer_id").agg(F.max("status_change_date").alias("left_on"))
+    earlier = AudienceBuild.from_dir(spark, sf001)
+    earlier.events = build.events.join(left_on, "customer_id", "left").where("left_on IS NULL OR event_ts < left_on").drop("left_on")
+    before = jobs.churn_features(earlier, ANCHOR).where("label IS NOT NULL AND subscription_status = 'churned'")
+    assert Counter(rows_of_spark(churned)) == Counter(rows_of_spark(before))
 
 
 def test_churn_scores_every_active_customer_once(spark, sf001):
-    out = jobs.churn_propensity(spark, sf001)
-    rows = out.collect()
+    rows = jobs.churn_propensity(spark, sf001).collect()
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in rows)
-    active = jobs._labelled_metrics(spark, sf001, "2025-06-30").where(F.col("subscription_status") == "active")
-    assert len(rows) == active.count()
+    active = AudienceBuild.from_dir(spark, sf001).customers.where("subscription_status = 'active' AND customer_id IS NOT NULL")
+    assert len(rows) == active.select("customer_id", "subscription_plan").distinct().count()
 
 
 def test_clusters_assign_each_customer_to_its_nearest_centre(spark, sf001):

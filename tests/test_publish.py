@@ -95,7 +95,9 @@ def test_backfill_snapshots_and_rerun_of_one_date(spark, sf001, tmp_path):
         expected.update(rows_of_spark(features.segments_asof(spark, sf001, as_of_date=d)))
     assert Counter(rows_of_spark(out)) == expected
     again = jobs.segment_backfill(spark, sf001, dates=["2025-05-31"], warehouse_dir=wh)
-    assert Counter(rows_of_spark(again)) == expected
+    assert Counter(rows_of_spark(again)) == Counter(rows_of_spark(features.segments_asof(spark, sf001, as_of_date="2025-05-31")))
+    stored = Warehouse(spark, wh).read("features", jobs.SNAPSHOTS)
+    assert Counter(rows_of_spark(stored.select(*again.columns))) == expected
 
 
 def test_audience_csv_round_trip(spark, sf001, tmp_path):
@@ -124,16 +126,28 @@ def test_export_job_falls_back_to_preview(spark, sf001, tmp_path):
     assert label["source_label"] == "local seed preview" and label["rows"] == len(preview)
 
 
-def test_full_build_resumes_to_the_same_state(spark, odd, tmp_path):
-    wh = str(tmp_path / "wh")
-    first = sorted(rows_of_spark(full.full_build(spark, odd, now="2025-06-30 12:00:00", warehouse_dir=wh)))
+def test_full_build_resumes_to_the_same_state(spark, odd, tmp_path, monkeypatch):
+    now = "2025-06-30 12:00:00"
+    first = sorted(rows_of_spark(full.full_build(spark, odd, now=now, warehouse_dir=str(tmp_path / "whole"))))
     assert len(first) == 13 + 40
-    state = [p for p in (tmp_path / "wh" / "_build").iterdir()][0]
-    markers = sorted(state.iterdir())
-    for marker in markers[len(markers) // 2:]:
-        os.remove(marker)
-    second = sorted(rows_of_spark(full.full_build(spark, odd, now="2025-06-30 12:00:00", warehouse_dir=wh)))
-    assert second == first
+    stopped = str(tmp_path / "stopped")
+    spark.conf.set("audiencelab.now", now)
+    check = full.check_frame
+    calls = []
+
+    def stop_at_the_tenth(*args):
+        calls.append(args)
+        if len(calls) == 10:
+            raise KeyboardInterrupt
+        return check(*args)
+
+    monkeypatch.setattr(full, "check_frame", stop_at_the_tenth)
+    with pytest.raises(KeyboardInterrupt):
+        full.full_build(spark, odd, warehouse_dir=stopped)
+    spark.conf.unset("audiencelab.now")
+    # The stopped run goes on at its own clock, without repeating what it had finished.
+    assert sorted(rows_of_spark(full.full_build(spark, odd, warehouse_dir=stopped))) == first
+    assert Warehouse(spark, stopped).versions("staging", "stg_customers") == [0]
     statuses = {r[0]: r[2] for r in first}
     assert statuses["stg_customers"] == "success"
     assert statuses["unique.stg_customers.customer_id"] == "fail"
@@ -165,8 +179,21 @@ def test_full_build_runs_everything_on_clean_input(spark, tmp_path):
     spark.createDataFrame(
         [("Email newsletters and offers", "PP_011", "Consent")], "name string, purpose_code string, legal_ground string"
     ).write.parquet(f"{base}/consent_purpose_code.parquet")
-    out = {r[0]: (r[2], r[3]) for r in rows_of_spark(
-        full.full_build(spark, base, now="2025-06-30 12:00:00", warehouse_dir=str(tmp_path / "wh")))}
+    wh = str(tmp_path / "wh")
+
+    def build():
+        rows = rows_of_spark(full.full_build(spark, base, now="2025-06-30 12:00:00", warehouse_dir=wh))
+        return {r[0]: (r[2], r[3]) for r in rows}
+
+    events = spark.read.parquet(f"{base}/product_events.parquet").collect()
+    schema = spark.read.parquet(f"{base}/product_events.parquet").schema
+    spark.createDataFrame(events * 2, schema).write.mode("overwrite").parquet(f"{base}/product_events.parquet")
+    broken = build()
+    assert broken["unique.stg_product_events.event_id"] == ("fail", 1)
+    assert broken["fct_customer_segments_date"] == ("skipped", None)
+    # Once the source is repaired, the next run checks it afresh.
+    spark.createDataFrame(events, schema).write.mode("overwrite").parquet(f"{base}/product_events.parquet")
+    out = build()
     assert all(status in ("success", "pass") for status, _ in out.values())
     assert out["fct_customer_segments_date"] == ("success", 1)
     assert out["shared_fct_customer_segments"] == ("success", 1)
@@ -224,8 +251,21 @@ def test_malformed_csv_fails_the_read(spark, tmp_path, line):
     folder.mkdir()
     header = "event_id,customer_id,event_type,event_ts,event_properties"
     (folder / "part-0.csv").write_text(f'{header}\n"evt_0","CUST_000002","login","2025-06-01 00:00:00.000000",""\n{line}\n')
+    events = read_csv(spark, str(folder), PRODUCT_EVENTS)
+    for use in (events.collect, events.count, events.select("event_id").collect):
+        with pytest.raises(Exception, match="(?i)malformed|header|parse"):
+            use()
+
+
+def test_line_breaks_in_text_survive_when_asked_for(spark, tmp_path):
+    from audiencelab.sources.csv import read_csv, write_csv
+
+    # made-up rows for the test
+    df = spark.createDataFrame([(1, "a\nb"), (2, "c\r\nd"), (3, 'e "f",\n')], "id int, text string")
+    write_csv(df, str(tmp_path / "t"))
+    assert sorted(rows_of_spark(read_csv(spark, str(tmp_path / "t"), df.schema, line_breaks=True))) == sorted(rows_of_spark(df))
     with pytest.raises(Exception):
-        read_csv(spark, str(folder), PRODUCT_EVENTS).collect()
+        read_csv(spark, str(tmp_path / "t"), df.schema).collect()
 
 
 def test_quoted_json_and_empty_strings_survive_csv(spark, tmp_path):
