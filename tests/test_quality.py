@@ -142,3 +142,20 @@ def test_grouped_suite_equals_checks_one_by_one(spark, odd):
     ]
     grouped = [tuple(r)[:4] for r in jobs.dq_suite(spark, odd, now=NOW).collect()]
     assert sorted(grouped, key=repr) == sorted(one_by_one, key=repr)
+
+
+def test_metric_ranges_equal_a_recount_of_both_tables(spark, sf001):
+    from audiencelab.plans.features import jobs as features
+
+    tables = {
+        "int_customer_metrics": features.customer_metrics_live(spark, sf001, now=NOW),
+        "int_customer_metrics_date": features.customer_metrics_asof(spark, sf001),
+    }
+    expected = [
+        (name, r["customer_id"])
+        for name, rows in tables.items()
+        for r in rows.collect()
+        if max(r["active_days_last_14_days"], r["active_days_prior_14_days"]) > 14 or r["campaign_open_rate_last_60_days"] > 1
+    ]
+    got = [tuple(r) for r in jobs.dq_metric_ranges(spark, sf001, now=NOW).collect()]
+    assert sorted(got) == sorted(expected) != []
