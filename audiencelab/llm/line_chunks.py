@@ -1,12 +1,13 @@
 """Removes passages of several lines that other documents have, too.
 
 A passage is found wherever it stands, as its chunks are defined by content
-alone: at each line one chunk starts and one ends, and each is as long as it
-takes to hold ``MIN_CHARS`` characters (one to thirteen lines). A
+alone: at each line one chunk starts and one ends, and each grows line by line
+until it holds ``MIN_CHARS`` characters, however short the lines are. A
 rolling hash over the hashes of its lines identifies a chunk. Chunks whose
 hash occurs more than once are compared byte by byte, and all but the first
 are removed. Chunks overlap, so a repeated passage goes with its first and
-last line. Blank lines neither start nor end a chunk.
+last line, and lines pasted over and over in one text stay once. Blank lines
+neither start nor end a chunk.
 
 All steps are DataFrame operations. Only hashes are shuffled to find
 repetitions; counts are summed up before the shuffle, and joins on common
@@ -23,16 +24,42 @@ from audiencelab.session import new_work_dir
 #: Shorter passages, such as licence lines and headings, are left alone.
 MIN_CHARS = 160
 
-_LONG_ENOUGH = "aggregate(slice(lines.n, {start}, w), 0L, (a, b) -> a + b) >= {chars}"
+#: Most chunks hold enough characters within so many lines; only the others look at more.
+_FEW_LINES = 8
+_WIDTH = """
+aggregate({lines}.n, struct(0L AS n, 0 AS w),
+  (a, n) -> IF(a.n >= {chars}, a, struct(a.n + n AS n, a.w + 1 AS w)), a -> IF(a.n >= {chars}, a.w, NULL))
+"""
 _CHUNKS = """
-flatten(transform(sequence(1, size(lines)), i -> concat(
-  transform(slice(filter(array(1, 2, 3, 5, 8, 13), w -> i + w - 1 <= size(lines) AND {forward}), 1, 1),
-            w -> struct(i AS first, w AS w)),
-  transform(slice(filter(array(1, 2, 3, 5, 8, 13), w -> i - w >= 0 AND {backward}), 1, 1),
-            w -> struct(i - w + 1 AS first, w AS w)))))
+filter(flatten(transform(sequence(1, size(lines)), i -> array(
+  struct(i AS first, {forward} AS w),
+  transform(array({backward}), w -> struct(i - w + 1 AS first, w AS w))[0]))), c -> c.w IS NOT NULL)
+"""
+#: The lines of overlapping spans, each once. Sorted by first line, spans are in the order of their last lines, too.
+_COVERED = """
+flatten(transform(_spans, (s, i) -> CASE
+  WHEN i = 0 OR s.first > _spans[i - 1].last THEN sequence(s.first, s.last)
+  WHEN s.last > _spans[i - 1].last THEN sequence(_spans[i - 1].last + 1, s.last)
+  ELSE slice(array(s.last), 1, 0) END))
 """
 
 
+def _chunks(min_chars: int) -> str:
+    """``first`` and ``w``, the number of lines, of each chunk of ``lines``.
+
+    No line is empty, so ``min_chars`` lines are always enough.
+    """
+
+    def width(lines: str) -> str:
+        tries = (_WIDTH.format(lines=lines.format(most=most), chars=min_chars) for most in (_FEW_LINES, max(min_chars, 1)))
+        return f"coalesce({', '.join(tries)})"
+
+    return _CHUNKS.format(
+        forward=width("slice(lines, i, {most})"),
+        backward=width("reverse(slice(lines, greatest(i - {most} + 1, 1), least(i, {most})))"),
+    )
+
+
 def drop_repeated_chunks(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS
 ) -> DataFrame:
@@ -45,8 +72,9 @@ def drop_repeated_chunks(
     docs = docs.drop("n_lines", "n_removed_lines").withColumn("_row", F.xxhash64(id_col, text_col))
     spans = repeated_spans(docs, id_col, text_col, min_chars)
     gone = spans.groupBy(F.col("id").alias("_id"), F.col("row").alias("_of")).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("_gone")
+        F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_spans")
     )
+    gone = gone.select("_id", "_of", F.expr(_COVERED).alias("_gone"))
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_of"))
     joined = docs.join(gone, same, "left").drop("_row", "_id", "_of")
     split = joined.withColumn("_lines", F.split(text_col, "\n"))
@@ -76,18 +104,12 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_chars: int =
             "length(trim(BOTH ' \t\r' FROM l)) > 0 AS seen)), l -> l.seen)"
         ).alias("lines"),
     ).where("size(lines) > 0")
-    chunks = F.expr(
-        _CHUNKS.format(
-            forward=_LONG_ENOUGH.format(start="i", chars=min_chars),
-            backward=_LONG_ENOUGH.format(start="i - w + 1", chars=min_chars),
-        )
-    )
-    found = lines.withColumn("chunks", chunks).select(
+    found = lines.withColumn("chunks", F.expr(_chunks(min_chars))).select(
         "id",
         "row",
         F.explode(
             F.expr(
-                "array_distinct(transform(chunks, c -> struct(xxhash64(c.w, slice(lines.h, c.first, c.w)) AS hash, "
+                "array_distinct(transform(chunks, c -> struct(xxhash64(c.w, slice(lines, c.first, c.w).h) AS hash, "
                 "lines[c.first - 1].at AS first, lines[c.first + c.w - 2].at AS last)))"
             )
         ).alias("c"),

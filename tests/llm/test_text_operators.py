@@ -83,6 +83,14 @@ def test_repeated_passages_go_and_short_lines_stay(spark):
     assert found == {0: texts[0], 1: "beta\n\nend", 2: "", 3: texts[3], 4: "z", 5: texts[5], 6: texts[6]}
 
 
+def test_repeated_passages_of_very_short_lines_go(spark):
+    items = "\n".join(f"{k}" for k in range(100, 190))
+    texts = [f"first\n{items}\nend", f"second\n{items}\n\nlast", "one\n" + items[:155], "x\n" * 400 + "y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert found == {0: texts[0], 1: "second\n\nlast", 2: texts[2], 3: "x\ny"}
+
+
 def test_token_ids_equal_the_library_and_decode_to_the_text(spark):
     texts = [*filter(None, ODD_TEXTS), "it's  we'll x \x1c\x85 1a2 日本 👍\r\n ", " lead", "trail "]
     library = Tokenizer.from_file(jobs.tokenizer_path())
