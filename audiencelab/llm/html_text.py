@@ -6,6 +6,9 @@ left out, and so are blocks made of links; long blocks with the share of
 function words that prose has are kept. In the second pass the undecided ones,
 such as headings and short paragraphs, take over the label of the nearest
 decided neighbour in the same part of the page, or else that part's own.
+
+Forms and class names mislead where they wrap the page: an article in such a
+wrapper still counts, and a wrapper with most of the page's words is looked into.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ FUNCTION_WORDS = frozenset(
 MIN_PROSE_WORDS, MIN_FUNCTION_SHARE, MAX_LINK_SHARE = 12, 0.12, 0.5
 
 UNSEEN = frozenset("script style noscript template title svg math iframe object select textarea button".split())
-LEFT_OUT = frozenset("nav footer aside form menu dialog".split())
+LEFT_OUT = frozenset("nav footer aside menu dialog".split())
 MAIN = frozenset("article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,18 +41,21 @@ BLOCKS = (
         "address blockquote body caption center dd details div dl dt fieldset figcaption figure header hr html legend li "
         "ol p pre section summary table tbody td tfoot th thead tr ul".split()
     )
+    | {"form"}
     | LEFT_OUT
     | MAIN
     | HEADINGS
 )
 #: Words in a class, an id or a role that mark a part of the page as something else than the article.
 OTHER_PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
+    r"(?:^|[\s_-])(?<!has[_-])(?<!with[_-])(?<!no[_-])(ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
     r"disclaimer|footer|form|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|"
     r"promotion|related|replies|reply|respond|search|share|sharing|sidebar|signup|social|sponsor|sponsored|sponsors|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+#: Those of them that name the frame of a page, not a text of its own such as comments.
+FRAMES = frozenset("banner form header masthead menu nav navbar navigation search sidebar toolbar widget".split())
 _TAG = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|$)",
     re.S,
@@ -57,41 +63,106 @@ _TAG = re.compile(
 _NAMED = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 
+@dataclass
+class Part:
+    """An element whose markup tells what it holds: ``main``, ``article``, ``frame``, ``other`` or ``never``.
+
+    ``words`` outside links and headings, ``headlines`` and ``articles`` include those of inner parts.
+    """
+
+    outer: int
+    kind: str
+    in_main: bool
+    words: int = 0
+    headlines: int = 0
+    articles: int = 0
+
+
 @dataclass
 class Block:
     """``in_article`` is None where the markup does not tell, and ``kept`` where the first pass does not."""
 
     text: str
-    in_article: bool | None
-    kept: bool | None
-    heading: bool
+    linked: int
+    part: int
+    heading: str
+    in_article: bool | None = None
+    kept: bool | None = None
 
 
-def _label(tag: str, attributes: str, outer: bool | None) -> bool | None:
-    """True within the article, False within other parts, None where only the text can tell."""
-    if outer is False or tag in LEFT_OUT or (tag == "header" and not outer):
-        return False
+def _kind(tag: str, attributes: str, in_main: bool) -> str:
+    """The kind of part that the element starts, or nothing."""
+    kind = "never" if tag in LEFT_OUT else tag if tag in MAIN else "frame" if tag == "form" or (tag == "header" and not in_main) else ""
     for name, *values in _NAMED.findall(attributes) if attributes else ():
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role") and tag not in ("html", "body", *MAIN) and OTHER_PARTS.search(value):
-            return False
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return False
-    return True if tag in MAIN else outer
+            return "never"
+        if name in ("class", "id", "role") and kind in ("", "frame") and tag not in ("html", "body"):
+            # Within an article, a header holds the headline.
+            words = {w.lower() for w in OTHER_PARTS.findall(value)} - ({"header"} if in_main else set())
+            kind = "other" if words - FRAMES else "frame" if words else kind
+    return kind
+
+
+def _enter(parts: list[Part], outer: int, tag: str, attributes: str) -> int:
+    """The part that the element belongs to, which may be a new one."""
+    around = parts[outer]
+    if around.kind == "never":
+        return outer
+    in_main = around.in_main or around.kind in MAIN
+    if kind := _kind(tag, attributes, in_main):
+        parts.append(Part(outer, kind, in_main))
+        return len(parts) - 1
+    return outer
+
+
+def _label(parts: list[Part], found: list[Block]) -> None:
+    """Set ``in_article``: True within the article, False within other parts, None where only the text can tell."""
+    for block in found:
+        part = parts[block.part]
+        if block.heading:
+            part.headlines += block.heading == "h1"
+        elif block.linked <= MAX_LINK_SHARE * len(block.text):
+            part.words += len(block.text.split())
+    for part in reversed(parts[1:]):
+        if part.kind != "never":
+            around = parts[part.outer]
+            around.words += part.words
+            around.headlines += part.headlines
+            around.articles += part.articles + (part.kind in MAIN and part.words > 0)
+    page, labels = parts[0], [None]
+    for part in parts[1:]:
+        label = labels[part.outer]
+        if part.kind in MAIN:
+            out = label is False and (part.in_main or (part.kind == "article" and parts[part.outer].kind == "other"))
+            labels.append(not out)
+        else:
+            labels.append(label if _is_wrapper(part, page) else False)
+    for block in found:
+        block.in_article = labels[block.part]
+
+
+def _is_wrapper(part: Part, page: Part) -> bool:
+    """Whether the part holds what the page is about, whatever its name says."""
+    if part.kind == "never" or 2 * part.words <= page.words:
+        return False
+    if part.kind == "other":
+        return part.words == page.words or part.headlines == page.headlines > 0
+    return part.in_main or part.articles > 0 or not page.articles
 
 
 def blocks(page: str) -> list[Block]:
     """All blocks with text, after the first pass."""
     found: list[Block] = []
-    stack: list[tuple[str, bool | None]] = [("", None)]
+    parts = [Part(0, "", False)]
+    stack: list[tuple[str, int]] = [("", 0)]
     texts: list[str] = []
-    linked, in_link, heading, at = 0, False, False, 0
+    linked, in_link, heading, at = 0, False, "", 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join("".join(texts).split()):
-            in_article = stack[-1][1]
-            found.append(Block(text, in_article, _first_pass(text, linked, in_article, heading), heading))
+            found.append(Block(text, linked, stack[-1][1], heading))
         texts.clear()
         linked = 0
 
@@ -114,24 +185,26 @@ def blocks(page: str) -> list[Block]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
             if depth or name in BLOCKS:
                 close()
-                heading = heading and name not in HEADINGS
+                heading = "" if name in HEADINGS else heading
             if depth:
                 del stack[depth:]
         elif name and name not in VOID or name == "hr":
-            in_article = _label(name, tag[3], stack[-1][1])
             if name in BLOCKS:
                 close()
                 if stack[-1][0] == "p" or name == stack[-1][0] == "li":
                     stack.pop()
-                    in_article = _label(name, tag[3], stack[-1][1])
-                heading = name in HEADINGS
-            elif in_article is stack[-1][1]:
-                continue
-            else:
+                heading = name if name in HEADINGS else ""
+            part = _enter(parts, stack[-1][1], name, tag[3])
+            if name not in BLOCKS:
+                if part == stack[-1][1]:
+                    continue
                 close()
             if name not in VOID:
-                stack.append((name, in_article))
+                stack.append((name, part))
     close()
+    _label(parts, found)
+    for block in found:
+        block.kept = _first_pass(block.text, block.linked, block.in_article, bool(block.heading))
     return found
 
 

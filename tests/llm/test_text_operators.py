@@ -165,6 +165,16 @@ def test_main_text_leaves_out_other_parts():
     assert html_text.main_text(None) == html_text.main_text("<p") == html_text.main_text("<div '>") == ""
 
 
+def test_wrappers_do_not_hide_the_article():
+    prose = "This is the text of the page, and it is long enough to be told from a menu."
+    comments = f'<div id="comments"><article class="comment"><p>{prose}</p></article></div>'
+    for start, end in (("<form>", "</form>"), ('<div class="page has-sidebar">', "</div>"), ('<div class="header">', "</div>")):
+        assert html_text.main_text(f"{start}<nav>Menu</nav><article><h1>Head</h1><p>{prose}</p></article>{comments}{end}") == f"Head\n{prose}"
+        assert html_text.main_text(f"{start}<nav>Menu</nav><h1>Head</h1><p>{prose}</p>{end}") == f"Head\n{prose}"
+    assert html_text.main_text(f'<article><div class="entry-header"><h1>Head</h1></div><p>{prose}</p></article>') == f"Head\n{prose}"
+    assert html_text.main_text(f'<main><h1>Head</h1><p>Short.</p>{comments}</main>') == "Head\nShort."
+
+
 def test_window_search_equals_brute_force():
     rng = np.random.default_rng(1)
     say = lambda n: " ".join(rng.choice(list("abcd"), n))
