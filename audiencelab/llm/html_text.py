@@ -32,6 +32,7 @@ FUNCTION_WORDS = frozenset(
 MIN_PROSE_WORDS, MIN_FUNCTION_SHARE, MAX_LINK_SHARE = 12, 0.12, 0.5
 
 UNSEEN = frozenset("script style noscript template title svg math iframe object select textarea button".split())
+SELF_CLOSING = frozenset("svg math".split())
 LEFT_OUT = frozenset("nav footer aside menu dialog".split())
 MAIN = frozenset("article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -174,6 +175,8 @@ def blocks(page: str) -> list[Block]:
         if not tag:
             break
         at, ends, name = tag.end(), bool(tag[1]), (tag[2] or "").lower()
+        if name in SELF_CLOSING and not ends and tag[3].endswith("/"):
+            continue
         if name in UNSEEN and not ends:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)

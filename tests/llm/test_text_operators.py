@@ -175,6 +175,11 @@ def test_wrappers_do_not_hide_the_article():
     assert html_text.main_text(f'<main><h1>Head</h1><p>Short.</p>{comments}</main>') == "Head\nShort."
 
 
+def test_text_after_a_self_closed_icon_stays():
+    page = '<article><p>One <svg class="icon"/>two <math/>three</p><p>Four <svg><text>no</text></svg>five</p></article>'
+    assert html_text.main_text(page) == "One two three\nFour five"
+
+
 def test_window_search_equals_brute_force():
     rng = np.random.default_rng(1)
     say = lambda n: " ".join(rng.choice(list("abcd"), n))
