@@ -1,9 +1,11 @@
 """The main text of web pages, by rules on blocks in two passes.
 
 A page falls into blocks at its block-level tags. The first pass decides the
-clear cases: what stands in a menu, footer, advert, form or comment section is
-left out, and so are blocks made of links; long blocks with the share of
-function words that prose has are kept. In the second pass the undecided ones,
+clear cases: the article is kept whole, and what stands in a menu, footer,
+advert, form or comment section is left out. Where the markup does not tell,
+blocks made of links are left out, and long blocks with the share of function
+words that prose has are kept; if most of the long text has few of the known
+function words, the page is in another language and all of it is kept. In the second pass the undecided ones,
 such as headings and short paragraphs, take over the label of the nearest
 decided neighbour in the same part of the page, or else that part's own.
 
@@ -57,6 +59,8 @@ OTHER_PARTS = re.compile(
 )
 #: Those of them that name the frame of a page, not a text of its own such as comments.
 FRAMES = frozenset("banner form header masthead menu nav navbar navigation search sidebar toolbar widget".split())
+#: Letters of scripts without spaces between words; two of them count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 _TAG = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|$)",
     re.S,
@@ -206,19 +210,33 @@ def blocks(page: str) -> list[Block]:
                 stack.append((name, part))
     close()
     _label(parts, found)
-    for block in found:
-        block.kept = _first_pass(block.text, block.linked, block.in_article, bool(block.heading))
+    _first_pass(found)
     return found
 
 
-def _first_pass(text: str, linked: int, in_article: bool | None, heading: bool) -> bool | None:
-    if in_article is False or (linked > MAX_LINK_SHARE * len(text) and not heading):
-        return False
-    words = text.lower().split()
-    if len(words) < MIN_PROSE_WORDS:
-        return None
-    share = sum(w.strip(".,;:!?\"'()") in FUNCTION_WORDS for w in words) / len(words)
-    return True if share >= MIN_FUNCTION_SHARE else None if in_article else False
+def _first_pass(found: list[Block]) -> None:
+    """Set ``kept`` where the markup, the links or the words decide."""
+    known, unknown, open_blocks = 0, 0, []
+    for block in found:
+        block.kept = block.in_article
+        if block.kept is not None:
+            continue
+        if block.linked > MAX_LINK_SHARE * len(block.text) and not block.heading:
+            block.kept = False
+            continue
+        words = block.text.lower().split()
+        count = len(words) if block.text.isascii() else max(len(words), len(_UNSPACED.findall(block.text)) // 2)
+        if count < MIN_PROSE_WORDS:
+            continue
+        if sum(w.strip(".,;:!?\"'()") in FUNCTION_WORDS for w in words) >= MIN_FUNCTION_SHARE * len(words):
+            block.kept = True
+            known += count
+        else:
+            open_blocks.append(block)
+            unknown += count
+    if unknown > known:
+        for block in open_blocks:
+            block.kept = True
 
 
 def main_text(page: str | None) -> str:
@@ -231,9 +249,6 @@ def main_text(page: str | None) -> str:
 def _second_pass(block: Block, left: tuple[bool, int] | None, right: tuple[bool, int] | None) -> bool:
     if block.kept is not None:
         return block.kept
-    if block.in_article:
-        # Beyond the ends of an article nothing speaks against a block in it.
-        return any(side is None or side[0] for side in (left, right))
     near = [side for side in ((right,) if block.heading else (left, right)) if side]
     least = min((distance for _, distance in near), default=0)
     return any(kept for kept, distance in near if distance == least)

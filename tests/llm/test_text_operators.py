@@ -180,6 +180,17 @@ def test_text_after_a_self_closed_icon_stays():
     assert html_text.main_text(page) == "One two three\nFour five"
 
 
+def test_links_in_articles_and_other_languages_stay():
+    links = '<p><a href="x">A linked sentence.</a></p><ul><li><a href="y">A source</a></li></ul>'
+    assert html_text.main_text(f"<article><p>Text.</p>{links}</article>") == "Text.\nA linked sentence.\nA source"
+    polish = "Wczoraj wieczorem mieszkańcy miasta spotkali się nad rzeką, żeby wspólnie obejrzeć pokaz sztucznych ogni."
+    russian = "Вчера вечером жители города собрались у реки, чтобы вместе посмотреть большой праздничный салют над водой."
+    chinese = "昨天晚上,城里的居民聚集在河边,一起观看盛大的烟花表演,然后慢慢走回家。"
+    for text in (polish, russian, chinese):
+        page = f'<div><a href="x">Menu</a></div><h1>Title</h1><p>{text}</p><p>{text}</p><div><a href="y">More</a></div>'
+        assert html_text.main_text(page) == f"Title\n{text}\n{text}"
+
+
 def test_window_search_equals_brute_force():
     rng = np.random.default_rng(1)
     say = lambda n: " ".join(rng.choice(list("abcd"), n))
