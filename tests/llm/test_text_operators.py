@@ -7,8 +7,11 @@ import hashlib
 import itertools
 import os
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,6 +46,26 @@ def test_similarity_groups_match_all_pairs(spark, sf0001):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_signatures_with_equal_low_halves_do_not_meet(monkeypatch):
+    class Alike:
+        def __init__(self, percent, common):
+            pass
+
+        def signatures(self, shingles):
+            return np.array([len(shingles) << 40 | 5], np.uint64)
+
+    monkeypatch.setattr(ngram_join, "PartEnum", Alike)
+    met = []
+    for texts in (["a b c d e", "a b c d e f"], ["a b c d e", "f g h i j"]):
+        batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": texts})
+        signed = []
+        for text in range(2):
+            signed += ngram_join._sign(SimpleNamespace(value=None), 80, 5, 4)(iter([batch.slice(text, 1)]))
+        table = pa.Table.from_batches(signed)
+        met.append(ngram_join._meet(table.filter(pc.greater_equal(table["bucket"], 0))).num_rows)
+    assert met == [0, 1]
+
+
 def test_shingles_are_the_distinct_word_windows():
     text = "A b\tc D e f\x0bg a b c d e " * 40 + "é É"
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text))
