@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelab.llm import bpe, decontaminate, html_text, line_chunks, ngram_join, pii, quality_forest, shards, token_files
+from audiencelab.llm import bpe, decontaminate, html_text, line_chunks, ngram_join, pii, quality_forest, shards, simhash_anchors, token_files
 from audiencelab.session import new_work_dir
 
 SHARDS = 40
@@ -106,3 +106,10 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("starts") > 0).alias("contaminated"),
     )
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies that it belongs to."""
+    found = simhash_anchors.near_copies(table(spark, source_dir, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
