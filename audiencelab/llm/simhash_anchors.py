@@ -52,7 +52,9 @@ def near_copies(
     marked = materialize(rows.select("id", simhash(words)("text").alias("fingerprint")))
     first = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
 
-    sent = first.select("fingerprint").mapInArrow(_send(max_bits), "anchor long, fingerprint long")
+    # Each value becomes about 150 rows, so even small files are dealt to all tasks first.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = first.select("fingerprint").repartition(parts, "fingerprint").mapInArrow(_send(max_bits), "anchor long, fingerprint long")
     around = sent.repartition("anchor").sortWithinPartitions("anchor")
     met = materialize(around.mapInArrow(_compare(max_bits), "a long, b long, anchor long, block int"))
     links = met.where("anchor is null").select("a", "b").unionByName(_compare_crowds(met, max_bits))
