@@ -9,6 +9,7 @@ rule that cannot be evaluated is not reported as a violation.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -73,10 +74,14 @@ def eligible_rule(consent_col: str = "has_consent") -> Column:
     return is_active() & F.col(consent_col)
 
 
-def high_value_rule(rules: SegmentRules, gate: Column) -> Column:
+def plan_is(names: Sequence[str]) -> Column:
+    return F.col("subscription_plan").isin(list(names))
+
+
+def high_value_rule(rules: SegmentRules, gate: Column, on_plan: Callable[[Sequence[str]], Column] = plan_is) -> Column:
     return (
         gate
-        & (F.col("subscription_plan") == rules.high_value_plan)
+        & on_plan([rules.high_value_plan])
         & (F.col(rules.high_value_activity) >= rules.high_value_min_activity)
         & (F.col("campaign_open_rate_last_60_days") > rules.high_value_min_rate)
     )
@@ -86,10 +91,10 @@ def at_risk_rule(rules: SegmentRules, gate: Column) -> Column:
     return gate & F.col("days_since_last_activity").between(rules.dormant_min_days, rules.dormant_max_days)
 
 
-def upgrade_rule(rules: SegmentRules, gate: Column) -> Column:
+def upgrade_rule(rules: SegmentRules, gate: Column, on_plan: Callable[[Sequence[str]], Column] = plan_is) -> Column:
     return (
         gate
-        & F.col("subscription_plan").isin(list(rules.upgrade_plans))
+        & on_plan(rules.upgrade_plans)
         & (F.col("logins_last_30_days") >= rules.upgrade_min_logins)
         & (F.col("support_tickets_last_90_days") == 0)
     )
@@ -114,14 +119,20 @@ def declining_rule(rules: SegmentRules, gate: Column) -> Column:
     return gate & (prior > 0) & (F.col("active_days_last_14_days") < prior * F.lit(rules.declining_ratio))
 
 
-def segment_flags(rules: SegmentRules, anchor: dt.datetime | None, gate: Column | None = None) -> dict[str, Column]:
+def segment_flags(
+    rules: SegmentRules,
+    anchor: dt.datetime | None,
+    gate: Column | None = None,
+    on_plan: Callable[[Sequence[str]], Column] = plan_is,
+) -> dict[str, Column]:
     """The five segment flags. ``gate`` is what every non-winback flag requires
-    (active status in the marts; eligibility in the explorer preview)."""
+    (active status in the marts; eligibility in the explorer preview).
+    ``on_plan`` tells whether the row's customer has one of the named plans."""
     gate = is_active() if gate is None else gate
     return {
-        "is_high_value_engaged": flag(high_value_rule(rules, gate)),
+        "is_high_value_engaged": flag(high_value_rule(rules, gate, on_plan)),
         "is_at_risk_dormant": flag(at_risk_rule(rules, gate)),
-        "is_upgrade_candidate": flag(upgrade_rule(rules, gate)),
+        "is_upgrade_candidate": flag(upgrade_rule(rules, gate, on_plan)),
         "is_winback_target": flag(winback_rule(rules, anchor)),
         "is_engagement_declining": flag(declining_rule(rules, gate)),
     }

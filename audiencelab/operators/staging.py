@@ -65,6 +65,12 @@ def stage_consent(raw: DataFrame, pad: bool = False) -> DataFrame:
     )
 
 
+def stage_revocations(raw: DataFrame, pad: bool = False) -> DataFrame:
+    """Withdrawn consents, with ids staged as ``stage_consent`` does."""
+    to_id = padded_id if pad else prefixed_id
+    return raw.select(to_id(F.col("customer_id")).alias("customer_id"), "purpose_code", "revoked_ts")
+
+
 def stage_purposes(raw: DataFrame) -> DataFrame:
     """Project code, name and legal ground unchanged."""
     return raw.select("purpose_code", "name", "legal_ground")

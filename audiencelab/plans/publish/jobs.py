@@ -188,32 +188,6 @@ def mart_merge_rejects(
     return parts[0].unionByName(parts[1])
 
 
-def mart_staleness_report(
-    spark: SparkSession,
-    source_dir: str,
-    dates: Sequence[AsOf] = ("2025-05-31", DEFAULT_AS_OF_DATE),
-    warehouse_dir: str | None = None,
-) -> DataFrame:
-    """Published mart rows that a fresh build at the latest date would not produce."""
-    wh = warehouse_at(spark, warehouse_dir)
-    build = AudienceBuild.from_dir(spark, source_dir)
-    mart = _merge_runs(build, wh, [as_of_anchor(d) for d in dates], m.ASOF, ASOF_MART)
-    fresh = build.segments(as_of_anchor(dates[-1])).select("customer_id").distinct()
-    stale = mart.join(fresh, "customer_id", "left_anti").select("customer_id", "as_of_timestamp")
-    status = build.customers.groupBy("customer_id").agg(F.min("subscription_status").alias("current_status"))
-    consenting = build.consenting("any").withColumn("_c", F.lit(True))
-    return (
-        stale.join(status, "customer_id", "left")
-        .join(consenting, "customer_id", "left")
-        .select(
-            "customer_id",
-            "as_of_timestamp",
-            "current_status",
-            F.coalesce(F.col("_c"), F.lit(False)).alias("consenting_now"),
-        )
-    )
-
-
 def sink_merge_upsert(
     spark: SparkSession, target: DataFrame | None, source: DataFrame, keys: Sequence[str], table: str, wh: Warehouse
 ) -> DataFrame:

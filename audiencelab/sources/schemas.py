@@ -67,6 +67,25 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "consent_purpose_code": CONSENT_PURPOSE_CODE,
 }
 
+# What was held earlier: status periods and withdrawn consents. Only jobs that look back read these.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    "customer_status_history": T.StructType(
+        [
+            T.StructField("customer_id", T.StringType()),
+            T.StructField("status", T.StringType()),
+            T.StructField("valid_from", T.DateType()),
+            T.StructField("valid_to", T.DateType()),
+        ]
+    ),
+    "consent_revocations": T.StructType(
+        [
+            T.StructField("customer_id", T.StringType()),
+            T.StructField("purpose_code", T.StringType()),
+            T.StructField("revoked_ts", T.TimestampNTZType()),
+        ]
+    ),
+}
+
 # Staged purpose lookup puts the key first.
 STAGED_PURPOSES = T.StructType(
     [

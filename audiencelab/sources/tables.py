@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audiencelab.sources.schemas import RAW_SCHEMAS
+from audiencelab.sources.schemas import HISTORY_SCHEMAS, RAW_SCHEMAS
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -15,7 +15,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     Only the columns a later ``select`` keeps are read: Parquet scans prune
     columns and take pushed-down filters.
     """
-    schema = RAW_SCHEMAS[name]
+    schema = (RAW_SCHEMAS | HISTORY_SCHEMAS)[name]
     return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -35,10 +35,3 @@ class RawSources:
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RAW_SCHEMAS}
-
-
-def read_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a catalog table (for instance ``features.int_customer_metrics_date``),
-    keeping only ``columns`` so the scan reads nothing else."""
-    df = spark.table(name)
-    return df.select(*columns) if columns else df

@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["customers", "product_events", "campaign_interactions", "consent_registry", "consent_purpose_code"]
+TABLES = ["customers", "product_events", "campaign_interactions", "consent_registry", "consent_purpose_code",
+          "customer_status_history", "consent_revocations"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

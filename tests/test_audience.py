@@ -1,20 +1,107 @@
-"""Audience jobs against expected-result SQL, plus filter variants against a brute-force filter."""
+"""Audience summaries worked out by hand on a small mart, and filter variants against a brute-force filter."""
+
+import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from audiencelab.operators import audience as ops
 from audiencelab.plans.audience import jobs
-from audiencelab.sqltext import available_sql, expected_sql
-from oracle import assert_same, duck, rows_of_spark
+from audiencelab.plans.context import AudienceBuild, as_of_anchor
+from oracle import rows_of_spark
+
+FLAGS = ["is_high_value_engaged", "is_at_risk_dormant", "is_upgrade_candidate", "is_winback_target", "is_engagement_declining"]
+
+
+@pytest.fixture(scope="module")
+def mart(spark):
+    """A small mart, made up for the test. The letters name the segments of a row by their initials."""
+    rows = [
+        ("A", True, "premium", "active", 0.5, 4, "2024-03-31", "he"),
+        ("B", True, "premium", "active", 0.25, 2, "2024-03-01", "a"),
+        ("B", True, "basic", "active", 0.0, 0, "2024-03-01", "u"),
+        ("C", True, "basic", "active", 0.25, 6, "2024-04-01", ""),
+        ("D", True, None, None, 1.5, 8, None, "au"),
+        ("E", False, "trial", "churned", 1.0, 9, "2024-03-01", "hauwe"),
+    ]
+    rows = [(*row[:6], row[6] and dt.date.fromisoformat(row[6]), *[initial in row[7] for initial in "hauwe"]) for row in rows]
+    schema = "customer_id string, is_eligible boolean, subscription_plan string, subscription_status string, campaign_open_rate_last_60_days double, active_days_last_14_days long, signup_date date"
+    return spark.createDataFrame(rows, schema + "".join(f", {flag} boolean" for flag in FLAGS))
+
+
+def test_headline_numbers(mart):
+    assert rows_of_spark(ops.kpis(ops.audience(mart))) == [(4, 0.25, 0.5, 3.0)]
+    assert rows_of_spark(ops.kpis(ops.audience(mart, plans=["basic"], min_open_rate=0.1))) == [(1, 0.25, 0.0, 6.0)]
+    assert rows_of_spark(ops.kpis(ops.audience(mart, segment="is_at_risk_dormant"))) == [(1, 0.25, 1.0, 2.0)]
+    by_plan = {row[0]: row[1:] for row in rows_of_spark(ops.kpis_by_plan(mart))}
+    assert by_plan == {
+        "premium": (2, 0.375, 3.0, 1, 1, 0, 0, 1),
+        "basic": (2, 0.125, 3.0, 0, 0, 1, 0, 0),
+        None: (1, 1.5, 8.0, 0, 1, 1, 0, 0),
+    }
+
+
+def test_facets_are_those_of_eligible_rows(mart):
+    assert rows_of_spark(ops.facets(mart)) == [("subscription_plan", "basic"), ("subscription_plan", "premium"), ("subscription_status", "active")]
+
+
+def test_reach_and_overlap_count_eligible_customers(mart):
+    assert [row[1] for row in rows_of_spark(ops.reach(mart))] == [1, 2, 2, 0, 1]
+    pairs = {(a, b): n for a, b, n in rows_of_spark(ops.overlap(mart))}
+    assert len(pairs) == 15
+    assert {pair: n for pair, n in pairs.items() if n} == {
+        ("high_value_engaged", "high_value_engaged"): 1,
+        ("engagement_declining", "high_value_engaged"): 1,
+        ("engagement_declining", "engagement_declining"): 1,
+        ("at_risk_dormant", "at_risk_dormant"): 2,
+        ("at_risk_dormant", "upgrade_candidate"): 1,
+        ("upgrade_candidate", "upgrade_candidate"): 2,
+    }
 
-PKG = "audiencelab.plans.audience"
+
+def test_cohorts_by_signup_month(mart):
+    found = {row[:2]: row[2:] for row in rows_of_spark(ops.cohorts(mart.where("is_eligible")))}
+    assert found == {
+        ("2024-03-01", "premium"): (2, 1, 1, 0, 0, 1),
+        ("2024-03-01", "basic"): (1, 0, 0, 1, 0, 0),
+        ("2024-04-01", "basic"): (1, 0, 0, 0, 0, 0),
+        (None, None): (1, 0, 1, 1, 0, 0),
+    }
+
+
+def test_transitions_between_two_marts(mart):
+    later = mart.where("customer_id <> 'A'").withColumn("is_at_risk_dormant", F.col("customer_id") == "C")
+    tagged = mart.withColumn("later", F.lit(False)).unionByName(later.withColumn("later", F.lit(True)))
+    found = {row[0]: row[1:] for row in rows_of_spark(ops.transitions(tagged))}
+    assert found == {
+        "high_value_engaged": (0, 1, 1),
+        "at_risk_dormant": (1, 3, 0),
+        "upgrade_candidate": (0, 0, 3),
+        "winback_target": (0, 0, 1),
+        "engagement_declining": (0, 1, 1),
+    }
+
+
+def test_conversion_by_segment(spark, mart):
+    sends = [("A", "x", "delivered"), ("A", "x", "delivered"), ("A", "x", "opened"), ("B", "x", "delivered"), ("B", "x", "clicked"), ("E", "x", "delivered"), ("C", "y", "opened"), (None, "x", "opened"), ("A", None, "opened"), ("A", "y", "sent")]
+    found = ops.conversion_by_segment(mart, spark.createDataFrame(sends, "customer_id string, campaign_id string, interaction_type string"))
+    assert {row[:2]: row[2:] for row in rows_of_spark(found)} == {
+        ("x", "all_eligible"): (2, 1, 1, 0.5, 0.5),
+        ("x", "high_value_engaged"): (1, 1, 0, 1.0, 0.0),
+        ("x", "engagement_declining"): (1, 1, 0, 1.0, 0.0),
+        ("x", "at_risk_dormant"): (1, 0, 1, 0.0, 1.0),
+        ("x", "upgrade_candidate"): (1, 0, 1, 0.0, 1.0),
+        ("y", "all_eligible"): (0, 1, 0, 0.0, 0.0),
+    }
 
 
-@pytest.mark.parametrize("dataset", ["sf001", "odd"])
-@pytest.mark.parametrize("name", available_sql(PKG))
-def test_job_matches_sql(spark, request, dataset, name):
-    source = request.getfixturevalue(dataset)
-    df = getattr(jobs, name)(spark, source)
-    assert_same(df, duck(source), expected_sql(PKG, name))
+def test_jobs_summarise_the_mart_of_their_date(spark, odd):
+    rows = AudienceBuild.from_dir(spark, odd).segments(as_of_anchor("2025-06-30")).collect()
+    members = lambda flag: sum(r[flag] for r in rows)
+    assert [r.customers for r in jobs.segment_reach(spark, odd).collect()] == [members(flag) for flag in FLAGS]
+    shown = [r for r in rows if r.subscription_plan and r.subscription_status]
+    assert jobs.audience_kpis(spark, odd).first().audience_size == len(shown) > 0
+    assert sum(r.eligible for r in jobs.signup_cohort_segments(spark, odd).collect()) == len(rows)
 
 
 def _brute_filter(rows, plans, statuses, min_rate, segment):

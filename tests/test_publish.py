@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from audiencelab.operators.upsert import merge_keyed
 from audiencelab.plans.features import jobs as features
@@ -294,12 +295,19 @@ def test_roots_have_views_of_their_own(spark, sf0001, sf001, tmp_path):
         assert spark.table(f"{Warehouse(spark, root).database('shared')}.people_view").count() == rows
 
 
-def test_merged_and_rejected_rows_are_the_source(spark, sf001, tmp_path):
-    root = str(tmp_path / "wh")
+def test_merged_and_rejected_rows_are_the_source(spark, odd, tmp_path):
+    # Some eligible customers get a second row with another signup date, made up for the test.
+    source, root = tmp_path / "source", str(tmp_path / "wh")
+    source.mkdir()
+    for name in ("product_events", "campaign_interactions", "consent_registry", "consent_purpose_code"):
+        (source / f"{name}.parquet").symlink_to(f"{odd}/{name}.parquet")
+    customers = spark.read.parquet(f"{odd}/customers.parquet")
+    twice = customers.where("customer_id LIKE '%3'").withColumn("signup_date", F.lit("2020-02-02").cast("date"))
+    customers.unionByName(twice).write.parquet(str(source / "customers.parquet"))
     for _ in range(2):  # the second run replaces the rejects of the first
-        rejects = jobs.mart_merge_rejects(spark, sf001, warehouse_dir=root)
+        rejects = jobs.mart_merge_rejects(spark, str(source), warehouse_dir=root)
     runs = Counter((r.mart, str(r.run_ts), r.reason) for r in rejects.collect())
     for date in ("2025-05-31", "2025-06-30"):
-        ids = Counter(r[0] for r in features.segments_asof(spark, sf001, as_of_date=date).select("customer_id").collect())
+        ids = Counter(r[0] for r in features.segments_asof(spark, str(source), as_of_date=date).select("customer_id").collect())
         repeated = sum(n for n in ids.values() if n > 1)
         assert runs["fct_customer_segments_date", f"{date} 00:00:00", "duplicate_key"] == repeated > 0
