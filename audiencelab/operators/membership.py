@@ -75,9 +75,12 @@ def membership_daily(
     known = plans.join(periods, "customer_id").join(consents, "customer_id")
     known = known.join(event_days, "customer_id", "left").join(send_days, "customer_id", "left")
 
+    # Each row becomes one for every date, so the few that there are now are dealt to all tasks first.
+    known = known.repartition(int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
     # Every date once with what was held on it, besides the days on which something happened.
-    dates = F.transform(F.sequence(date_lit(start), date_lit(last)), lambda day: _day(day, status_on(day), consenting_on(day)))
-    days = F.concat(F.coalesce("event_days", F.slice(dates, 1, 0)), F.coalesce("send_days", F.slice(dates, 1, 0)), dates)
+    lead_in = F.transform(F.sequence(date_lit(start), date_lit(first - dt.timedelta(days=1))), lambda day: _day(day))
+    dates = F.transform(F.sequence(date_lit(first), date_lit(last)), lambda day: _day(day, status_on(day), consenting_on(day)))
+    days = F.concat(F.coalesce("event_days", F.slice(lead_in, 1, 0)), F.coalesce("send_days", F.slice(lead_in, 1, 0)), lead_in, dates)
     spread = known.select("customer_id", "plans", F.explode(days).alias("d")).select("customer_id", "plans", "d.*")
     dense = spread.groupBy("customer_id", "plans", "day").agg(
         F.max("held").alias("held"), F.max("has_consent").alias("has_consent"), *[F.sum(c).alias(c) for c in _FIELDS]
