@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencelab.functions import rules as R
-from audiencelab.functions.time import ts_lit
+from audiencelab.functions.time import date_lit, parse_anchor, ts_lit
 
 # Declared value lists of the staged tables and marts.
 ACCEPTED_VALUES = {
@@ -197,3 +198,47 @@ def freshness(sources: dict[str, tuple[DataFrame, str]], now: dt.datetime) -> Da
         .otherwise("error")
     )
     return out.withColumn("status", status)
+
+
+def source_health(
+    sources: dict[str, tuple[DataFrame, str]],
+    first: dt.date,
+    last: dt.date,
+    limits: dict[str, tuple[float, float]],
+    shares: dict[str, float],
+) -> DataFrame:
+    """One row per source and date: volume against the usual one, and the age of the newest row at the day's end.
+
+    ``sources`` maps names to (rows, timestamp column), ``limits`` to the hours
+    after which to warn and to fail, and ``shares`` to the lowest normal share of
+    the usual volume: the median of the same weekday in the four weeks before.
+    Each source is reduced to one row a day before anything else.
+    """
+    grid = F.explode(F.sequence(date_lit(first), date_lit(last))).alias("source_date")
+    parts = []
+    for name, (rows, column) in sources.items():
+        ts = F.col(column)
+        daily = rows.where(ts < ts_lit(parse_anchor(last) + dt.timedelta(days=1))).groupBy(F.to_date(ts).alias("source_date"))
+        daily = daily.agg(F.count("*").alias("row_count"), F.max(ts).alias("newest"))
+        dates = rows.sparkSession.range(1).select(grid, F.lit(0).cast("long").alias("row_count"), F.lit(None).cast("timestamp_ntz").alias("newest"))
+        warn, error = limits[name]
+        settings = [F.lit(name).alias("source"), F.lit(warn * 3600).alias("warn"), F.lit(error * 3600).alias("error"), F.lit(shares[name]).alias("share")]
+        parts.append(daily.unionByName(dates).select(*settings, "*"))
+    days = reduce(DataFrame.unionByName, parts).groupBy("source", "warn", "error", "share", "source_date")
+    days = days.agg(F.sum("row_count").alias("row_count"), F.max("newest").alias("newest"))
+
+    history = Window.partitionBy("source").orderBy(F.unix_date("source_date"))  # one row for each day
+    weeks_ago = [F.coalesce(F.sum("row_count").over(history.rangeBetween(-7 * k, -7 * k)), F.lit(0)) for k in (1, 2, 3, 4)]
+    days = days.withColumns({"weeks": F.sort_array(F.array(*weeks_ago)), "newest": F.max("newest").over(history)})
+    day_end = F.date_add("source_date", 1).cast("timestamp_ntz")
+    age = F.timestamp_diff("SECOND", F.col("newest"), day_end)
+    usual = (F.col("weeks")[1] + F.col("weeks")[2]) / 2
+    return days.where(F.col("source_date") >= date_lit(first)).select(
+        "source",
+        "source_date",
+        "row_count",
+        usual.alias("usual_rows"),
+        age.alias("age_seconds"),
+        F.when(age <= F.col("warn"), "pass").when(age <= F.col("error"), "warn").otherwise("error").alias("status"),
+        (F.col("row_count") < F.col("share") * usual).alias("low_volume"),
+    )

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audiencelab.functions.time import DEFAULT_AS_OF_DATE, month_ends, ts_lit
 from audiencelab.operators import audience as audience_ops
@@ -195,7 +197,8 @@ def sink_merge_upsert(
     if target is not None and not wh.exists("features", table):
         wh.write(target, "features", table)
     current = wh.read("features", table) if wh.exists("features", table) else None
-    merged, rejected = merge_keyed(current, source, keys)
+    # Stored once, so that merged and rejected rows come from the same data.
+    merged, rejected = merge_keyed(current, materialize(source), keys)
     store_rejects(wh, table, rejected, capture_now(spark))
     return wh.write(merged, "features", table)
 
@@ -238,21 +241,24 @@ def segment_backfill(
 ) -> DataFrame:
     """As-of marts at every month end of the history, one snapshot per date.
 
-    All dates come from one scan of each log. The snapshots table is
-    partitioned by date; its next version holds the new snapshots, also where
-    they are empty, and those of all other dates as they were. Returns the
-    snapshots of ``dates``.
+    All dates come from one scan of each log. Each snapshot is a table of its
+    own, so rerunning a date writes no other. Returns the snapshots of ``dates``.
     """
     wh = warehouse_at(spark, warehouse_dir)
     if dates is None:
         dates = [d.isoformat() for d in month_ends("2025-01-31", DEFAULT_AS_OF_DATE)]
     anchors = [as_of_anchor(d) for d in dates]
     marts = AudienceBuild.from_dir(spark, source_dir).segments_at(anchors)
-    snapshots = marts.withColumn("snapshot_date", F.to_date("as_of_timestamp"))
-    named = F.col("snapshot_date").isin([a.date() for a in anchors])
-    if wh.exists("features", SNAPSHOTS):
-        snapshots = snapshots.unionByName(wh.read("features", SNAPSHOTS).where(~named))
-    return wh.write(snapshots, "features", SNAPSHOTS, ["snapshot_date"]).where(named).select(*marts.columns)
+    folder = f"{new_work_dir(spark, 'snapshots')}/marts"
+    marts.withColumn("day", F.to_date("as_of_timestamp")).write.partitionBy("day").parquet(folder)
+    stored = spark.read.schema(T.StructType([*marts.schema, T.StructField("day", T.DateType())])).parquet(folder)
+    written = [wh.write(stored.where(F.col("day") == a.date()).drop("day"), "features", snapshot_table(a)) for a in anchors]
+    return reduce(DataFrame.unionByName, written)
+
+
+def snapshot_table(date: AsOf) -> str:
+    """The table in the feature layer that holds the mart of a date."""
+    return f"{SNAPSHOTS}_{as_of_anchor(date):%Y%m%d}"
 
 
 # --- exports ------------------------------------------------------------------------

@@ -142,6 +142,22 @@ def dq_source_freshness(spark: SparkSession, source_dir: str, now: AsOf | None =
     return q.freshness(sources, capture_now(spark, now))
 
 
+def source_health_daily(
+    spark: SparkSession,
+    source_dir: str,
+    first_date: AsOf = "2025-02-01",
+    last_date: AsOf = "2025-07-14",
+    limits: dict[str, tuple[float, float]] | None = None,
+    shares: dict[str, float] | None = None,
+) -> DataFrame:
+    """Each source's volume and age on every date, against its own limits (hours to warn and to fail) and usual volume."""
+    raw = AudienceBuild.from_dir(spark, source_dir).raw.as_dict()
+    sources = {name: (raw[name], column) for name, column in LOADED_AT.items()}
+    first, last = as_of_anchor(first_date).date(), as_of_anchor(last_date).date()
+    hours = dict.fromkeys(sources, (24, 48)) | (limits or {})
+    return q.source_health(sources, first, last, hours, dict.fromkeys(sources, 0.5) | (shares or {}))
+
+
 def suite_checks() -> list[tuple[str, str, str | None, list[str], object]]:
     """The forty declared checks as (check, table_name, column_name, tables, failures).
 

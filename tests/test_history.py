@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from audiencelab.functions.rules import SEGMENT_FLAGS
 from audiencelab.operators import history
 from audiencelab.plans.context import AudienceBuild
+from audiencelab.plans.features import jobs as features
 from audiencelab.plans.history import jobs
 from audiencelab.sqltext import expected_sql
 from oracle import assert_same, duck
@@ -116,3 +117,27 @@ def test_snapshot_is_stored_for_the_next_run(spark, odd, tmp_path):
             is_open[customer].add(status)
     clear = {c: s - {None} for c, s in by_id.items() if len(s - {None}) == 1}
     assert clear and all(is_open[c] == s for c, s in clear.items())
+
+
+def test_training_rows_are_what_was_known_on_each_date(spark, odd):
+    rows = {(r.customer_id, r.snapshot_date): r for r in jobs.churn_training_set(spark, odd).collect()}
+    left = duck(odd).execute("SELECT customer_id, valid_from FROM customer_status_history WHERE lower(status) = 'churned'").fetchall()
+    leaves = defaultdict(set)
+    for customer, day in left:
+        leaves[customer].add(day)
+    dates = [dt.date(2025, 1, 31), dt.date(2025, 2, 28), dt.date(2025, 3, 31), dt.date(2025, 4, 30), dt.date(2025, 5, 31)]
+    build = AudienceBuild.from_dir(spark, odd)
+    known = {r[0] for r in build.customers.select("customer_id").collect()}
+    assert rows.keys() == {(c, d) for d in dates for c, status in statuses_by_day(odd, d).items() if status == "active" and c in known}
+    for (customer, date), row in rows.items():
+        assert row.churned == any(date < day <= date + 30 * DAY for day in leaves[customer])
+    for date in dates[::4]:
+        metrics = {r.customer_id: r for r in features.customer_metrics_asof_bounded(spark, odd, as_of_date=date).collect()}
+        names = [c for c in metrics_of(rows) if c in next(iter(metrics.values())).asDict()]
+        assert len(names) == 7
+        assert all(row[n] == metrics[c][n] for (c, d), row in rows.items() if d == date for n in names)
+    assert {r.churned for r in rows.values()} == {True, False} and min(r.days_in_status for r in rows.values()) >= 0
+
+
+def metrics_of(rows):
+    return [c for c in next(iter(rows.values())).asDict() if c != "customer_id"]

@@ -97,8 +97,9 @@ def test_backfill_snapshots_and_rerun_of_one_date(spark, sf001, tmp_path):
     assert Counter(rows_of_spark(out)) == expected
     again = jobs.segment_backfill(spark, sf001, dates=["2025-05-31"], warehouse_dir=wh)
     assert Counter(rows_of_spark(again)) == Counter(rows_of_spark(features.segments_asof(spark, sf001, as_of_date="2025-05-31")))
-    stored = Warehouse(spark, wh).read("features", jobs.SNAPSHOTS)
-    assert Counter(rows_of_spark(stored.select(*again.columns))) == expected
+    stored = Warehouse(spark, wh)
+    assert sum((Counter(rows_of_spark(stored.read("features", jobs.snapshot_table(d)))) for d in dates), Counter()) == expected
+    assert [len(stored.versions("features", jobs.snapshot_table(d))) for d in dates] == [1, 2, 1]
 
 
 def test_audience_csv_round_trip(spark, sf001, tmp_path):
