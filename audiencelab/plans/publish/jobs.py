@@ -21,11 +21,14 @@ from pyspark.sql import types as T
 from audiencelab.functions.time import DEFAULT_AS_OF_DATE, month_ends, ts_lit
 from audiencelab.operators import audience as audience_ops
 from audiencelab.operators import metrics as m
+from audiencelab.operators.erasure import keys_to_erase, mark_erased
+from audiencelab.operators.staging import stage_customers
 from audiencelab.operators.upsert import merge_keyed
 from audiencelab.plans.context import AudienceBuild, as_of_anchor, capture_now
 from audiencelab.session import materialize, new_work_dir
 from audiencelab.sources.csv import read_csv, write_csv
 from audiencelab.sources.schemas import RAW_SCHEMAS
+from audiencelab.sources.tables import read_source
 from audiencelab.sources.warehouse import Warehouse
 
 AsOf = str | dt.date | dt.datetime
@@ -35,6 +38,15 @@ LIVE_MART = "fct_customer_segments"
 ASOF_METRICS = "int_customer_metrics_date"
 LIVE_METRICS = "int_customer_metrics"
 SNAPSHOTS = "fct_customer_segments_snapshots"
+# The raw tables with customer data; the one that tells who must be erased comes last.
+PERSONAL_TABLES = (
+    "product_events",
+    "campaign_interactions",
+    "consent_registry",
+    "consent_revocations",
+    "customer_status_history",
+    "customers",
+)
 
 VIEW_SOURCES = {
     "shared_int_customer_metrics": ("features", LIVE_METRICS),
@@ -203,6 +215,48 @@ def sink_merge_upsert(
     return wh.write(merged, "features", table)
 
 
+# --- erasure -----------------------------------------------------------------------
+
+
+def customer_data_erasure(
+    spark: SparkSession,
+    source_dir: str,
+    as_of_date: AsOf = DEFAULT_AS_OF_DATE,
+    requested: Sequence[str] = (),
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Take all rows of erased customers out of the raw tables and whatever was built from them; report counts per raw table.
+
+    Raw tables are read from the warehouse if it has them, else from
+    ``source_dir``, and written there without the erased rows. ``customers``, which
+    tells who must go, is written last, so a stopped run can be repeated. Stored
+    staging and feature tables are written anew only if they hold such rows.
+    Earlier versions of the tables stay until the storage's retention removes them.
+    """
+    wh = warehouse_at(spark, warehouse_dir)
+    read = lambda name: wh.read("raw", name) if wh.exists("raw", name) else read_source(spark, source_dir, name)
+    tables = {name: read(name) for name in PERSONAL_TABLES}
+    keys = materialize(keys_to_erase(stage_customers(tables["customers"]), requested, as_of_anchor(as_of_date).date()))
+    for layer in ("staging", "features"):
+        for name in wh.tables(layer):
+            rows = wh.read(layer, name)
+            if "customer_id" in rows.columns:
+                marked = mark_erased(rows, keys)
+                if not marked.where("_erased").isEmpty():
+                    wh.write(marked.where(~F.col("_erased")).select(rows.columns), layer, name)
+    reports = []
+    for name, rows in tables.items():
+        marked = mark_erased(rows, keys)
+        counts = marked.agg(
+            F.count_if("_erased").alias("erased_rows"),
+            F.count_if(~F.col("_erased")).alias("kept_rows"),
+            F.count_distinct(F.when(F.col("_erased"), F.col("_person"))).alias("erased_customers"),
+        )
+        reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
+        wh.write(marked.where(~F.col("_erased")).select(rows.columns), "raw", name)
+    return reduce(DataFrame.unionByName, reports)
+
+
 # --- views and snapshots ---------------------------------------------------------
 
 

@@ -125,12 +125,16 @@ class Warehouse:
     def attach(self) -> None:
         """Register every published table below the root (after a restart)."""
         for layer in LAYERS:
-            base = self._Path(f"{self.root}/{layer}")
-            if not self._fs.exists(base):
-                continue
-            for status in self._fs.listStatus(base):
-                if status.isDirectory():
-                    self.register(layer, status.getPath().getName())
+            for table in self.tables(layer):
+                self.register(layer, table)
+
+    def tables(self, layer: str) -> list[str]:
+        """Names of the published tables of a layer."""
+        base = self._Path(f"{self.root}/{layer}")
+        if not self._fs.exists(base):
+            return []
+        names = [status.getPath().getName() for status in self._fs.listStatus(base) if status.isDirectory()]
+        return sorted(name for name in names if self.exists(layer, name))
 
     # -- small markers --------------------------------------------------------
 

@@ -1,5 +1,6 @@
 """Writing jobs: versioned layers, keyed merges, views, snapshots, exports and the full build."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -312,3 +313,31 @@ def test_merged_and_rejected_rows_are_the_source(spark, odd, tmp_path):
         ids = Counter(r[0] for r in features.segments_asof(spark, str(source), as_of_date=date).select("customer_id").collect())
         repeated = sum(n for n in ids.values() if n > 1)
         assert runs["fct_customer_segments_date", f"{date} 00:00:00", "duplicate_key"] == repeated > 0
+
+
+def test_erased_customers_leave_every_table(spark, odd, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    jobs.metrics_asof_build(spark, odd, warehouse_dir=wh.root)
+    jobs.segments_asof_merge(spark, odd, dates=["2025-06-30"], warehouse_dir=wh.root)
+    key = lambda raw: raw and raw.strip(" ").lower().removeprefix("cust_").lstrip("0")
+    before = {name: duck(odd).execute(f"SELECT * FROM {name}").fetchall() for name in jobs.PERSONAL_TABLES}
+    place = {"product_events": 1, "campaign_interactions": 1}
+    limit = dt.date(2025, 4, 1)
+    standing = {}
+    for row in before["customers"]:
+        gone = (row[5] or "").lower() == "churned" and row[6] is not None and row[6] < limit
+        standing[key(row[0])] = standing.get(key(row[0]), True) and gone
+    asked = [before["customers"][0][0], f" {key(before['customers'][1][0])} ", "CUST_999999999"]
+    erased = {person for person, gone in standing.items() if gone} | {key(a) for a in asked}
+
+    report = {r.table_name: tuple(r)[1:] for r in jobs.customer_data_erasure(spark, odd, requested=asked, warehouse_dir=wh.root).collect()}
+    for name, rows in before.items():
+        people = [key(row[place.get(name, 0)]) for row in rows]
+        lost = [p for p in people if p in erased]
+        assert report[name] == (len(lost), len(rows) - len(lost), len(set(lost))) and lost
+        left = wh.read("raw", name)
+        assert Counter(rows_of_spark(left)) == Counter(rows_of_spark(spark.createDataFrame([r for r, p in zip(rows, people) if p not in erased], left.schema)))
+    for table in wh.tables("features"):
+        assert not any(key(r[0]) in erased for r in wh.read("features", table).select("customer_id").collect())
+    again = jobs.customer_data_erasure(spark, odd, requested=asked, warehouse_dir=wh.root).collect()
+    assert all(r.erased_rows == 0 and r.kept_rows == report[r.table_name][1] for r in again)
