@@ -27,8 +27,10 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\t-\r \x85\p{Z}\p{L}\p{N}]+"
     rf"|{SPACE}+(?!{VISIBLE})|{SPACE}+"
 )
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Memory of a worker for texts and their ids, each time it is asked for a kind of them.
+REMEMBERED_BYTES = 64 << 20
+#: What an entry takes besides its characters and ids.
+ENTRY_BYTES = 200
 
 
 class Vocabulary:
@@ -94,18 +96,30 @@ def _byte_symbols() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Packed ids by text, computed when first asked for; it starts afresh when full."""
+    """Packed ids by text, computed when first asked for.
+
+    It starts afresh when it holds about ``REMEMBERED_BYTES``; very long texts are not kept.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode, self.left = encode, REMEMBERED_BYTES
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = found = self.encode(key)
+        found = self.encode(key)
+        self.keep(key, found)
         return found
 
+    def keep(self, key: str, found: bytes) -> None:
+        size = ENTRY_BYTES + 2 * len(key) + len(found)
+        if size > REMEMBERED_BYTES // 1000:
+            return
+        if size > self.left:
+            self.clear()
+            self.left = REMEMBERED_BYTES
+        self.left -= size
+        self[key] = found
+
 
 class SpacedOut(Exception):
     """White space beside a space, which belongs to one pre-token."""
@@ -175,6 +189,20 @@ class Codec:
 
         return run.asNondeterministic()(text)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``ids`` and the ``text`` decoded from them, by workers that hold the vocabulary once."""
+        spec = self.spec
+        both = pa.struct([("ids", pa.binary()), ("text", pa.string())])
+
+        @F.arrow_udf(T.StructType().add("ids", "binary").add("text", "string"))
+        def run(texts: pa.Array) -> pa.Array:
+            vocabulary, cache = _worker(spec)
+            packed = [encode_with(cache, vocabulary.splits_at, vocabulary.added, t.as_py() or "") for t in texts]
+            back = [vocabulary.decode(np.frombuffer(p, "<u4").tolist()) for p in packed]
+            return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(back, pa.string())], fields=list(both))
+
+        return run.asNondeterministic()(text)
+
     def decode(self, packed: Column | str) -> Column:
         """The text of packed ids; bytes that are no valid UTF-8 become replacement characters."""
         spec = self.spec

@@ -37,9 +37,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     codec = bpe.Codec(spark, tokenizer_file or tokenizer_path())
-    packed = table(spark, source_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    decoded = packed.select("doc_id", "ids", codec.decode("ids").alias("text"))
-    return decoded.select(
+    both = table(spark, source_dir, "documents").select("doc_id", codec.round_trip("text").alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
