@@ -33,7 +33,9 @@ FUNCTION_WORDS = frozenset(
 )
 MIN_PROSE_WORDS, MIN_FUNCTION_SHARE, MAX_LINK_SHARE = 12, 0.12, 0.5
 
-UNSEEN = frozenset("script style noscript template title svg math iframe object select textarea button".split())
+#: Elements whose text is not shown. The raw ones hold no tags but their own end.
+RAW = frozenset("script style title textarea iframe".split())
+UNSEEN = RAW | frozenset("noscript template svg annotation annotation-xml object select button".split())
 SELF_CLOSING = frozenset("svg math".split())
 LEFT_OUT = frozenset("nav footer aside menu dialog".split())
 MAIN = frozenset("article main".split())
@@ -59,10 +61,16 @@ OTHER_PARTS = re.compile(
 )
 #: Those of them that name the frame of a page, not a text of its own such as comments.
 FRAMES = frozenset("banner form header masthead menu nav navbar navigation search sidebar toolbar widget".split())
+#: Those that also tell what a single heading or paragraph of an article is.
+INSERTED = frozenset(
+    "ad ads advert adverts advertisement cookie cookies disclaimer newsletter notice notices promo promotion sponsor sponsored sponsors".split()
+)
+#: Elements within a line, whose class names speak of looks.
+PHRASES = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
 #: Letters of scripts without spaces between words; two of them count as a word.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 _TAG = re.compile(
-    r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|$)",
+    r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|$)",
     re.S,
 )
 _NAMED = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
@@ -102,9 +110,11 @@ def _kind(tag: str, attributes: str, in_main: bool) -> str:
         name, value = name.lower(), "".join(values)
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             return "never"
-        if name in ("class", "id", "role") and kind in ("", "frame") and tag not in ("html", "body"):
+        if name in ("class", "id", "role") and kind in ("", "frame") and tag not in ("html", "body") and tag not in PHRASES:
             # Within an article, a header holds the headline.
             words = {w.lower() for w in OTHER_PARTS.findall(value)} - ({"header"} if in_main else set())
+            if in_main and (tag == "p" or tag in HEADINGS):
+                words &= INSERTED
             kind = "other" if words - FRAMES else "frame" if words else kind
     return kind
 
@@ -182,8 +192,7 @@ def blocks(page: str) -> list[Block]:
         if name in SELF_CLOSING and not ends and tag[3].endswith("/"):
             continue
         if name in UNSEEN and not ends:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            at = _end_of_unseen(page, at, name, next((tag for tag, _ in reversed(stack) if tag in BLOCKS), ""))
         elif name == "a":
             in_link = not ends
         elif name == "br":
@@ -214,6 +223,21 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def _end_of_unseen(page: str, start: int, name: str, around: str) -> int:
+    """Where the element's text ends: at its end tag, or without one where the block ``around`` it does."""
+    if name in RAW:
+        end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, start)
+        return end.end() if end else len(page)
+    depth = {name: 1, around: 1}
+    for tag in _TAG.finditer(page, start):
+        inner = (tag[2] or "").lower()
+        if inner in depth and not (tag[3] or "").endswith("/"):
+            depth[inner] += -1 if tag[1] else 1
+            if not depth[inner]:
+                return tag.end() if inner == name else tag.start()
+    return start
+
+
 def _first_pass(found: list[Block]) -> None:
     """Set ``kept`` where the markup, the links or the words decide."""
     known, unknown, open_blocks = 0, 0, []

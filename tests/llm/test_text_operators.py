@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import re
+import zlib
 from types import SimpleNamespace
 
 import numpy as np
@@ -31,7 +32,9 @@ def frame(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, row string, n_lines int, component_id string")
 
 
-def test_similarity_groups_match_all_pairs(spark, sf0001):
+@pytest.mark.parametrize("block_shingles", [ngram_join.BLOCK_SHINGLES, 1500])
+def test_similarity_groups_match_all_pairs(spark, sf0001, monkeypatch, block_shingles):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block_shingles)
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
     docs = docs.unionByName(frame(spark, ODD_TEXTS).where("doc_id is not null").distinct().select(F.col("doc_id") + 10**6, "text").toDF("doc_id", "text"))
     sets = {r.doc_id: shingle_set(r.text) for r in docs.collect()}
@@ -46,6 +49,24 @@ def test_similarity_groups_match_all_pairs(spark, sf0001):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
+    # Made-up copies with a few words replaced: some are similar only by way of others.
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 700)
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(f"new{i}" if start <= i < start + width else w for i, w in enumerate(words)) for start in range(0, 90, 6) for width in (0, 2, 9, 14)]
+    texts = [f"{t} {k}" for k, t in enumerate(texts)]
+    sets = [shingle_set(t) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(group[:], 2):
+        shared = len(np.intersect1d(sets[a], sets[b]))
+        if 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts) / 2
+    found = ngram_join.similarity_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_signatures_with_equal_low_halves_do_not_meet(monkeypatch):
     class Alike:
         def __init__(self, percent, common):
@@ -198,6 +219,25 @@ def test_wrappers_do_not_hide_the_article():
     assert html_text.main_text(f'<main><h1>Head</h1><p>Short.</p>{comments}</main>') == "Head\nShort."
 
 
+def test_faulty_markup_loses_no_text():
+    inside = lambda markup: html_text.main_text(f"<nav>Menu</nav><article>{markup}</article><footer>Foot</footer>")
+    assert inside('<p class="a"">First text.</p><p class="b">Second text.</p>') == "First text.\nSecond text."
+    assert inside('<p title="a"b">First text.</p><p>Mid</p><p class="c">Last</p>') == "First text.\nMid\nLast"
+    assert inside('<p title="a > b">One</p>') == "One"
+    for tag in ("button", "select", "object", "svg", "noscript"):
+        assert inside(f"<div><p>One <{tag}>x</p><p>Two</p></div><p>Three <{tag}>y</{tag}> four</p>") == "One\nTwo\nThree four", tag
+    assert inside("<p>One <svg><svg><text>a</text></svg><text>b</text></svg>two</p>") == "One two"
+    assert inside("<div><button><div>Buy</div><div>now</div></button>One</div>") == "One"
+
+
+def test_class_names_do_not_hide_lines_of_an_article():
+    code = '<pre><span class="hljs-comment"># sum</span> a + b</pre>'
+    page = f'<article><h2 class="related">Related work</h2><p class="share">A share of it.</p>{code}<p class="advert">Buy!</p><div class="share">Post</div></article>'
+    assert html_text.main_text(page) == "Related work\nA share of it.\n# sum a + b"
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x=1</annotation></semantics></math>"
+    assert html_text.main_text(f"<article><p>If {formula} holds.</p></article>") == "If x=1 holds."
+
+
 def test_text_after_a_self_closed_icon_stays():
     page = '<article><p>One <svg class="icon"/>two <math/>three</p><p>Four <svg><text>no</text></svg>five</p></article>'
     assert html_text.main_text(page) == "One two three\nFour five"
@@ -261,7 +301,25 @@ def test_page_texts_are_the_articles(spark, sf001):
         assert row.n_chars == len(row.text)
 
 
-def test_digests_follow_from_ids_and_text(spark, sf0001):
-    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+def test_digests_equal_those_of_the_library(spark, sf0001):
+    docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    library = Tokenizer.from_file(jobs.tokenizer_path())
+    ids = {doc: library.encode(text, add_special_tokens=False).ids for doc, text in docs.items()}
+    packed = {doc: np.array(found, "<u4").tobytes() for doc, found in ids.items()}
     for row in jobs.token_round_trip(spark, sf0001).collect():
+        assert (row.n_tokens, row.ids_sha256) == (len(ids[row.doc_id]), hashlib.sha256(packed[row.doc_id]).hexdigest())
         assert row.decoded_sha256 == hashlib.sha256(docs[row.doc_id].encode()).hexdigest()
+    start = 0
+    for row in jobs.tokenized_files(spark, sf0001).orderBy("doc_id").collect():
+        assert (row.start, row.n_tokens) == (start, len(ids[row.doc_id]) + 1)
+        assert row.ids_crc32 == zlib.crc32(packed[row.doc_id] + bytes(4))
+        start += row.n_tokens
+
+
+def test_workers_remember_a_bounded_amount(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 300_000)
+    cache = bpe.Remembered(lambda text: text.encode())
+    for k in range(5000):
+        assert cache[f"{k}"] == b"%d" % k
+        assert len(cache) < 300_000 / bpe.ENTRY_BYTES
+    assert cache["x" * 1000] == b"x" * 1000 and "x" * 1000 not in cache
