@@ -20,7 +20,8 @@ from audiencelab.session import new_work_dir
 
 WINDOW = 10
 #: Benchmark text that is searched for in one pass over the documents; more text takes more passes.
-PASS_BYTES = 16 << 20
+#: A worker's tables take about 120 times as much.
+PASS_BYTES = 2 << 20
 _WORD_BYTES = bytes(b if 48 <= b < 58 or 97 <= b < 123 or b > 127 else b + 32 if 65 <= b < 91 else 32 for b in range(256))
 
 LEAKS = T.StructType(
