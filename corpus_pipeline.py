@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelab.llm import bpe, decontaminate, jobs, line_chunks, ngram_join, quality_forest
-from audiencelab.session import new_work_dir
+from audiencelab.session import materialize, new_work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -24,15 +24,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Texts without passages that earlier documents have; documents of which nothing is left go."""
-    out = line_chunks.drop_repeated_chunks(docs)
+    own = {name: f"_own_{name}" for name in ("n_lines", "n_removed_lines") if name in docs.columns}
+    out = line_chunks.drop_repeated_chunks(docs.withColumnsRenamed(own))
     out = out.where("n_removed_lines = 0 OR text RLIKE '[^ \\\\t\\\\r\\\\n]'").drop("n_lines", "n_removed_lines")
+    out = out.withColumnsRenamed({renamed: name for name, renamed in own.items()})
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of similar documents, the one with the smallest id."""
+    """Of similar documents, the one with the smallest id; of rows that repeat in id and text, one.
+
+    Rows without an id stay.
+    """
     groups = ngram_join.similarity_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups, "doc_id", "left_anti")
+    # Ids hardly ever repeat, so only the rows of those that do are compared.
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

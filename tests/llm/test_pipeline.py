@@ -15,3 +15,18 @@ def test_each_stage_keeps_the_columns_and_drops_only_what_it_must(spark, sf0001)
         again = stage(spark, docs, sf0001)
         assert again.columns == columns
         assert stage(spark, docs.limit(0), sf0001).count() == 0
+
+
+def test_stages_take_odd_rows(spark, sf0001):
+    # Made-up texts: missing, blank, long and repeated ones, with columns named like those of the operators.
+    prose = " ".join(f"word{i}" for i in range(80)) + "."
+    texts = [None, "", " \n", prose, prose, prose + " more", "x y " * 5000, "".join(f"line {i} of a list\n" for i in range(60))]
+    rows = [(i, t, 7, "own", 1) for i, t in enumerate(texts)] + [(3, prose, 7, "own", 1), (None, "no id", 7, "own", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, component_id string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, sf0001)
+        assert out.columns == docs.columns
+        kept = out.collect()
+        assert all(r.n_lines == 7 and r.component_id == "own" for r in kept)
+        if name == "near-duplicate join":
+            assert sorted((r.doc_id for r in kept), key=str) == sorted([0, 1, 2, 3, 6, 7, None], key=str)
