@@ -28,7 +28,7 @@ SPLIT = regex.compile(
     rf"|{SPACE}+(?!{VISIBLE})|{SPACE}+"
 )
 #: Memory of a worker for texts and their ids, each time it is asked for a kind of them.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 120 << 20
 #: What an entry takes besides its characters and ids.
 ENTRY_BYTES = 200
 
