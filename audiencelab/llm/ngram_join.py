@@ -1,9 +1,11 @@
 """Groups of documents whose word shingles overlap, found without comparing all pairs.
 
 Every document's shingle set gets signatures such that similar sets share at
-least one (see ``part_enum``). Sets that share a signature are gathered into
-clusters, and the sets of each cluster are compared exactly. The result has
-every link: signatures only rule out pairs that cannot be similar.
+least one (see ``part_enum``). Many unrelated sets share one as well, so those
+that do are first compared by short profiles, which give a lower bound of how
+many shingles two sets differ in. Only what is left is gathered into clusters,
+and the sets of each cluster are compared exactly. The result has every link:
+signatures and profiles only rule out pairs that cannot be similar.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +23,10 @@ from audiencelab.llm.part_enum import PartEnum
 from audiencelab.llm.shingles import mix, shingle_set
 from audiencelab.session import new_work_dir
 
-#: Rows of the bounded sample that tells which shingles are common, and in how many of them those occur.
-SAMPLE_ROWS, COMMON_IN = 10_000, 3
+#: Shingles are common if one in so many documents has them, and three at least.
+COMMON_ONE_IN = 100
+#: Sets with one signature that one task compares with as many others, by their profiles.
+BLOCK_PROFILES = 10_000
 #: Shingles of a cluster that one task compares with as many others.
 BLOCK_SHINGLES = 1_000_000
 #: Bytes of a signature sent within its bucket: so many that unrelated sets hardly ever meet by chance.
@@ -38,44 +42,40 @@ def similarity_groups(
     Jaccard similarity of at least ``percent`` / 100; ``component_id`` is the
     smallest id reachable by links. NULL and empty texts have no shingles and
     no links. Repeated ids keep a row each. Other columns are ignored.
-
-    The list of common shingles comes from a bounded sample. It steers only how
-    many unrelated sets meet in a cluster, never which links are found.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    common = spark.sparkContext.broadcast(_common_shingles(rows, words))
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_work_dir(spark, "ngram-join")
-
-    id_type = rows.schema["id"].dataType
     schema = T.StructType(
         [
-            T.StructField("id", id_type),
+            T.StructField("id", rows.schema["id"].dataType),
             T.StructField("node", T.LongType()),
             T.StructField("n_shingles", T.LongType()),
-            T.StructField("bucket", T.IntegerType()),
-            T.StructField("left", T.BinaryType()),
-            T.StructField("right", T.BinaryType()),
+            T.StructField("profile", T.BinaryType()),
+            T.StructField("often", T.MapType(T.LongType(), T.LongType())),
         ]
     )
-    rows.mapInArrow(_sign(common, percent, words, buckets), schema).write.parquet(f"{folder}/signed")
-    signed = spark.read.schema(schema).parquet(f"{folder}/signed")
-    members = signed.where("bucket is null").select("id", "node", "n_shingles")
+    rows.mapInArrow(_measure(words), schema).write.parquet(f"{folder}/members")
+    members = spark.read.schema(schema).parquet(f"{folder}/members")
+    known = members.groupBy("node").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n"), F.first("profile").alias("profile"))
 
+    common = spark.sparkContext.broadcast(_common_shingles(members))
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    signed = rows.mapInArrow(_sign(common, percent, words, buckets), "bucket int, left binary, right binary")
+    met = signed.groupBy("bucket").applyInArrow(_meet, "root long, nodes array<long>")
+    met = met.select("root", F.ceil(F.size("nodes") / F.lit(BLOCK_PROFILES)).cast("int").alias("blocks"), F.explode("nodes").alias("node"))
+    # Sets that share many signatures meet as often, and are compared once.
+    met = met.repartition("node").dropDuplicates(["node", "root"]).join(known.select("node", "n", "profile"), "node")
     pairs = "a long, b long"
-    met = signed.where("bucket >= 0").select("bucket", "left", "right").groupBy("bucket").applyInArrow(_meet, pairs)
-    met_in_batch = signed.where("bucket = -1").select("left", "right").mapInArrow(_unpack_pairs, pairs)
-    clusters = connected_components(met.unionByName(met_in_batch))
+    # Most groups are tiny, so a task's call gets many of them; large ones have calls of their own.
+    shared = F.when(F.col("blocks") == 1, F.pmod("root", F.lit(16 * buckets))).otherwise(F.xxhash64("root", "low", "high"))
+    met = _in_blocks(met, "root", "node", "n", "profile", "blocks").withColumn("call", shared).drop("blocks")
+    near = met.groupBy("call").applyInArrow(_compare_profiles(percent), pairs)
+    clustered = connected_components(near).join(known.drop("profile"), "node")
 
-    known = members.groupBy("node").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n"))
-    clustered = clusters.join(known, "node")
     blocks = clustered.groupBy("root").agg(F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = clustered.join(blocks, "root").select("id", "node", "root", own.alias("own"), other)
-    placed = placed.select("id", "node", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    texts = rows.join(placed.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")))
+    placed = _in_blocks(clustered.join(blocks, "root"), "root", "node", F.col("id").alias("of"))
+    texts = rows.join(placed, F.col("id").eqNullSafe(F.col("of")))
     links = texts.select("root", "low", "high", "node", "text").groupBy("root", "low", "high").applyInArrow(
         _compare(percent, words), pairs
     )
@@ -90,18 +90,23 @@ def similarity_groups(
     )
 
 
-def _common_shingles(rows: DataFrame, words: int) -> np.ndarray:
-    total = rows.count()
-    sample = rows.select("text").sample(fraction=min(1.0, SAMPLE_ROWS / max(total, 1)), seed=7)
+def _in_blocks(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """Each row once for every pair of its group's ``blocks`` (``low`` and ``high``) that its own block is in."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    dealt = rows.select(*columns, own, other)
+    return dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(t, words) for t in batch.column(0).to_pylist()]
-            if sets:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["shingle"])
 
-    counted = sample.mapInArrow(split, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_IN)
-    return np.sort(np.array([r[0] for r in counted.select("shingle").collect()], np.int64).view(np.uint64))
+def _common_shingles(members: DataFrame) -> np.ndarray:
+    """Shingles that very many documents have, counted over all of them.
+
+    Sets that have little else in common then do not meet. Each batch of documents
+    has left out what is rare in it, so a count may be too low by half of what is asked for.
+    """
+    least = max(3, members.count() / COMMON_ONE_IN)
+    counted = members.select(F.explode("often").alias("shingle", "n")).groupBy("shingle").agg(F.sum("n").alias("n"))
+    return np.sort(np.array([r[0] for r in counted.where(F.col("n") >= least).collect()], np.int64).view(np.uint64))
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -109,50 +114,64 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles + np.uint64(11)), dtype=np.uint64)]))[0].view(np.int64))
 
 
-def _stars(signatures: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The smallest node of each signature, and each other node with that one."""
-    order = np.lexsort((nodes, signatures))
-    signatures, nodes = signatures[order], nodes[order]
-    first = np.concatenate(([True], signatures[1:] != signatures[:-1])) if len(nodes) else np.zeros(0, bool)
-    leaders = nodes[first][np.cumsum(first) - 1]
-    apart = nodes != leaders
-    edges = np.unique(np.stack([nodes[apart], leaders[apart]], 1), axis=0) if apart.any() else np.zeros((0, 2), np.int64)
-    return signatures[first], nodes[first], edges[:, 0], edges[:, 1]
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many shingles lie in each of 2**k equal ranges of the hashes, up to 255; larger sets have more ranges."""
+    bits = max(5, len(shingles).bit_length() - 3)
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _measure(words: int) -> Callable:
+    """What is known of each set; the first of a batch also gets the counts of shingles that occur often in the batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text, words) for text in batch.column(1).to_pylist()]
+            if not sets:
+                continue
+            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+            often = counts >= max(2, len(sets) / (2 * COMMON_ONE_IN))
+            ends = pa.array([0] + [np.count_nonzero(often)] * len(sets), pa.int32())
+            columns = [
+                batch.column(0),
+                pa.array([_node(s) for s in sets], pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([_profile(s) for s in sets], pa.binary()),
+                pa.MapArray.from_arrays(ends, pa.array(shingles[often].view(np.int64)), pa.array(counts[often], pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "node", "n_shingles", "profile", "often"])
+
+    return run
 
 
 def _sign(common, percent: int, words: int, buckets: int) -> Callable:
+    """The signatures of each batch by bucket (``left``), and the nodes that have them (``right``)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme = PartEnum(percent, common.value)
         for batch in batches:
-            nodes, sizes, signatures = [], [], []
-            seen = set()
+            signatures = {}
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text, words)
                 node = _node(shingles)
-                nodes.append(node)
-                sizes.append(len(shingles))
-                if len(shingles) and node not in seen:
-                    seen.add(node)
-                    signatures.append((node, scheme.signatures(shingles)))
-            count = len(nodes)
-            yield _signed(batch.column(0), nodes, sizes, [None] * count, [None] * count, [None] * count)
+                if len(shingles) and node not in signatures:
+                    signatures[node] = np.unique(scheme.signatures(shingles))
             if not signatures:
                 continue
-            values = np.concatenate([s for _, s in signatures])
-            owners = np.repeat(np.array([n for n, _ in signatures], np.int64), [len(s) for _, s in signatures])
-            values, owners, members, leaders = _stars(values, owners)
+            values = np.concatenate(list(signatures.values()))
+            owners = np.repeat(np.array(list(signatures), np.int64), [len(s) for s in signatures.values()])
+            order = np.argsort(values)
+            values, owners = values[order], owners[order]
             bucket = (values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
             filled = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
             low = _low_bytes(values)
-            yield _signed(
-                pa.nulls(len(filled) + 1, batch.schema.field(0).type),
-                [None] * (len(filled) + 1),
-                [None] * (len(filled) + 1),
-                [*filled, -1],
-                [*(low[cuts[b] : cuts[b + 1]].tobytes() for b in filled), members.tobytes()],
-                [*(owners[cuts[b] : cuts[b + 1]].tobytes() for b in filled), leaders.tobytes()],
-            )
+            columns = [
+                pa.array(filled, pa.int32()),
+                pa.array([low[cuts[b] : cuts[b + 1]].tobytes() for b in filled], pa.binary()),
+                pa.array([owners[cuts[b] : cuts[b + 1]].tobytes() for b in filled], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "left", "right"])
 
     return run
 
@@ -162,39 +181,61 @@ def _low_bytes(signatures: np.ndarray) -> np.ndarray:
     return signatures.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
 
 
-def _signed(ids: pa.Array, nodes: list, sizes: list, buckets: list, left: list, right: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [
-            ids,
-            pa.array(nodes, pa.int64()),
-            pa.array(sizes, pa.int64()),
-            pa.array(buckets, pa.int32()),
-            pa.array(left, pa.binary()),
-            pa.array(right, pa.binary()),
-        ],
-        ["id", "node", "n_shingles", "bucket", "left", "right"],
-    )
-
-
-def _pairs(a: np.ndarray, b: np.ndarray) -> dict[str, pa.Array]:
-    return {"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}
+def _pairs(nodes: np.ndarray, edges: list[tuple[int, int]]) -> pa.Table:
+    a, b = np.array(edges, np.int64).reshape(-1, 2).T
+    return pa.table({"a": pa.array(nodes[a], pa.int64()), "b": pa.array(nodes[b], pa.int64())})
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Nodes that share a signature within one bucket; each batch sent a signature once."""
+    """The different groups of nodes that share a signature within one bucket, and a hash of each."""
     sent = np.frombuffer(b"".join(table.column("left").to_pylist()), np.uint8).reshape(-1, SENT_BYTES)
     signatures = np.zeros((len(sent), 8), np.uint8)
     signatures[:, :SENT_BYTES] = sent
     signatures = signatures.view("<u8")[:, 0]
     nodes = np.frombuffer(b"".join(table.column("right").to_pylist()), np.int64)
-    _, _, members, leaders = _stars(signatures, nodes)
-    return pa.table(_pairs(members, leaders))
+    order = np.lexsort((nodes, signatures))
+    signatures, nodes = signatures[order], nodes[order]
+    # Copies of a text in several batches have sent the same.
+    new = np.ones(len(nodes), bool)
+    new[1:] = (signatures[1:] != signatures[:-1]) | (nodes[1:] != nodes[:-1])
+    signatures, nodes = signatures[new], nodes[new]
+    starts = np.flatnonzero(np.concatenate(([True], signatures[1:] != signatures[:-1])))
+    sizes = np.diff(np.append(starts, len(nodes)))
+    hashes = np.add.reduceat(mix(nodes.view(np.uint64) + np.uint64(29)), starts)
+    starts, sizes, hashes = starts[sizes > 1], sizes[sizes > 1], hashes[sizes > 1]
+    hashes, first = np.unique(hashes, return_index=True)
+    ends = np.cumsum(sizes[first])
+    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[first] - ends + sizes[first], sizes[first])
+    groups = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(nodes[at], pa.int64()))
+    return pa.table({"root": pa.array(hashes.view(np.int64)), "nodes": groups})
+
+
+def _compare_profiles(percent: int) -> Callable:
+    def run(table: pa.Table) -> pa.Table:
+        """Edges that join all sets of each group whose profiles do not rule out that they are similar."""
+        table = table.sort_by([("root", "ascending"), ("low", "ascending"), ("high", "ascending")])
+        keys = np.stack([table.column(name).to_numpy() for name in ("root", "low", "high")])
+        starts = np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(0))))
+        nodes, sizes = table.column("node").to_numpy(), table.column("n").to_numpy()
+        profiles = [np.frombuffer(p, np.uint8) for p in table.column("profile").to_pylist()]
+        edges = []
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(nodes)]):
+            found = _spanning_edges(end - start, _near_profiles(profiles[start:end], sizes[start:end], percent))
+            edges += [(start + a, start + b) for a, b in found]
+        return _pairs(nodes, edges)
+
+    return run
+
 
+def _near_profiles(profiles: list[np.ndarray], sizes: np.ndarray, percent: int) -> Callable[[int], np.ndarray]:
+    ranges = min(map(len, profiles))
+    counts = np.stack([p.reshape(ranges, -1).sum(1, dtype=np.int32) for p in profiles])
 
-def _unpack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members, leaders = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.int64) for k in (0, 1))
-        yield pa.RecordBatch.from_pydict(_pairs(members, leaders))
+    def similar(at: int) -> np.ndarray:
+        apart = np.abs(counts - counts[at]).sum(1)
+        return np.flatnonzero((100 + percent) * apart <= (100 - percent) * (sizes + sizes[at]))
+
+    return similar
 
 
 def _compare(percent: int, words: int) -> Callable:
@@ -207,8 +248,7 @@ def _compare(percent: int, words: int) -> Callable:
                 if _node(shingles) == node:  # else another row with the same id
                     sets[node] = shingles
         nodes = np.array(list(sets), np.int64)
-        edges = link_sets(list(sets.values()), percent)
-        return pa.table(_pairs(nodes[[a for a, _ in edges]], nodes[[b for _, b in edges]]))
+        return _pairs(nodes, link_sets(list(sets.values()), percent))
 
     return run
 
@@ -223,10 +263,21 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     order = np.argsort(column, kind="stable")
     holders, starts = owner[order], np.searchsorted(column[order], np.arange(len(values) + 1))
     ends = np.concatenate(([0], np.cumsum(sizes)))
-    group = np.arange(len(sets))
+
+    def similar(at: int) -> np.ndarray:
+        own = column[ends[at] : ends[at + 1]]
+        shared = np.bincount(np.concatenate([holders[starts[c] : starts[c + 1]] for c in own]), minlength=len(sets))
+        return np.flatnonzero(100 * shared >= percent * (sizes + sizes[at] - shared))
+
+    return _spanning_edges(len(sets), similar)
+
+
+def _spanning_edges(count: int, similar: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """Edges that give the same components as all of ``similar``, which tells the neighbours of one of ``count`` sets."""
+    group = np.arange(count)
     edges = []
     # Two sets of the largest group need no comparison, so its members come last.
-    waiting = set(range(len(sets)))
+    waiting = set(range(count))
     while waiting:
         labels, counts = np.unique(group, return_counts=True)
         largest = labels[np.argmax(counts)]
@@ -234,10 +285,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         if at is None:
             break
         waiting.discard(at)
-        own = column[ends[at] : ends[at + 1]]
-        shared = np.bincount(np.concatenate([holders[starts[c] : starts[c + 1]] for c in own]), minlength=len(sets))
-        similar = np.flatnonzero(100 * shared >= percent * (sizes + sizes[at] - shared))
-        for other in similar:
+        for other in similar(at):
             if group[other] != group[at]:
                 edges.append((at, int(other)))
                 group[group == group[other]] = group[at]

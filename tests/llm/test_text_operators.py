@@ -87,6 +87,25 @@ def test_signatures_with_equal_low_halves_do_not_meet(monkeypatch):
     assert met == [0, 1]
 
 
+def test_sets_that_only_share_a_passage_are_ruled_out_by_their_profiles():
+    rng = np.random.default_rng(5)
+    passage, *rest = (np.sort(rng.integers(0, 2**63, n, np.uint64) * np.uint64(2)) for n in (90, 210, 210, 40))
+    sets = [np.sort(np.concatenate([passage, r])) for r in rest[:2]]
+    sets.append(np.sort(np.concatenate([sets[0][:-5], rest[2]])))
+    table = pa.table(
+        {
+            "root": [7, 7, 7, 8, 8],
+            "low": [0] * 5,
+            "high": [0] * 5,
+            "node": [0, 1, 2, 0, 1],
+            "n": [len(sets[k]) for k in (0, 1, 2, 0, 1)],
+            "profile": [ngram_join._profile(sets[k]) for k in (0, 1, 2, 0, 1)],
+        }
+    )
+    found = ngram_join._compare_profiles(80)(table).to_pylist()
+    assert [{e["a"], e["b"]} for e in found] == [{0, 2}]
+
+
 def test_shingles_are_the_distinct_word_windows():
     text = "A b\tc D e f\x0bg a b c d e " * 40 + "é É"
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text))
