@@ -106,6 +106,14 @@ def test_sets_that_only_share_a_passage_are_ruled_out_by_their_profiles():
     assert [{e["a"], e["b"]} for e in found] == [{0, 2}]
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    # A made-up line in 40 of 2000 texts.
+    texts = [f"t{i} u{i} v{i} w{i} x{i}" + " this line stands here again" * (i % 50 == 0) for i in range(2000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    members = rows.mapInArrow(ngram_join._measure(5), "id long, node long, n_shingles long, profile binary, often map<long,long>")
+    assert list(ngram_join._common_shingles(members)) == list(shingle_set("this line stands here again"))
+
+
 def test_shingles_are_the_distinct_word_windows():
     text = "A b\tc D e f\x0bg a b c d e " * 40 + "é É"
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text))
