@@ -9,6 +9,7 @@ are spread over the dates, after all shuffles, within the partition that holds t
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from audiencelab.operators.standing import consenting_on, status_on
 
 #: The longest window of any rule.
 LONGEST_WINDOW = 90
+#: Customers that one task spreads over all dates; about 110 KB each for 285 dates.
+CUSTOMERS_PER_TASK = 2_000
 _COUNTS = ("logins", "tickets", "active", "delivered", "opened")
 _FIELDS = [c for name in _COUNTS for c in (name, f"{name}_at_midnight")]
 
@@ -75,8 +78,10 @@ def membership_daily(
     known = plans.join(periods, "customer_id").join(consents, "customer_id")
     known = known.join(event_days, "customer_id", "left").join(send_days, "customer_id", "left")
 
-    # Each row becomes one for every date, so the few that there are now are dealt to all tasks first.
-    known = known.repartition(int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+    # Each row becomes one for every date, so the few that there are now are dealt to all tasks first,
+    # and to more tasks where there are more customers, as each one sorts all that it has.
+    tasks = max(int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(customers.count() / CUSTOMERS_PER_TASK))
+    known = known.repartition(tasks, "customer_id")
     # Every date once with what was held on it, besides the days on which something happened.
     lead_in = F.transform(F.sequence(date_lit(start), date_lit(first - dt.timedelta(days=1))), lambda day: _day(day))
     dates = F.transform(F.sequence(date_lit(first), date_lit(last)), lambda day: _day(day, status_on(day), consenting_on(day)))

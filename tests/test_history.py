@@ -1,13 +1,14 @@
 """Jobs that look back, against a day-by-day recount. Rows that are not from the tables are made up for the tests."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from audiencelab.functions.rules import SEGMENT_FLAGS
-from audiencelab.operators import history
+from audiencelab.operators import history, membership as membership_ops
 from audiencelab.plans.context import AudienceBuild
 from audiencelab.plans.features import jobs as features
 from audiencelab.plans.history import jobs
@@ -24,6 +25,14 @@ def membership(spark, odd):
     return {(r.customer_id, r.membership_date): r for r in jobs.segment_membership_daily(spark, odd).collect()}
 
 
+@pytest.mark.parametrize("job", [jobs.segment_retention])
+def test_more_customers_are_dealt_to_more_tasks(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(membership_ops, "CUSTOMERS_PER_TASK", 50)
+    tasks = -(-spark.read.parquet(f"{sf001}/customers.parquet").count() // 50)
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 4 and re.search(rf"hashpartitioning\(customer_id#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
 def statuses_by_day(source, date):
     rows = duck(source).execute(
         "SELECT customer_id, lower(status), valid_from FROM customer_status_history WHERE valid_from <= ? AND (valid_to IS NULL OR valid_to > ?)"
