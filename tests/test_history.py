@@ -25,7 +25,7 @@ def membership(spark, odd):
     return {(r.customer_id, r.membership_date): r for r in jobs.segment_membership_daily(spark, odd).collect()}
 
 
-@pytest.mark.parametrize("job", [jobs.segment_retention])
+@pytest.mark.parametrize("job", [jobs.segment_retention, jobs.segment_membership_daily])
 def test_more_customers_are_dealt_to_more_tasks(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(membership_ops, "CUSTOMERS_PER_TASK", 50)
     tasks = -(-spark.read.parquet(f"{sf001}/customers.parquet").count() // 50)
