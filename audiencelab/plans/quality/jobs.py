@@ -432,10 +432,10 @@ def with_row_numbers(df: DataFrame) -> DataFrame:
 
     Positions come from the scan itself (file path and row index within the
     file); files are ordered by path and offset by the row counts of the
-    files before them. The offsets table has one row per file: adaptive
-    execution broadcasts it when its measured size is under the broadcast
-    threshold and otherwise joins on the file name, where each file's rows
-    meet one offset row.
+    files before them. The offsets table has one row per file. It is stored,
+    so that its size is known and it is broadcast when that is under the
+    threshold; otherwise the join is on the file name, where each file's
+    rows meet one offset row.
     """
     located = df.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index")
@@ -443,7 +443,7 @@ def with_row_numbers(df: DataFrame) -> DataFrame:
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = located.join(offsets, "_file")
+    numbered = located.join(materialize(offsets), "_file")
     return numbered.withColumn("row_number", (F.col("_offset") + F.col("_row_index") + 1).cast("long")).drop(
         "_file", "_row_index", "_offset"
     )
@@ -475,14 +475,16 @@ def quarantine_reasons(build: AudienceBuild) -> dict[str, DataFrame]:
         "purpose_code", "name", "legal_ground", "row_number"
     )
 
+    narrow = build.staged()
     known = build.customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    # Stored, so that the joins below can split the partition of a very active customer.
-    known = materialize(known.withColumn("_known", F.lit(True)))
     codes = build.purposes.select("purpose_code").where(F.col("purpose_code").isNotNull()).distinct()
     codes = codes.withColumn("_code", F.lit(True))
 
-    def repeated(df: DataFrame, key: str) -> DataFrame:
-        return (
+    # The keys that fail are found without the rest of their rows and stored. As their size is
+    # known then, few of them are sent to the whole rows, which are not shuffled for it.
+    def repeated(table: str, key: str) -> DataFrame:
+        df = narrow[table]
+        return materialize(
             df.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.count(F.lit(1)).alias("_n"))
@@ -490,8 +492,12 @@ def quarantine_reasons(build: AudienceBuild) -> dict[str, DataFrame]:
             .select(key, F.lit(True).alias("_dup"))
         )
 
+    def unknown(table: str) -> DataFrame:
+        ids = narrow[table].select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+        return materialize(ids.join(known, "customer_id", "left_anti").withColumn("_orphan", F.lit(True)))
+
     out = {}
-    c = staged["stg_customers"].join(repeated(staged["stg_customers"], "customer_id"), "customer_id", "left")
+    c = staged["stg_customers"].join(repeated("stg_customers", "customer_id"), "customer_id", "left")
     out["stg_customers"] = _flagged(
         c, {"null_key": F.col("customer_id").isNull(), "duplicate_key": F.col("_dup").isNotNull()}
     ).drop("_dup")
@@ -499,7 +505,7 @@ def quarantine_reasons(build: AudienceBuild) -> dict[str, DataFrame]:
         ("stg_product_events", "event_id", ["event_type"]),
         ("stg_campaign_interactions", "interaction_id", ["channel", "interaction_type"]),
     ):
-        df = staged[table].join(repeated(staged[table], key), key, "left").join(known, "customer_id", "left")
+        df = staged[table].join(repeated(table, key), key, "left").join(unknown(table), "customer_id", "left")
         bad = F.lit(False)
         for col in value_cols:
             bad = bad | (F.col(col).isNotNull() & ~F.col(col).isin(q.ACCEPTED_VALUES[(table, col)]))
@@ -508,19 +514,19 @@ def quarantine_reasons(build: AudienceBuild) -> dict[str, DataFrame]:
             {
                 "null_key": F.col(key).isNull() | F.col("customer_id").isNull(),
                 "bad_value": bad,
-                "orphan": F.col("customer_id").isNotNull() & F.col("_known").isNull(),
+                "orphan": F.col("_orphan").isNotNull(),
                 "duplicate_key": F.col("_dup").isNotNull(),
             },
-        ).drop("_dup", "_known")
-    cons = staged["stg_consent_registry"].join(known, "customer_id", "left").join(codes, "purpose_code", "left")
+        ).drop("_dup", "_orphan")
+    cons = staged["stg_consent_registry"].join(unknown("stg_consent_registry"), "customer_id", "left").join(codes, "purpose_code", "left")
     out["stg_consent_registry"] = _flagged(
         cons,
         {
             "null_key": F.col("customer_id").isNull() | F.col("purpose_code").isNull(),
-            "orphan": (F.col("customer_id").isNotNull() & F.col("_known").isNull())
+            "orphan": F.col("_orphan").isNotNull()
             | (F.col("purpose_code").isNotNull() & F.col("_code").isNull()),
         },
-    ).drop("_known", "_code")
+    ).drop("_orphan", "_code")
     out["stg_consent_purpose_code"] = staged["stg_consent_purpose_code"].withColumn(
         "_reasons", F.array().cast("array<string>")
     )

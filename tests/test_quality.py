@@ -127,6 +127,15 @@ def test_quarantine_matches_sql_and_leaves_clean_tables(spark, request, tmp_path
         assert clean == total - len({r for t, r in bad_rows if t == table})
 
 
+def test_quarantine_finds_few_failing_keys_without_shuffling_whole_rows(spark, sf001):
+    from audiencelab.plans.context import AudienceBuild
+
+    flagged = jobs.quarantine_reasons(AudienceBuild.from_dir(spark, sf001))
+    for table in ("stg_customers", "stg_product_events", "stg_campaign_interactions", "stg_consent_registry"):
+        plan = flagged[table]._jdf.queryExecution().executedPlan().toString()
+        assert not any(f"hashpartitioning({key}#" in plan for key in ("customer_id", "event_id", "interaction_id"))
+
+
 def test_grouped_suite_equals_checks_one_by_one(spark, odd):
     from audiencelab.plans.context import AudienceBuild, as_of_anchor
 
