@@ -29,6 +29,8 @@ COMMON_ONE_IN = 100
 BLOCK_PROFILES = 10_000
 #: Shingles of a cluster that one task compares with as many others.
 BLOCK_SHINGLES = 1_000_000
+#: Different hashes of ids that are sent to all tasks at most.
+ID_HASHES = 1 << 20
 #: Bytes of a signature sent within its bucket: so many that unrelated sets hardly ever meet by chance.
 SENT_BYTES = 6
 
@@ -75,7 +77,7 @@ def similarity_groups(
 
     blocks = clustered.groupBy("root").agg(F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = _in_blocks(clustered.join(blocks, "root"), "root", "node", F.col("id").alias("of"))
-    texts = rows.join(placed, F.col("id").eqNullSafe(F.col("of")))
+    texts = split_by_id(rows, placed.select("of"), "id")[0].join(placed, F.col("id").eqNullSafe(F.col("of")))
     links = texts.select("root", "low", "high", "node", "text").groupBy("root", "low", "high").applyInArrow(
         _compare(percent, words), pairs
     )
@@ -90,6 +92,18 @@ def similarity_groups(
     )
 
 
+def split_by_id(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``ids`` (a single column), and those that surely have none.
+
+    Only hashes of the ids are compared, of which there are ``ID_HASHES`` at most, so no row
+    is shuffled. A few other rows are among the first by chance, more of them the more ids there are.
+    """
+    hashed = lambda column: F.pmod(F.xxhash64(column), F.lit(ID_HASHES)).cast("int")
+    listed = F.broadcast(ids.select(hashed(ids.columns[0]).alias("_listed")).distinct())
+    same = hashed(rows[id_col]) == F.col("_listed")
+    return rows.join(listed, same, "left_semi"), rows.join(listed, same, "left_anti")
+
+
 def _in_blocks(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Each row once for every pair of its group's ``blocks`` (``low`` and ``high``) that its own block is in."""
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")

@@ -37,11 +37,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
     Rows without an id stay.
     """
     groups = ngram_join.similarity_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(groups, "doc_id", "left_anti")
-    # Ids hardly ever repeat, so only the rows of those that do are compared.
-    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    groups, repeated = materialize(groups), materialize(repeated)
+    # Such ids are few, so only the rows that may have one are shuffled.
+    listed, others = ngram_join.split_by_id(docs, groups.unionByName(repeated), "doc_id")
+    kept = listed.join(groups, "doc_id", "left_anti")
     again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)
+    kept = kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+    return others.unionByName(kept.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

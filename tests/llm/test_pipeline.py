@@ -1,7 +1,7 @@
 """The corpus pipeline stage by stage."""
 
 import corpus_pipeline
-from audiencelab.llm import jobs
+from audiencelab.llm import jobs, ngram_join
 
 
 def test_each_stage_keeps_the_columns_and_drops_only_what_it_must(spark, sf0001):
@@ -30,3 +30,21 @@ def test_stages_take_odd_rows(spark, sf0001):
         assert all(r.n_lines == 7 and r.component_id == "own" for r in kept)
         if name == "near-duplicate join":
             assert sorted((r.doc_id for r in kept), key=str) == sorted([0, 1, 2, 3, 6, 7, None], key=str)
+
+
+def test_texts_without_copies_are_not_shuffled(spark):
+    rows = [(i, f"made up text number {i} of the test") for i in range(200)] + [(None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = spark.createDataFrame([(3,), (150,), (999,)], "other long")
+    listed, others = ngram_join.split_by_id(docs, ids, "doc_id")
+    assert sorted([*listed.collect(), *others.collect()], key=str) == sorted(docs.collect(), key=str)
+    assert {3, 150} <= {r.doc_id for r in listed.collect()} and others.count() > 190
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and out.count() == len(rows)
