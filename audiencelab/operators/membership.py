@@ -79,8 +79,10 @@ def membership_daily(
     known = known.join(event_days, "customer_id", "left").join(send_days, "customer_id", "left")
 
     # Each row becomes one for every date, so the few that there are now are dealt to all tasks first,
-    # and to more tasks where there are more customers, as each one sorts all that it has.
-    tasks = max(int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(customers.count() / CUSTOMERS_PER_TASK))
+    # and to more tasks where there are more customers, as each one sorts all that it has. With just as many
+    # tasks as the joins have, Spark would leave this step out and merge the small partitions into a few tasks.
+    joined_in = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(joined_in + 1, math.ceil(customers.count() / CUSTOMERS_PER_TASK))
     known = known.repartition(tasks, "customer_id")
     # Every date once with what was held on it, besides the days on which something happened.
     lead_in = F.transform(F.sequence(date_lit(start), date_lit(first - dt.timedelta(days=1))), lambda day: _day(day))

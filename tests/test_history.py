@@ -33,6 +33,16 @@ def test_more_customers_are_dealt_to_more_tasks(spark, sf001, monkeypatch, job):
     assert tasks > 4 and re.search(rf"hashpartitioning\(customer_id#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
 
 
+def test_few_customers_are_not_merged_into_one_task(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.segment_membership_daily(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def statuses_by_day(source, date):
     rows = duck(source).execute(
         "SELECT customer_id, lower(status), valid_from FROM customer_status_history WHERE valid_from <= ? AND (valid_to IS NULL OR valid_to > ?)"
