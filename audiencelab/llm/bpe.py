@@ -36,7 +36,7 @@ ENTRY_BYTES = 200
 class Vocabulary:
     def __init__(self, spec: str) -> None:
         model = json.loads(spec)
-        to_byte = _byte_symbols()
+        to_byte = byte_symbols()
         self.ids = model["model"]["vocab"]
         self.added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
         self.bytes = [b""] * (max([*self.ids.values(), *self.added.values()]) + 1)
@@ -88,7 +88,7 @@ class Vocabulary:
         return b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace")
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -139,14 +139,17 @@ class WordCache(Remembered):
     def encode_piece(self, text: str) -> bytes:
         return b"".join([self.words[word] for word in SPLIT.findall(text)])
 
+    def __missing__(self, word: str) -> bytes:
+        # Letters are one pre-token, and so is one mark after them. Put together from both, such words take no memory.
+        if word and word[-1] in ",.!?;:" and word[:-1].isalpha():
+            return self[word[:-1]] + self.words[word[-1]]
+        return super().__missing__(word)
+
     def _encode_word(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise SpacedOut
-        # Letters are one pre-token, and so is one mark after them.
         if word.isalpha():
-            return self.words[" " + word]
-        if word[-1] in ",.!?;:" and word[:-1].isalpha():
-            return self.words[" " + word[:-1]] + self.words[word[-1]]
+            return self.words.encode(" " + word)
         return self.encode_piece(" " + word)
 
     def encode_text(self, text: str) -> bytes:

@@ -11,6 +11,7 @@ without the rest of a file.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from audiencelab.llm.bpe import WordCache, encode_with
+from audiencelab.llm.bpe import WordCache, byte_symbols, encode_with
 
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 1 << 20
 
@@ -118,11 +119,12 @@ def _tokenizer(spec) -> tuple[Tokenizer, WordCache]:
     key = hash(spec.value)
     if key not in _workers:
         tokenizer = Tokenizer.from_str(spec.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        model, symbols = tokenizer.model, {number: symbol for symbol, number in byte_symbols().items()}
 
-        def encode(text: str) -> bytes:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        def encode(word: str) -> bytes:
+            # Words are split already, so the library's model alone is asked, which takes bytes as symbols.
+            tokens = model.tokenize(word.encode().decode("latin-1").translate(symbols))
+            return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
         cache = WordCache(encode)
         added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)

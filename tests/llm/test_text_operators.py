@@ -350,3 +350,9 @@ def test_workers_remember_a_bounded_amount(monkeypatch):
         assert cache[f"{k}"] == b"%d" % k
         assert len(cache) < 300_000 / bpe.ENTRY_BYTES
     assert cache["x" * 1000] == b"x" * 1000 and "x" * 1000 not in cache
+
+
+def test_words_with_a_mark_take_no_memory_of_their_own():
+    cache = bpe.WordCache(lambda word: f"[{word}]".encode())
+    assert cache.encode_text("so, word, word. word 3rd.") == b"[so][,][ word][,][ word][.][ word][ 3][rd][.]"
+    assert set(cache) == {"word", "3rd."} and " word" not in cache.words
