@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import string
 import struct
 from collections.abc import Callable
 
@@ -137,19 +138,31 @@ class WordCache(Remembered):
         self.words = Remembered(encode_pre_token)
 
     def encode_piece(self, text: str) -> bytes:
-        return b"".join([self.words[word] for word in SPLIT.findall(text)])
+        if text.isalpha():
+            return self.words[text]
+        # Letters after a space are remembered here, as words are, and everything else in the other cache.
+        return b"".join(
+            [self[p[1:]] if p[0] == " " and p[1:].isalpha() else self.words[p] for p in SPLIT.findall(text)]
+        )
 
     def __missing__(self, word: str) -> bytes:
-        # Letters are one pre-token, and so is one mark after them. Put together from both, such words take no memory.
-        if word and word[-1] in ",.!?;:" and word[:-1].isalpha():
-            return self[word[:-1]] + self.words[word[-1]]
+        if word.isalpha():
+            found = self.words.encode(" " + word)
+            self.keep(word, found)
+            return found
+        # Letters are one pre-token, and so are the marks after them. Put together from both, such words take no memory.
+        letters = word.rstrip(string.punctuation)
+        if letters.isalpha():
+            return self[letters] + self.words[word[len(letters) :]]
+        # The last word of a line and the first of the next seldom meet again.
+        last, line_end, following = word.partition("\n")
+        if last and following and not (last[-1].isspace() or following[0].isspace() or following[-1].isspace()):
+            return self[last] + self.words[line_end] + self.encode_piece(following)
         return super().__missing__(word)
 
     def _encode_word(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise SpacedOut
-        if word.isalpha():
-            return self.words.encode(" " + word)
         return self.encode_piece(" " + word)
 
     def encode_text(self, text: str) -> bytes:
@@ -157,7 +170,7 @@ class WordCache(Remembered):
         try:
             if first[-1:].isspace():
                 raise SpacedOut
-            return (self.encode_piece(first) if first else b"") + b"".join([self[w] for w in words])
+            return (self.encode_piece(first) if first else b"") + b"".join(map(self.__getitem__, words))
         except SpacedOut:
             return self.encode_piece(text)
 

@@ -120,10 +120,12 @@ def _tokenizer(spec) -> tuple[Tokenizer, WordCache]:
     if key not in _workers:
         tokenizer = Tokenizer.from_str(spec.value)
         model, symbols = tokenizer.model, {number: symbol for symbol, number in byte_symbols().items()}
+        space = symbols[ord(" ")]
 
         def encode(word: str) -> bytes:
             # Words are split already, so the library's model alone is asked, which takes bytes as symbols.
-            tokens = model.tokenize(word.encode().decode("latin-1").translate(symbols))
+            plain = word.isascii() and word.isprintable()  # only the space has another symbol than itself
+            tokens = model.tokenize(word.replace(" ", space) if plain else word.encode().decode("latin-1").translate(symbols))
             return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
         cache = WordCache(encode)

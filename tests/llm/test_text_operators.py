@@ -356,3 +356,19 @@ def test_words_with_a_mark_take_no_memory_of_their_own():
     cache = bpe.WordCache(lambda word: f"[{word}]".encode())
     assert cache.encode_text("so, word, word. word 3rd.") == b"[so][,][ word][,][ word][.][ word][ 3][rd][.]"
     assert set(cache) == {"word", "3rd."} and " word" not in cache.words
+
+
+def test_words_with_several_marks_or_a_line_end_take_no_memory_of_their_own():
+    cache = bpe.WordCache(lambda word: f"[{word}]".encode())
+    assert cache.encode_text("a word.\nNext word%%% of.\nOther") == b"[a][ word][.][\n][Next][ word][%%%][ of][.][\n][Other]"
+    assert set(cache) == {"word", "of"} and not {" word", " of"} & set(cache.words)
+    assert cache.encode_text("a 3rd word") == b"[a][ 3][rd][ word]"
+
+
+def test_words_beside_any_white_space_and_marks_equal_the_library(spark, tmp_path):
+    texts = ["a b.\nC d", "a b.\n\nC", "a b\n c", "a b\nc\n d", "a \tb\nc", "a b\t\nc", "a it's\n's 'll''", "a é..\nÜ3_ ²,", "a b\n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_files.write_token_files(rows, str(tmp_path / "ids"), jobs.tokenizer_path())
+    library = Tokenizer.from_file(jobs.tokenizer_path())
+    for row in token_files.read_token_files(spark, str(tmp_path / "ids")).collect():
+        assert row.token_ids == [*library.encode(texts[row.doc_id], add_special_tokens=False).ids, 0]
