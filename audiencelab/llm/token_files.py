@@ -11,20 +11,22 @@ without the rest of a file.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from audiencelab.llm.bpe import WordCache, byte_symbols, encode_with
+from audiencelab.llm.bpe import byte_symbols
 
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 1 << 20
+#: Distinct words that the library gets as one text.
+WORDS_A_CALL = 3000
 
 
 def write_token_files(
@@ -57,16 +59,15 @@ def write_token_files(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, cache = _tokenizer(spec)
-        added = {t.content: number for number, t in tokenizer.get_added_tokens_decoder().items()}
-        end, before = end_id.to_bytes(4, "little"), 0
+        encoder, before = _encoder(spec), 0
         for batch in batches:
-            packed = [encode_with(cache, cache.splits_at, added, t or "") + end for t in batch.column("text").to_pylist()]
-            counts = np.array([len(p) // 4 for p in packed], np.int64)
-            ends = np.concatenate(([0], np.cumsum(counts)))
-            ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+            if not batch.num_rows:
+                continue
+            ids, ends = encoder.encode(batch.column("text"), end_id)
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("part"), pa.array(before + ends[:-1]), pa.array(counts), ids], schema.names
+                [batch.column("id"), batch.column("part"), pa.array(before + ends[:-1]), pa.array(np.diff(ends)), lists],
+                schema.names,
             )
             before += int(ends[-1])
 
@@ -108,29 +109,70 @@ def ids_crc32(column: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
 
-_workers: dict[int, tuple[Tokenizer, WordCache]] = {}
+class BatchEncoder:
+    """The ``tokenizers`` library for many texts at once: it encodes each distinct word of them once.
 
+    A space before a visible character always starts a new pre-token, so texts
+    are cut there, and their ids put together from those of their words. Texts
+    with other spaces, or with the string of an added token, are encoded whole.
+    """
 
-def _tokenizer(spec) -> tuple[Tokenizer, WordCache]:
-    """Built once in each Python worker. The library encodes each distinct word once."""
-    import regex
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, spec: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        space = next(symbol for symbol, number in byte_symbols().items() if number == ord(" "))
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[number for token, number in vocabulary.items() if token.startswith(space)]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<i4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and where each text begins and the last one ends."""
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, " ")
+        words, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        distinct, first = words.dictionary.to_numpy(zero_copy_only=False), bounds[:-1]
+        cut_wrongly = np.array([not w or w[0].isspace() for w in distinct], bool)
+        wrong = cut_wrongly[entries := words.indices.to_numpy().astype(np.int64)]
+        wrong[first] = False
+        whole = np.logical_or.reduceat(wrong, first)
+        for content in self.added:
+            whole |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+
+        # One entry for each distinct word, then for the beginning of each text, the end id, and nothing.
+        plain = distinct[~cut_wrongly].tolist()
+        joined = [" " + " ".join(plain[k : k + WORDS_A_CALL]) for k in range(0, len(plain), WORDS_A_CALL)]
+        of_words = np.concatenate([np.empty(0, "<i4"), *self._ids(joined)])
+        sizes = np.zeros(len(distinct), np.int64)
+        sizes[~cut_wrongly] = np.diff(np.flatnonzero(self.starts_word[of_words]), append=len(of_words))
+        beginnings = distinct[entries[first]]
+        beginnings[whole] = texts.filter(pa.array(whole)).to_numpy(zero_copy_only=False)
+        beginnings = self._ids(beginnings.tolist())
+        ids = np.concatenate([of_words, *beginnings, np.array([end_id], "<i4")])
+        places = np.cumsum([0, *sizes, *map(len, beginnings), 1, 0]) * 4
+        table = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(ids)])
+
+        end = len(distinct) + len(texts)
+        entries[np.repeat(whole, np.diff(bounds))] = end + 1
+        entries[first] = np.arange(len(distinct), end)
+        taken = table.take(pa.array(np.insert(entries, bounds[1:], end)))
+        _, ends, packed = taken.buffers()
+        ends = np.frombuffer(ends, np.int64)[bounds + np.arange(len(bounds))] // 4
+        return np.frombuffer(packed, "<i4", ends[-1]), ends
+
+
+_workers: dict[int, BatchEncoder] = {}
+
+
+def _encoder(spec) -> BatchEncoder:
+    """Built once in each Python worker."""
     key = hash(spec.value)
     if key not in _workers:
-        tokenizer = Tokenizer.from_str(spec.value)
-        model, symbols = tokenizer.model, {number: symbol for symbol, number in byte_symbols().items()}
-        space = symbols[ord(" ")]
-
-        def encode(word: str) -> bytes:
-            # Words are split already, so the library's model alone is asked, which takes bytes as symbols.
-            plain = word.isascii() and word.isprintable()  # only the space has another symbol than itself
-            tokens = model.tokenize(word.replace(" ", space) if plain else word.encode().decode("latin-1").translate(symbols))
-            return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-
-        cache = WordCache(encode)
-        added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        cache.splits_at = regex.compile("|".join(map(regex.escape, added)) or r"(?!)")
         _workers.clear()
-        _workers[key] = tokenizer, cache
+        _workers[key] = BatchEncoder(spec.value)
     return _workers[key]

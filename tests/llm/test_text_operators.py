@@ -367,8 +367,9 @@ def test_words_with_several_marks_or_a_line_end_take_no_memory_of_their_own():
 
 def test_words_beside_any_white_space_and_marks_equal_the_library(spark, tmp_path):
     texts = ["a b.\nC d", "a b.\n\nC", "a b\n c", "a b\nc\n d", "a \tb\nc", "a b\t\nc", "a it's\n's 'll''", "a é..\nÜ3_ ²,", "a b\n"]
+    texts += ["", " ", " a", "a ", "a  b c", "a   b\n    c d", "a\n <|endoftext|> b", "a<|endoftext|>b c", "\na b", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     token_files.write_token_files(rows, str(tmp_path / "ids"), jobs.tokenizer_path())
     library = Tokenizer.from_file(jobs.tokenizer_path())
     for row in token_files.read_token_files(spark, str(tmp_path / "ids")).collect():
-        assert row.token_ids == [*library.encode(texts[row.doc_id], add_special_tokens=False).ids, 0]
+        assert row.token_ids == [*library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 0]
